@@ -82,10 +82,14 @@ def _local_top(cos: np.ndarray, ks: np.ndarray) -> list[np.ndarray]:
     return out
 
 
+def _empty(cols: Sequence[str]) -> pd.DataFrame:
+    return pd.DataFrame({c: pd.Series([], dtype=object) for c in cols})
+
+
 def _kernel(qid: Sequence[str], cid: Sequence[str], qvec: str, cvec: str, k_col: str, out_cols: Sequence[str], max_rows: int):
     def run(qdf: pd.DataFrame, cdf: pd.DataFrame) -> pd.DataFrame:
         if len(qdf) == 0 or len(cdf) == 0:
-            return pd.DataFrame({c: [] for c in out_cols})
+            return _empty(out_cols)
         cdf = cdf.sort_values(list(cid), ascending=False, na_position="last", kind="mergesort")
         cdf = cdf.reset_index(drop=True)
         cmat = _as_matrix(cdf[cvec])
@@ -109,7 +113,7 @@ def _kernel(qid: Sequence[str], cid: Sequence[str], qvec: str, cvec: str, k_col:
             frame["cosine"] = cos[rows, cols]
             frames.append(pd.DataFrame(frame))
         if not frames:
-            return pd.DataFrame({c: [] for c in out_cols})
+            return _empty(out_cols)
         return pd.concat(frames, ignore_index=True)[list(out_cols)]
 
     return run
@@ -144,7 +148,8 @@ def knn_join(
     nq, nc = _blocks(n_q, query_block), _blocks(n_c, corpus_block)
 
     def block_of(cols: Sequence[str], n: int):
-        return F.pmod(F.xxhash64(*[F.col(x) for x in cols]), F.lit(n)) if n > 1 else F.lit(0)
+        block = F.pmod(F.xxhash64(*[F.col(x) for x in cols]), F.lit(n)) if n > 1 else F.lit(0)
+        return block.cast("int")
 
     def replicate(n: int):
         return F.explode(F.sequence(F.lit(0), F.lit(n - 1))) if n > 1 else F.lit(0)
@@ -202,16 +207,28 @@ def assemble_context(questions: DataFrame, hits: DataFrame, qid: str = "ask_id",
     ).drop("_hits")
 
 
-def nearest_cells(df: DataFrame, centroids: np.ndarray, vec_col: str, n_probe: int = 1, cell_col: str = "cell", cos_col: str | None = None) -> DataFrame:
-    """The ``n_probe`` centroids of highest cosine per row (ties to the lower cell).
+def nearest_cells(
+    df: DataFrame,
+    centroids: np.ndarray,
+    vec_col: str,
+    n_probe: int = 1,
+    cell_col: str = "cell",
+    cos_col: str | None = None,
+    cell_sizes: Sequence[int] | None = None,
+    min_candidates: int = 0,
+) -> DataFrame:
+    """One row per probed cell: the centroids of highest cosine first (ties to the lower cell).
 
-    Centroids are a small, fixed k x dim matrix shipped with the task; each Arrow
-    batch of rows is scored against them with one matrix product.
+    At least ``n_probe`` cells are probed; with ``cell_sizes``, further cells are added,
+    nearest first, until the probed cells hold ``min_candidates`` vectors. Centroids
+    are a small, fixed k x dim matrix shipped with the task; each Arrow batch of rows
+    is scored against them with one matrix product.
     """
     ship_package(df.sparkSession)
     cents = np.asarray(centroids, dtype=np.float64)
     cnorm = np.linalg.norm(cents, axis=1)
-    n_probe = int(min(n_probe, len(cents)))
+    n_probe = int(max(1, min(n_probe, len(cents))))
+    sizes = np.asarray(cell_sizes if cell_sizes is not None else np.zeros(len(cents)), dtype=np.int64)
     fields = list(df.schema.fields) + [StructField(cell_col, IntegerType(), False)]
     if cos_col:
         fields.append(StructField(cos_col, DoubleType(), True))
@@ -224,9 +241,15 @@ def nearest_cells(df: DataFrame, centroids: np.ndarray, vec_col: str, n_probe: i
             mat = _as_matrix(pdf[vec_col])
             norm = np.linalg.norm(mat, axis=1)
             cos = (mat @ cents.T) / (norm[:, None] * cnorm[None, :])
-            order = np.argsort(-cos, axis=1, kind="stable")[:, :n_probe]
-            rows = np.repeat(np.arange(len(pdf)), n_probe)
-            cells = order.reshape(-1)
+            order = np.argsort(-cos, axis=1, kind="stable")
+            if min_candidates > 0:
+                covered = np.cumsum(sizes[order], axis=1)
+                reach = (covered < min_candidates).sum(axis=1) + 1
+                take = np.minimum(np.maximum(reach, n_probe), len(cents))
+            else:
+                take = np.full(len(pdf), n_probe)
+            rows = np.repeat(np.arange(len(pdf)), take)
+            cells = np.concatenate([order[i, : take[i]] for i in range(len(pdf))])
             out = pdf.iloc[rows].reset_index(drop=True)
             out[cell_col] = cells.astype(np.int32)
             if cos_col:
@@ -236,6 +259,11 @@ def nearest_cells(df: DataFrame, centroids: np.ndarray, vec_col: str, n_probe: i
     return df.mapInPandas(run, schema)
 
 
+def cell_count(n_vectors: int, num_candidates: int) -> int:
+    """Number of index cells: about sqrt(n), but no smaller than ~2 x num_candidates per cell."""
+    return int(max(1, min(math.isqrt(max(1, n_vectors)), n_vectors // max(1, 2 * num_candidates))))
+
+
 def knn_cells(
     queries: DataFrame,
     index: DataFrame,
@@ -245,15 +273,18 @@ def knn_cells(
     qvec: str = "qvec",
     cvec: str = "em",
     k_col: str = "k",
-    n_probe: int = 8,
+    n_probe: int = 1,
     cell_col: str = "cell",
+    cell_sizes: Sequence[int] | None = None,
+    num_candidates: int = 0,
 ) -> DataFrame:
-    """Approximate top-k: compare each query only with the rows of its ``n_probe`` nearest cells.
+    """Approximate top-k: compare each query only with the rows of its nearest cells.
 
     This is an inverted-file search (Jegou, Douze and Schmid, 2011). The index rows
-    carry their ``cell``; each query is routed to its nearest cells and the exact
+    carry their ``cell``; each query probes its ``n_probe`` nearest cells, and more
+    until they hold ``num_candidates`` rows when ``cell_sizes`` are given. The exact
     kernel of :func:`knn_join` runs per cell, so a large cell is still split into
-    bounded blocks. Returned cosines are exact for the pairs compared.
+    bounded blocks, and returned cosines are exact for the pairs compared.
     """
-    probes = nearest_cells(queries, centroids, qvec, n_probe, cell_col)
+    probes = nearest_cells(queries, centroids, qvec, n_probe, cell_col, cell_sizes=cell_sizes, min_candidates=num_candidates)
     return knn_join(probes, index, qid, cid, qvec, cvec, k_col, group_q=[cell_col], group_c=[cell_col])
