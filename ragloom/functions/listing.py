@@ -28,5 +28,5 @@ def size_label(size: str | Column) -> Column:
 def date_in_key(key: str | Column, pattern: str) -> Column:
     """The valid ``yyyy-MM-dd`` date captured by group 1 of ``pattern``, else null."""
     raw = F.regexp_extract(col_of(key), pattern, 1)
-    parsed = F.try_to_date(raw, F.lit("yyyy-MM-dd"))
+    parsed = F.try_to_date(raw, "yyyy-MM-dd")
     return F.when((raw != "") & (F.date_format(parsed, "yyyy-MM-dd") == raw), parsed)
