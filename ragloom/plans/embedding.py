@@ -209,3 +209,32 @@ def snapshot_as_of_rerun(spark: SparkSession, root: str, exec_date: str = "2025-
     write_snapshot_date(rows, table, exec_date)
     snap = read_snapshot_table(spark, table).filter(F.col("exec_date") == F.lit(as_date(exec_date)))
     return snap.select("answer_id", "chunk_no", "chunk", "embedding", "exec_date")
+
+
+def incremental_snapshot(
+    corpus: DataFrame,
+    previous: DataFrame,
+    exec_date: str | dt.date,
+    keywords: Sequence[str] = DEFAULT_KEYWORDS,
+    embedder: Embedder | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Embed only the chunks ``previous`` lacks; carry the rest over.
+
+    Returns ``(embedded, snapshot)``: the newly embedded rows, and the full new
+    snapshot, which equals a full recompute because chunks are identified by
+    ``(answer_id, chunk_no, chunk)`` (nulls equal) and their vectors depend on the
+    text alone. Chunks gone from the corpus are not carried over.
+    """
+    ident = ["answer_id", "chunk_no", "chunk"]
+    kept = ops.keyword_filter(ops.distinct_answers(corpus), keywords)
+    chunks = ops.chunk_text(kept, CHUNK_SIZE, MAX_CHARS).alias("n")
+    prev = previous.select(*ident, "embedding").alias("p")
+    same = [F.col(f"n.{c}").eqNullSafe(F.col(f"p.{c}")) for c in ident]
+    missing = chunks.join(prev, same, "left_anti")
+    embedded = embed_chunk_rows(missing, embedder or HashingEmbedder(128), with_model=False).select(
+        *ident, "embedding", F.lit(as_date(exec_date)).cast("date").alias("exec_date")
+    )
+    carried = prev.join(chunks, same, "left_semi").select(
+        *ident, "embedding", F.lit(as_date(exec_date)).cast("date").alias("exec_date")
+    )
+    return embedded, carried.unionByName(embedded)

@@ -300,3 +300,9 @@ def index_load_job(spark: SparkSession, root: str, exec_date=None, index_name: s
     run_bulk_load(action_json(good, index_name), AcceptAllSink(), f"{uri}/_loads/{day}", on_error="raise", pause_s=0.0)
     index.load(index_entries(good), "merge")
     return index.entries()
+
+NEWEST_ENTRY_PER_CHUNK_SQL = f"""
+WITH l AS (SELECT exec_date, answer_id, chunk_no, chunk, {_Q} AS em FROM chunk_embeddings WHERE {_LOADABLE}),
+r AS (SELECT *, row_number() OVER (PARTITION BY answer_id, chunk_no, chunk ORDER BY exec_date DESC, em DESC) AS rn FROM l)
+SELECT answer_id, chunk_no, chunk, em FROM r WHERE rn = 1
+"""
