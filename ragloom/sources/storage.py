@@ -21,6 +21,11 @@ def exists(spark: SparkSession, uri: str) -> bool:
     return bool(fs.exists(path))
 
 
+def is_directory(spark: SparkSession, uri: str) -> bool:
+    fs, path = _fs_path(spark, uri)
+    return bool(fs.exists(path)) and bool(fs.getFileStatus(path).isDirectory())
+
+
 def list_names(spark: SparkSession, uri: str) -> list[str]:
     """Names of the entries directly inside a folder; empty when it does not exist."""
     fs, path = _fs_path(spark, uri)

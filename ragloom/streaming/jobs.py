@@ -158,8 +158,9 @@ def start_chat_stream(
 def stream_chat(spark: SparkSession, root: str) -> DataFrame:
     """Chat turns answered as they arrive, without retrieval, until each session's ``bye``."""
     base = work_dir(spark, "stream_chat")
+    arrived = read_table(spark, root, "chat_turns").count()
     q = start_chat_stream(spark, table_stream(spark, root, "chat_turns"), f"{base}/sink", f"{base}/checkpoint")
-    drain(q)
+    drain(q, arrived)
     return read_batches(spark, f"{base}/sink", output_schema(False))
 
 
@@ -191,6 +192,7 @@ def stream_rag_chat(spark: SparkSession, root: str) -> DataFrame:
     run_available(stage1)
     schema = spark.read.parquet(f"{base}/retrieved").schema
     retrieved = spark.readStream.schema(schema).parquet(f"{base}/retrieved")
+    arrived = spark.read.parquet(f"{base}/retrieved").count()
     q = start_chat_stream(spark, retrieved, f"{base}/sink", f"{base}/checkpoint-chat", with_hits=True)
-    drain(q)
+    drain(q, arrived)
     return read_batches(spark, f"{base}/sink", output_schema(True))

@@ -7,17 +7,23 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ragloom.sources.storage import is_directory, list_names
+
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read the Parquet files of table ``name`` in ``folder`` as a stream, in arrival order.
+    """Read table ``name`` of ``folder`` as a stream of arriving Parquet files, in arrival order.
 
-    New files matching ``<name>.parquet`` or ``<name>*.parquet`` are picked up as they land.
+    When ``<folder>/<name>.parquet`` is a directory, new files landing in it are
+    streamed; otherwise the files of ``folder`` named ``<name>*.parquet`` are.
     """
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
-    return reader.parquet(folder)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
 
 
 def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
@@ -30,29 +36,40 @@ def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, sink: str, schema: str) -> DataFrame:
     """All rows written by :func:`write_batch` (empty with ``schema`` when there are none)."""
-    from ragloom.sources.storage import list_names
-
     if not any(n.startswith("batch=") for n in list_names(spark, sink)):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(sink).drop("batch")
 
 
-def drain(query: StreamingQuery, poll_s: float = 0.25, limit_s: float = 900.0) -> None:
-    """Wait until the source has no new data and no stateful operator holds a row, then stop.
+class _Progress:
+    """Input rows a query has consumed in this run, counted once per batch id."""
+
+    def __init__(self, query: StreamingQuery):
+        self.query = query
+        self.rows: dict[int, int] = {}
+
+    def poll(self) -> int:
+        for p in self.query.recentProgress:
+            self.rows[p["batchId"]] = p["numInputRows"]
+        return sum(self.rows.values())
 
-    This is how a replay or backfill job ends: every arrived row has been processed
-    and every session state has timed out and been flushed.
+
+def drain(query: StreamingQuery, expected_rows: int, poll_s: float = 0.1, limit_s: float = 900.0) -> None:
+    """Wait until ``expected_rows`` arrived rows are consumed and no stateful operator holds a row, then stop.
+
+    This is how a replay or backfill ends: every arrived row has been processed and
+    every session has timed out and been flushed.
     """
+    progress = _Progress(query)
     start = time.time()
     try:
         while True:
             if query.exception() is not None:
                 raise query.exception()
-            progress = query.lastProgress
-            status = query.status
-            if progress is not None and not status["isDataAvailable"] and progress["numInputRows"] == 0:
-                ops = progress.get("stateOperators") or []
-                if all(op.get("numRowsTotal", 0) == 0 for op in ops):
+            done = progress.poll() >= expected_rows
+            last = query.lastProgress
+            if done and last is not None and last["numInputRows"] == 0:
+                if all(op.get("numRowsTotal", 0) == 0 for op in last.get("stateOperators") or []):
                     return
             if time.time() - start > limit_s:
                 raise TimeoutError("stream did not drain in time")
@@ -66,3 +83,18 @@ def run_available(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def stop_when_idle(query: StreamingQuery, expected_rows: int, poll_s: float = 0.1, limit_s: float = 600.0) -> None:
+    """Stop once ``expected_rows`` arrived rows are consumed, keeping state for a later restart."""
+    progress = _Progress(query)
+    start = time.time()
+    try:
+        while progress.poll() < expected_rows:
+            if query.exception() is not None:
+                raise query.exception()
+            if time.time() - start > limit_s:
+                raise TimeoutError("stream did not consume its input in time")
+            time.sleep(poll_s)
+    finally:
+        query.stop()
