@@ -1,19 +1,23 @@
 """Index cells: spherical k-means centroids and the assignment of vectors to them.
 
 Centroids are a small k x dim matrix, the only thing that returns to the driver in
-each round; vectors stay distributed. Sums per cell are aggregated per component
-(``posexplode`` then ``groupBy(cell, pos)``), which combines map-side into at most
-k x dim rows per partition before the shuffle.
+each round; vectors stay distributed. Each round is one Spark job: every partition
+assigns its vectors and emits its per-cell partial sums as at most k x (dim + 1)
+rows, which a small aggregation combines.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ragloom.operators.search import nearest_cells
+from ragloom.sources.shipping import ship_package
 
 
 def unit_vectors(df: DataFrame, vec_col: str, out_col: str = "unit") -> DataFrame:
@@ -22,17 +26,57 @@ def unit_vectors(df: DataFrame, vec_col: str, out_col: str = "unit") -> DataFram
     return df.withColumn(out_col, F.transform(F.col(vec_col), lambda x: x.cast("double") / norm))
 
 
-def _cell_sums(assigned: DataFrame, vec_col: str, dim: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-    comps = assigned.select("cell", F.posexplode(vec_col).alias("pos", "x"))
-    sums = comps.groupBy("cell", "pos").agg(F.sum("x").alias("s")).collect()
-    counts = assigned.groupBy("cell").count().collect()
+def _cell_sums(units: DataFrame, vec_col: str, cents: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """One round's per-cell sums and counts, and the lowest cosine of any vector to its centroid.
+
+    Each partition assigns its vectors and emits only its partial sums as at most
+    k x (dim + 1) rows (position -1 carries the count), so the shuffle is tiny.
+    """
+    k, dim = cents.shape
+    cnorm = np.linalg.norm(cents, axis=1)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((k, dim))
+        count = np.zeros(k, dtype=np.int64)
+        worst = np.inf
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            mat = np.stack([np.asarray(v, dtype=np.float64) for v in pdf[vec_col].to_numpy()])
+            cos = (mat @ cents.T) / (np.linalg.norm(mat, axis=1)[:, None] * cnorm[None, :])
+            cell = np.argmax(cos, axis=1)
+            np.add.at(total, cell, mat)
+            count += np.bincount(cell, minlength=k)
+            worst = min(worst, float(cos[np.arange(len(cell)), cell].min()))
+        cells, pos = np.nonzero(np.c_[count[:, None] > 0, np.repeat(count[:, None] > 0, dim, axis=1)])
+        values = np.where(pos == 0, count[cells], total[cells, pos - 1])
+        yield pd.DataFrame({"cell": cells.astype(np.int32), "pos": (pos - 1).astype(np.int32),
+                            "s": values.astype(np.float64), "worst": worst})
+
+    part = units.select(vec_col).mapInPandas(run, "cell INT, pos INT, s DOUBLE, worst DOUBLE")
+    rows = part.groupBy("cell", "pos").agg(F.sum("s").alias("s"), F.min("worst").alias("worst")).collect()
     total = np.zeros((k, dim))
-    for r in sums:
-        total[r["cell"], r["pos"]] = r["s"]
-    n = np.zeros(k, dtype=np.int64)
-    for r in counts:
-        n[r["cell"]] = r["count"]
-    return total, n
+    counts = np.zeros(k, dtype=np.int64)
+    worst = np.inf
+    for r in rows:
+        worst = min(worst, r["worst"])
+        if r["pos"] < 0:
+            counts[r["cell"]] = int(round(r["s"]))
+        else:
+            total[r["cell"], r["pos"]] = r["s"]
+    return total, counts, worst
+
+
+def _distinct_rows(rows, k: int) -> list:
+    seen, out = set(), []
+    for r in rows:
+        key = tuple(r["unit"])
+        if key not in seen:
+            seen.add(key)
+            out.append(r)
+        if len(out) == k:
+            break
+    return out
 
 
 def train_cells(vectors: DataFrame, vec_col: str = "embedding", k: int = 16, max_iter: int = 100, seed: int = 17) -> tuple[np.ndarray, np.ndarray]:
@@ -44,23 +88,23 @@ def train_cells(vectors: DataFrame, vec_col: str = "embedding", k: int = 16, max
     re-seeded with the vector farthest from its centroid. Stops when the assignment
     no longer changes. Returns ``(centroids, member counts)``.
     """
+    ship_package(vectors.sparkSession)
     units = unit_vectors(vectors.select(vec_col), vec_col, "unit").select("unit")
     units = units.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         dim = len(units.first()["unit"])
-        seeds = (
-            units.select("unit").distinct()
-            .orderBy(F.xxhash64(F.col("unit"), F.lit(seed)), F.col("unit"))
-            .limit(k).collect()
-        )
+        order = [F.xxhash64(F.col("unit"), F.lit(seed)), F.col("unit")]
+        seeds = _distinct_rows(units.orderBy(*order).limit(4 * k).collect(), k)
+        if len(seeds) < k:
+            seeds = _distinct_rows(units.distinct().orderBy(*order).limit(k).collect(), k)
         cents = np.array([r["unit"] for r in seeds], dtype=np.float64)
         k = len(cents)
         prev_counts = None
         for _ in range(max_iter):
-            assigned = nearest_cells(units, cents, "unit", 1, "cell", cos_col="cos")
-            sums, counts = _cell_sums(assigned, "unit", dim, k)
+            sums, counts, _ = _cell_sums(units, "unit", cents)
             empty = np.flatnonzero(counts == 0)
             if len(empty):
+                assigned = nearest_cells(units, cents, "unit", 1, "cell", cos_col="cos")
                 far = assigned.orderBy(F.col("cos").asc(), F.col("unit")).limit(len(empty)).collect()
                 for cell, row in zip(empty, far):
                     sums[cell] = np.asarray(row["unit"], dtype=np.float64)

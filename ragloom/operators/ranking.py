@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ragloom.sources.tables import checkpoint_root
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -36,6 +38,8 @@ def global_position(
     ids = ids.withColumn("_rl_pid", F.shiftright(F.col("_rl_mid"), 33)).withColumn(
         "_rl_local", F.col("_rl_mid").bitwiseAND(F.lit(_LOW_BITS))
     )
+    checkpoint_root(spark)
+    ids = ids.checkpoint(eager=True)
     counts = ids.groupBy("_rl_pid").agg(F.count(F.lit(1)).alias("_rl_n"))
     before = Window.orderBy("_rl_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

@@ -108,6 +108,7 @@ def _kernel(qid: Sequence[str], cid: Sequence[str], qvec: str, cvec: str, k_col:
             rows = np.repeat(np.arange(len(part)), counts)
             cols = np.concatenate(tops)
             frame = {c: part[c].to_numpy()[rows] for c in qid}
+            frame[k_col] = part[k_col].to_numpy()[rows]
             for c in cid:
                 frame[c] = cdf[c].to_numpy()[cols]
             frame["cosine"] = cos[rows, cols]
@@ -161,16 +162,15 @@ def knn_join(
 
     q_fields = {f.name: f for f in q.schema.fields}
     c_fields = {f.name: f for f in c.schema.fields}
-    out_fields = [q_fields[x] for x in qid] + [c_fields[x] for x in cid] + [StructField("cosine", DoubleType())]
+    out_fields = [q_fields[x] for x in qid] + [q_fields[k_col]] + [c_fields[x] for x in cid] + [StructField("cosine", DoubleType())]
     out_schema = StructType([StructField(f.name, f.dataType, True) for f in out_fields])
     out_cols = [f.name for f in out_schema.fields]
     kernel = _kernel(qid, cid, qvec, cvec, k_col, out_cols, max_rows=1024)
 
     partial = q.groupBy(*keys_q).cogroup(c.groupBy(*keys_c)).applyInPandas(kernel, out_schema)
-    ks = q.select(*qid, k_col).dropDuplicates(qid)
     order = [F.col("cosine").desc()] + [F.col(x).desc_nulls_last() for x in cid]
     w = Window.partitionBy(*qid).orderBy(*order)
-    ranked = partial.join(ks, qid).withColumn("rank", F.row_number().over(w).cast("int"))
+    ranked = partial.withColumn("rank", F.row_number().over(w).cast("int"))
     out = ranked.filter(F.col("rank") <= F.col(k_col))
     return out.select(*qid, "rank", *cid, "cosine")
 

@@ -1,14 +1,17 @@
 """Make this package importable in Python workers.
 
 Operators that run Python code (model backends, matrix kernels, the chat fold)
-call :func:`ship_package` first; it zips the package once per session and adds
-the archive with ``addPyFile``, which Spark copies to every executor.
+call :func:`ship_package` first. It zips the package in memory once per
+application, writes the archive to the shared checkpoint folder and adds it with
+``addPyFile``, so every executor fetches the same file from shared storage.
+Nothing is written to a machine-local folder.
 """
 
 from __future__ import annotations
 
+import io
 import os
-import tempfile
+import uuid
 import zipfile
 
 from pyspark.sql import SparkSession
@@ -16,22 +19,30 @@ from pyspark.sql import SparkSession
 _SHIPPED: set[str] = set()
 
 
-def ship_package(spark: SparkSession) -> None:
-    sc = spark.sparkContext
-    key = sc.applicationId
-    if key in _SHIPPED:
-        return
+def _archive() -> bytes:
     pkg_dir = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     base = os.path.dirname(pkg_dir)
-    folder = tempfile.mkdtemp(prefix="ragloom-pkg-")
-    archive = os.path.join(folder, "ragloom.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for dirpath, _, files in os.walk(pkg_dir):
             if "__pycache__" in dirpath:
                 continue
-            for name in files:
-                if name.endswith((".py", ".sql")):
+            for name in sorted(files):
+                if name.endswith(".py"):
                     full = os.path.join(dirpath, name)
                     zf.write(full, os.path.relpath(full, base))
-    sc.addPyFile(archive)
+    return buf.getvalue()
+
+
+def ship_package(spark: SparkSession) -> None:
+    from ragloom.sources.storage import write_bytes
+    from ragloom.sources.tables import checkpoint_root
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    uri = f"{checkpoint_root(spark).rstrip('/')}/ragloom/package/{uuid.uuid4().hex}/ragloom.zip"
+    write_bytes(spark, uri, _archive())
+    sc.addPyFile(uri)
     _SHIPPED.add(key)

@@ -53,6 +53,16 @@ def write_text(spark: SparkSession, uri: str, text: str, overwrite: bool = False
     return True
 
 
+def write_bytes(spark: SparkSession, uri: str, data: bytes) -> None:
+    """Write a small binary file, replacing it if present."""
+    fs, path = _fs_path(spark, uri)
+    out = fs.create(path, True)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+
+
 def remove_own_file(spark: SparkSession, uri: str) -> None:
     """Delete one file this run created itself, such as a run lock."""
     fs, path = _fs_path(spark, uri)
