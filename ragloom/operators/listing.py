@@ -105,10 +105,15 @@ def apply_copy_manifest(manifest: DataFrame, src_root: str, dst_root: str) -> Da
                 src_fs, src_path = fs.FileSystem.from_uri(f"{src_root.rstrip('/')}/{s}")
                 dst_fs, dst_path = fs.FileSystem.from_uri(f"{dst_root.rstrip('/')}/{d}")
                 dst_fs.create_dir(dst_path.rsplit("/", 1)[0], recursive=True)
+                size = 0
                 with src_fs.open_input_stream(src_path) as inp, dst_fs.open_output_stream(dst_path) as out:
-                    data = inp.read()
-                    out.write(data)
-                copied.append(len(data))
+                    while True:
+                        block = inp.read(8 << 20)
+                        if not block:
+                            break
+                        out.write(block)
+                        size += len(block)
+                copied.append(size)
             yield pd.DataFrame({"src_key": pdf["src_key"], "dst_key": pdf["dst_key"], "bytes": copied})
 
     return manifest.select("src_key", "dst_key").mapInPandas(run, "src_key STRING, dst_key STRING, bytes BIGINT")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ragloom.functions.text import CHUNK_SIZE, DEFAULT_KEYWORDS, MAX_CHARS
+from ragloom.functions.text import CHUNK_SIZE, DEFAULT_KEYWORDS, MAX_CHARS, chunk_count, text_length
 from ragloom.operators import corpus as ops
 from ragloom.operators.embed import embed_chunks
 from ragloom.sources.tables import read_table
@@ -132,3 +132,39 @@ def stage_counts(spark: SparkSession, root: str, keywords: Sequence[str] = DEFAU
 def distinct_chunk_estimate(spark: SparkSession, root: str) -> DataFrame:
     """Exact chunk count and estimated distinct chunk texts, to size model work up front."""
     return ops.distinct_chunk_estimate(ops.distinct_answers(answers(spark, root)))
+
+
+ROWS_AND_CHUNKS_PER_THREAD_SQL = """
+WITH r AS (SELECT thread_id, count(*) AS n_rows FROM answers GROUP BY thread_id),
+d AS (SELECT DISTINCT answer_id, thread_id, text FROM answers WHERE text IS NOT NULL),
+c AS (SELECT thread_id, count(*) AS n_answers, sum(ceil(least(length(text), 5120) / 512.0))::BIGINT AS n_chunks FROM d GROUP BY thread_id),
+t AS (SELECT sum(n_rows) AS total FROM r)
+SELECT r.thread_id, r.n_rows, coalesce(c.n_answers, 0) AS n_answers, coalesce(c.n_chunks, 0) AS n_chunks,
+       r.n_rows / t.total AS row_share
+FROM r LEFT JOIN c USING (thread_id), t
+"""
+
+
+def thread_share(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, distinct answers and embedding chunks per thread, with each thread's share of rows.
+
+    A single megathread can hold a large share of the corpus; this sizes its part of
+    the embedding work before a run. Counts aggregate map-side; the row total is a
+    single number computed first.
+    """
+    raw = answers(spark, root)
+    rows = raw.groupBy("thread_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    distinct = raw.select("answer_id", "thread_id", "text").filter(F.col("text").isNotNull()).dropDuplicates()
+    chunks = distinct.groupBy("thread_id").agg(
+        F.count(F.lit(1)).alias("n_answers"),
+        F.sum(chunk_count(text_length("text"), CHUNK_SIZE, MAX_CHARS)).alias("n_chunks"),
+    )
+    total = max(1, raw.count())
+    out = rows.join(chunks, "thread_id", "left").withColumn("_total", F.lit(total))
+    return out.select(
+        "thread_id",
+        F.col("n_rows").cast("long"),
+        F.coalesce("n_answers", F.lit(0)).cast("long").alias("n_answers"),
+        F.coalesce("n_chunks", F.lit(0)).cast("long").alias("n_chunks"),
+        (F.col("n_rows") / F.col("_total")).alias("row_share"),
+    )

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ragloom.functions.vectors import all_finite, quantize, sum_squares, vector_prefix
+from ragloom.functions.vectors import quantize, sum_squares
+from ragloom.functions.vectors import vector_prefix as first_components
 from ragloom.operators.index import (
     IDENTITY,
     ParquetIndex,
@@ -142,9 +143,7 @@ def quantize_vectors(spark: SparkSession, root: str, exec_date=None, mode: str =
 def vector_prefix(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """The first ``n`` components of every stored vector, as the Spark notebook keeps them."""
     snap = snapshot(spark, root)
-    from ragloom.functions.vectors import vector_prefix as prefix
-
-    return snap.select("exec_date", "answer_id", "chunk_no", prefix("embedding", n).alias("em_prefix"))
+    return snap.select("exec_date", "answer_id", "chunk_no", first_components("embedding", n).alias("em_prefix"))
 
 
 def conform_embeddings(spark: SparkSession, root: str, exec_date=None) -> DataFrame:

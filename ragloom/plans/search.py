@@ -243,3 +243,15 @@ def centroid_array(df: DataFrame) -> np.ndarray:
     """Centroids of a ``(cell, centroid)`` table as a k x dim matrix in cell order (k rows)."""
     rows = df.select("cell", "centroid").orderBy("cell").collect()
     return np.array([r["centroid"] for r in rows], dtype=np.float64)
+
+
+def index_cell_balance(spark: SparkSession, root: str, num_candidates: int = 20) -> DataFrame:
+    """Rows per index cell of the latest snapshot and each cell's share, to watch cell skew.
+
+    A cell far above its share makes every probe of it expensive; the blocked kernel
+    splits it, but a growing imbalance is the signal to retrain the cells.
+    """
+    index, cents, sizes = build_cell_index(spark, root, None, num_candidates)
+    total = max(1, int(sizes.sum()))
+    rows = [(int(c), int(n), float(n) / total) for c, n in enumerate(sizes)]
+    return spark.createDataFrame(rows, "cell INT, n_rows BIGINT, share DOUBLE")
