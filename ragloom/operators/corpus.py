@@ -158,3 +158,10 @@ def distinct_chunk_estimate(distinct: DataFrame, size: int = CHUNK_SIZE, max_cha
         F.count(F.lit(1)).cast("long").alias("n_chunks"),
         F.approx_count_distinct("chunk", rsd).cast("long").alias("distinct_estimate"),
     )
+
+
+def preview(df: DataFrame, n: int = 20, order_by: Sequence[str] | None = None) -> DataFrame:
+    """The first ``n`` rows of a stage; with ``order_by`` the same rows on every run (a distributed top-n)."""
+    if order_by:
+        df = df.orderBy(*order_by)
+    return df.limit(int(n))

@@ -288,3 +288,12 @@ def knn_cells(
     """
     probes = nearest_cells(queries, centroids, qvec, n_probe, cell_col, cell_sizes=cell_sizes, min_candidates=num_candidates)
     return knn_join(probes, index, qid, cid, qvec, cvec, k_col, group_q=[cell_col], group_c=[cell_col])
+
+
+def hit_lookup(hits: DataFrame, chunks: DataFrame, key: str = "chunk_ord", qid: str = "ask_id") -> DataFrame:
+    """Resolve hits that carry only a chunk position to the chunk text, keeping rank order.
+
+    ``hits`` holds ``qid, rank, key``; ``chunks`` holds ``key, chunk``. An equi-join on
+    the position; the planner broadcasts the hit side when its size allows.
+    """
+    return hits.join(chunks.select(key, "chunk"), key).select(qid, "rank", key, "chunk").orderBy(qid, "rank")

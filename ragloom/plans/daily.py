@@ -22,7 +22,7 @@ from ragloom.operators.models import Embedder, HashingEmbedder
 from ragloom.plans.embedding import DEFAULT_EXEC_DATE, snapshot_rows
 from ragloom.plans.hash_sql import hash_embedding_ctes
 from ragloom.sources.snapshots import as_date, parquet_sink
-from ragloom.sources.storage import remove_own_file, write_text
+from ragloom.sources.storage import modified_at, remove_own_file, write_text
 from ragloom.sources.tables import read_table, work_dir
 from ragloom.sources.versioned import VersionedTable
 
@@ -54,14 +54,22 @@ def answers_latest_version(spark: SparkSession, root: str) -> DataFrame:
 
 
 class RunLock:
-    """At most one active run per folder: an atomically created lock file, removed on exit."""
+    """At most one active run per folder: an atomically created lock file, removed on exit.
 
-    def __init__(self, spark: SparkSession, uri: str):
-        self.spark, self.uri = spark, uri
+    A lock older than ``stale_after`` (the run time limit) belongs to a run that died
+    without releasing it, and is taken over.
+    """
+
+    def __init__(self, spark: SparkSession, uri: str, stale_after: dt.timedelta = dt.timedelta(minutes=360)):
+        self.spark, self.uri, self.stale_after = spark, uri, stale_after
 
     def __enter__(self):
-        if not write_text(self.spark, self.uri, dt.datetime.now(dt.timezone.utc).isoformat()):
-            raise RuntimeError(f"another run holds {self.uri}")
+        now = dt.datetime.now(dt.timezone.utc)
+        if not write_text(self.spark, self.uri, now.isoformat()):
+            held_since = modified_at(self.spark, self.uri)
+            if held_since is not None and now - held_since < self.stale_after:
+                raise RuntimeError(f"another run holds {self.uri}")
+            write_text(self.spark, self.uri, now.isoformat(), overwrite=True)
         return self
 
     def __exit__(self, *exc):

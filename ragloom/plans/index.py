@@ -18,7 +18,7 @@ from ragloom.operators.index import (
     rejection_reason,
     stale_entries,
 )
-from ragloom.operators.loader import AcceptAllSink, run_bulk_load
+from ragloom.operators.loader import AcceptAllSink, run_bulk_load, writer_summary
 from ragloom.sources.snapshots import as_date, latest_date, parquet_sink, read_snapshot_table, write_snapshot_date
 from ragloom.sources.tables import read_table, work_dir
 
@@ -293,10 +293,13 @@ def index_load_job(spark: SparkSession, root: str, exec_date=None, index_name: s
     index = ParquetIndex(spark, uri)
     index.create(index_name, model, dim, similarity)
     rejected = rows.select(rejection_reason(model, dim).alias("reason")).filter(F.col("reason").isNotNull())
+    n_rejected = 0
     for r in rejected.groupBy("reason").count().collect():
+        n_rejected += r["count"]
         log.info("rejected %s rows of %s: %s", r["count"], day, r["reason"])
     good = loadable_rows(rows, model, dim)
-    run_bulk_load(action_json(good, index_name), AcceptAllSink(), f"{uri}/_loads/{day}", on_error="raise", pause_s=0.0)
+    report = run_bulk_load(action_json(good, index_name), AcceptAllSink(), f"{uri}/_loads/{day}/batches", on_error="raise", pause_s=0.0)
+    parquet_sink(writer_summary(report, n_rejected), f"{uri}/_loads/{day}/summary")
     index.load(index_entries(good), "merge")
     return index.entries()
 

@@ -26,6 +26,17 @@ def is_directory(spark: SparkSession, uri: str) -> bool:
     return bool(fs.exists(path)) and bool(fs.getFileStatus(path).isDirectory())
 
 
+def modified_at(spark: SparkSession, uri: str):
+    """Modification time of a file as an aware UTC datetime, or None when absent."""
+    import datetime as dt
+
+    fs, path = _fs_path(spark, uri)
+    if not fs.exists(path):
+        return None
+    millis = fs.getFileStatus(path).getModificationTime()
+    return dt.datetime.fromtimestamp(millis / 1000.0, tz=dt.timezone.utc)
+
+
 def list_names(spark: SparkSession, uri: str) -> list[str]:
     """Names of the entries directly inside a folder; empty when it does not exist."""
     fs, path = _fs_path(spark, uri)

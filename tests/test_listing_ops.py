@@ -50,3 +50,29 @@ def test_prefix_exists_uses_whole_prefixes(spark):
     probes = spark.createDataFrame([("llm/a/",), ("llm/c/",), ("LLM/",), ("llm/b/p",)], "p STRING")
     got = {r["p"]: r["e"] for r in ops.prefix_exists(lst, probes, "p", "e").collect()}
     assert got == {"llm/a/": True, "llm/c/": False, "LLM/": True, "llm/b/p": True}
+
+
+def test_listing_real_storage(spark, tmp_path):
+    from ragloom.sources.listing import list_objects
+
+    (tmp_path / "llm" / "2025-05-01" / "llm_em.parquet").mkdir(parents=True)
+    (tmp_path / "llm" / "2025-05-01" / "llm_em.parquet" / "part-0.parquet").write_bytes(b"12345")
+    (tmp_path / "llm" / "2025-05-01" / "llm_em.parquet" / "_SUCCESS").write_bytes(b"")
+    (tmp_path / "bak").mkdir()
+    (tmp_path / "bak" / "x").write_bytes(b"1")
+    got = {r["key"]: r["size"] for r in list_objects(spark, str(tmp_path), ["llm/", "llm/2025-05-01/"]).collect()}
+    assert got == {"llm/2025-05-01/llm_em.parquet/part-0.parquet": 5, "llm/2025-05-01/llm_em.parquet/_SUCCESS": 0}
+
+
+def test_run_lock_blocks_a_second_run(spark, tmp_path):
+    import pytest
+
+    from ragloom.plans.daily import RunLock
+
+    lock = str(tmp_path / "_run.lock")
+    with RunLock(spark, lock):
+        with pytest.raises(RuntimeError):
+            with RunLock(spark, lock):
+                pass
+    with RunLock(spark, lock):
+        pass
