@@ -5,11 +5,13 @@ questions x vectors x dimension whatever the plan. The plan keeps that work
 distributed and its memory bounded:
 
 1. Questions are hashed into ``NQ`` blocks and vectors into ``NC`` blocks, sized
-   from row counts so one block holds at most ``query_block`` questions or
-   ``corpus_block`` vectors. Each question is repeated once per vector block and
-   each vector once per question block (``explode`` of a block range, no join).
-2. ``cogroup`` brings each (question block, vector block) pair into one task,
-   which runs one matrix product and keeps only the best k per question.
+   from row counts (:func:`plan_blocks`): large blocks keep the copies few, and
+   blocks are split further only while task slots sit idle. Each question is
+   repeated once per vector block and each vector once per question block
+   (``explode`` of a block range, no join).
+2. ``cogroup`` brings each (question block, vector block) pair into one task, which
+   walks it in sub-blocks of matrix products and keeps only a running best k per
+   question, so memory stays bounded whatever the block size.
 3. A window per question merges the ``NC`` local lists into the final top k.
 
 No pair is ever written as a row and no side is broadcast. Ties follow the
@@ -48,45 +50,76 @@ def topn_k(topn: str = "topn", default: int = DEFAULT_K):
     return F.coalesce(F.col(topn), F.lit(int(default))).cast("int")
 
 
-def _blocks(n_rows: int, block_rows: int) -> int:
-    return max(1, int(math.ceil(n_rows / max(1, block_rows))))
+def plan_blocks(n_q: int, n_c: int, slots: int, max_block: int = 65536, min_work: float = 2e8) -> tuple[int, int]:
+    """Block counts ``(NQ, NC)`` for comparing ``n_q`` questions with ``n_c`` vectors.
+
+    The shuffle moves every vector NQ times and every question NC times, so blocks are
+    as large as memory allows (``max_block`` rows). While there are idle task slots
+    and a block pair is still big work (``min_work`` pairs), the side whose copies are
+    cheaper to make is split further.
+    """
+    nq = max(1, math.ceil(n_q / max_block))
+    nc = max(1, math.ceil(n_c / max_block))
+    while nq * nc < slots:
+        bq, bc = n_q / nq, n_c / nc
+        if bq * bc < min_work:
+            break
+        if n_c <= n_q and bq >= 2:
+            nq += 1
+        elif bc >= 2:
+            nc += 1
+        elif bq >= 2:
+            nq += 1
+        else:
+            break
+    return nq, nc
 
 
 def _as_matrix(series: pd.Series) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in series.to_numpy()])
 
 
-def _local_top(cos: np.ndarray, ks: np.ndarray) -> list[np.ndarray]:
-    """Per row, indices of the best ``ks[i]`` columns by cosine descending.
+# Matrix products of different shapes can round the same pair differently in the last
+# bit; candidates are chosen from them with this margin, then re-scored pair by pair.
+_MARGIN = 1e-12
+
 
-    Columns are pre-sorted so that a lower index wins a tie; a stable sort keeps it.
+def _merge_top(best_neg, best_idx, approx, offset: int, kmax: int, exact):
+    """Merge one block into the running best ``kmax`` per row.
+
+    ``approx`` holds negated cosines from a matrix product; ``exact(rows, positions)``
+    re-scores chosen pairs with a fixed per-pair formula, so a pair gets the same
+    value whatever block it was compared in and exact ties stay ties. Order is by
+    cosine descending, then corpus position ascending (a lower position wins a tie).
     """
-    n_rows, n_cols = cos.shape
-    out: list[np.ndarray] = []
-    kmax = int(min(n_cols, ks.max())) if len(ks) else 0
-    if kmax <= 0:
-        return [np.empty(0, dtype=np.int64) for _ in range(n_rows)]
-    neg = -cos
-    if n_cols > 4 * kmax:
-        part = np.argpartition(neg, kmax - 1, axis=1)[:, :kmax]
-        kth = np.take_along_axis(neg, part, 1).max(axis=1)
-        for i in range(n_rows):
-            k = int(min(ks[i], n_cols))
-            cand = np.flatnonzero(neg[i] <= kth[i])
-            order = cand[np.argsort(neg[i, cand], kind="stable")]
-            out.append(order[:k])
+    n_rows, n_cols = approx.shape
+    if n_cols > kmax:
+        part = np.argpartition(approx, kmax - 1, axis=1)[:, :kmax]
+        kth = np.take_along_axis(approx, part, 1).max(axis=1)
+        near = approx <= (kth + _MARGIN)[:, None]
+        rows = np.repeat(np.arange(n_rows), kmax)
+        cand_idx = part + offset
+        cand_neg = exact(rows, cand_idx.reshape(-1)).reshape(n_rows, kmax)
+        for i in np.flatnonzero(near.sum(axis=1) > kmax):
+            keep = np.flatnonzero(near[i]) + offset
+            ex = exact(np.full(len(keep), i), keep)
+            order = np.lexsort((keep, ex))[:kmax]
+            cand_neg[i], cand_idx[i] = ex[order], keep[order]
     else:
-        order = np.argsort(neg, axis=1, kind="stable")
-        for i in range(n_rows):
-            out.append(order[i, : int(min(ks[i], n_cols))])
-    return out
+        cand_idx = np.broadcast_to(np.arange(offset, offset + n_cols), approx.shape)
+        rows = np.repeat(np.arange(n_rows), n_cols)
+        cand_neg = exact(rows, cand_idx.reshape(-1)).reshape(n_rows, n_cols)
+    all_neg = np.concatenate([best_neg, cand_neg], axis=1)
+    all_idx = np.concatenate([best_idx, cand_idx], axis=1)
+    order = np.lexsort((all_idx, all_neg), axis=1)[:, :kmax]
+    return np.take_along_axis(all_neg, order, 1), np.take_along_axis(all_idx, order, 1)
 
 
 def _empty(cols: Sequence[str]) -> pd.DataFrame:
     return pd.DataFrame({c: pd.Series([], dtype=object) for c in cols})
 
 
-def _kernel(qid: Sequence[str], cid: Sequence[str], qvec: str, cvec: str, k_col: str, out_cols: Sequence[str], max_rows: int):
+def _kernel(qid, cid, qvec, cvec, k_col, out_cols, q_rows: int = 1024, c_rows: int = 16384):
     def run(qdf: pd.DataFrame, cdf: pd.DataFrame) -> pd.DataFrame:
         if len(qdf) == 0 or len(cdf) == 0:
             return _empty(out_cols)
@@ -96,22 +129,33 @@ def _kernel(qid: Sequence[str], cid: Sequence[str], qvec: str, cvec: str, k_col:
         cnorm = np.sqrt(np.einsum("ij,ij->i", cmat, cmat))
         ks = qdf[k_col].to_numpy().astype(np.int64)
         frames = []
-        for start in range(0, len(qdf), max_rows):
-            part = qdf.iloc[start:start + max_rows]
+        for start in range(0, len(qdf), q_rows):
+            part = qdf.iloc[start:start + q_rows]
+            k_part = np.minimum(ks[start:start + q_rows], len(cdf))
+            kmax = int(k_part.max())
+            if kmax <= 0:
+                continue
             qmat = _as_matrix(part[qvec])
             qnorm = np.sqrt(np.einsum("ij,ij->i", qmat, qmat))
-            cos = (qmat @ cmat.T) / (qnorm[:, None] * cnorm[None, :])
-            tops = _local_top(cos, ks[start:start + max_rows])
-            counts = np.array([len(t) for t in tops], dtype=np.int64)
-            if counts.sum() == 0:
-                continue
-            rows = np.repeat(np.arange(len(part)), counts)
-            cols = np.concatenate(tops)
+            best_neg = np.full((len(part), 0), np.inf)
+            best_idx = np.zeros((len(part), 0), dtype=np.int64)
+
+            def exact(r, c):
+                dots = np.einsum("ij,ij->i", qmat[r], cmat[c])
+                return -(dots / (qnorm[r] * cnorm[c]))
+
+            for c0 in range(0, len(cdf), c_rows):
+                block = cmat[c0:c0 + c_rows]
+                cos = (qmat @ block.T) / (qnorm[:, None] * cnorm[None, c0:c0 + c_rows])
+                best_neg, best_idx = _merge_top(best_neg, best_idx, -cos, c0, kmax, exact)
+            take = np.arange(best_neg.shape[1])[None, :] < k_part[:, None]
+            rows, slots = np.nonzero(take)
+            cols = best_idx[rows, slots]
             frame = {c: part[c].to_numpy()[rows] for c in qid}
             frame[k_col] = part[k_col].to_numpy()[rows]
             for c in cid:
                 frame[c] = cdf[c].to_numpy()[cols]
-            frame["cosine"] = cos[rows, cols]
+            frame["cosine"] = -best_neg[rows, slots]
             frames.append(pd.DataFrame(frame))
         if not frames:
             return _empty(out_cols)
@@ -130,8 +174,7 @@ def knn_join(
     k_col: str = "k",
     group_q: Sequence[str] = (),
     group_c: Sequence[str] = (),
-    query_block: int = 2048,
-    corpus_block: int = 16384,
+    max_block: int = 65536,
 ) -> DataFrame:
     """Best ``k`` corpus rows per query by cosine: ``qid..., rank, cid..., cosine``.
 
@@ -146,7 +189,7 @@ def knn_join(
     q = queries.filter(F.col(k_col) > 0).select(*qid, *group_q, F.col(k_col).cast("int").alias(k_col), qvec)
     c = corpus.select(*cid, *group_c, cvec)
     n_q, n_c = q.count(), c.count()
-    nq, nc = _blocks(n_q, query_block), _blocks(n_c, corpus_block)
+    nq, nc = plan_blocks(n_q, n_c, spark.sparkContext.defaultParallelism, max_block)
 
     def block_of(cols: Sequence[str], n: int):
         block = F.pmod(F.xxhash64(*[F.col(x) for x in cols]), F.lit(n)) if n > 1 else F.lit(0)
@@ -165,7 +208,7 @@ def knn_join(
     out_fields = [q_fields[x] for x in qid] + [q_fields[k_col]] + [c_fields[x] for x in cid] + [StructField("cosine", DoubleType())]
     out_schema = StructType([StructField(f.name, f.dataType, True) for f in out_fields])
     out_cols = [f.name for f in out_schema.fields]
-    kernel = _kernel(qid, cid, qvec, cvec, k_col, out_cols, max_rows=1024)
+    kernel = _kernel(qid, cid, qvec, cvec, k_col, out_cols)
 
     partial = q.groupBy(*keys_q).cogroup(c.groupBy(*keys_c)).applyInPandas(kernel, out_schema)
     order = [F.col("cosine").desc()] + [F.col(x).desc_nulls_last() for x in cid]

@@ -1,6 +1,7 @@
 """Vector functions, exact and cell-probing search on small built rows."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from ragloom.functions.vectors import quantize, similarity_score
@@ -72,11 +73,37 @@ def _brute(queries, corpus):
 def test_blocked_search_equals_brute_force_for_any_block_size(spark, random_sets):
     queries, corpus = random_sets
     want = _brute(queries, corpus)
-    for qb, cb in [(2048, 16384), (7, 13), (1, 50)]:
-        hits = knn_join(queries, corpus, ["qid"], ["id"], "qvec", "cvec", "k", query_block=qb, corpus_block=cb)
+    for block in [65536, 13, 60]:
+        hits = knn_join(queries, corpus, ["qid"], ["id"], "qvec", "cvec", "k", max_block=block)
         assert {(r["qid"], r["rank"], r["id"]) for r in hits.collect()} == want
 
 
+def test_kernel_sub_blocks_keep_ties_exact():
+    from ragloom.operators.search import _kernel
+
+    rng = np.random.default_rng(5)
+    base = rng.normal(size=(50, 4))
+    corpus = pd.DataFrame({"id": np.arange(200), "cvec": list(np.repeat(base, 4, axis=0))})
+    queries = pd.DataFrame({"qid": [1, 2], "k": [7, 30], "qvec": list(rng.normal(size=(2, 4)))})
+    cols = ["qid", "k", "id", "cosine"]
+    small = _kernel(["qid"], ["id"], "qvec", "cvec", "k", cols, q_rows=1, c_rows=9)(queries, corpus)
+    whole = _kernel(["qid"], ["id"], "qvec", "cvec", "k", cols, q_rows=1024, c_rows=100000)(queries, corpus)
+    assert small[["qid", "id"]].values.tolist() == whole[["qid", "id"]].values.tolist()
+    for q, k in [(1, 7), (2, 30)]:
+        ids = small[small.qid == q].id.tolist()
+        assert len(ids) == k
+        cos = small[small.qid == q].cosine.to_numpy()
+        assert np.all(np.diff(cos) <= 1e-12)
+
+
+def test_block_plan_limits_copies():
+    from ragloom.operators.search import plan_blocks
+
+    assert plan_blocks(2000, 700, 8) == (1, 1)
+    nq, nc = plan_blocks(20_000_000, 10_000_000, 8000)
+    assert nq * nc >= 8000 and 20_000_000 / nq >= 2048 and 10_000_000 / nc >= 2048
+
+
 def test_probing_every_cell_equals_exact_search(spark, random_sets):
     queries, corpus = random_sets
     cents, counts = train_cells(corpus, "cvec", k=6)
