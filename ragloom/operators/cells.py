@@ -39,15 +39,17 @@ def _cell_sums(units: DataFrame, vec_col: str, cents: np.ndarray) -> tuple[np.nd
         total = np.zeros((k, dim))
         count = np.zeros(k, dtype=np.int64)
         worst = np.inf
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            mat = np.stack([np.asarray(v, dtype=np.float64) for v in pdf[vec_col].to_numpy()])
-            cos = (mat @ cents.T) / (np.linalg.norm(mat, axis=1)[:, None] * cnorm[None, :])
-            cell = np.argmax(cos, axis=1)
-            np.add.at(total, cell, mat)
-            count += np.bincount(cell, minlength=k)
-            worst = min(worst, float(cos[np.arange(len(cell)), cell].min()))
+        for whole in batches:
+            for start in range(0, len(whole), 1024):
+                pdf = whole.iloc[start:start + 1024]
+                if len(pdf) == 0:
+                    continue
+                mat = np.stack([np.asarray(v, dtype=np.float64) for v in pdf[vec_col].to_numpy()])
+                cos = (mat @ cents.T) / (np.linalg.norm(mat, axis=1)[:, None] * cnorm[None, :])
+                cell = np.argmax(cos, axis=1)
+                np.add.at(total, cell, mat)
+                count += np.bincount(cell, minlength=k)
+                worst = min(worst, float(cos[np.arange(len(cell)), cell].min()))
         cells, pos = np.nonzero(np.c_[count[:, None] > 0, np.repeat(count[:, None] > 0, dim, axis=1)])
         values = np.where(pos == 0, count[cells], total[cells, pos - 1])
         yield pd.DataFrame({"cell": cells.astype(np.int32), "pos": (pos - 1).astype(np.int32),

@@ -277,8 +277,13 @@ def nearest_cells(
         fields.append(StructField(cos_col, DoubleType(), True))
     schema = StructType(fields)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
+            for start in range(0, len(pdf), 1024):
+                yield pdf.iloc[start:start + 1024]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in slices(batches):
             if len(pdf) == 0:
                 continue
             mat = _as_matrix(pdf[vec_col])
