@@ -258,12 +258,13 @@ def nearest_cells(
     cell_col: str = "cell",
     cos_col: str | None = None,
     cell_sizes: Sequence[int] | None = None,
-    min_candidates: int = 0,
+    min_candidates: int | str = 0,
 ) -> DataFrame:
     """One row per probed cell: the centroids of highest cosine first (ties to the lower cell).
 
     At least ``n_probe`` cells are probed; with ``cell_sizes``, further cells are added,
-    nearest first, until the probed cells hold ``min_candidates`` vectors. Centroids
+    nearest first, until the probed cells hold ``min_candidates`` vectors (a number,
+    or the name of a column giving each row its own budget). Centroids
     are a small, fixed k x dim matrix shipped with the task; each Arrow batch of rows
     is scored against them with one matrix product.
     """
@@ -290,9 +291,13 @@ def nearest_cells(
             norm = np.linalg.norm(mat, axis=1)
             cos = (mat @ cents.T) / (norm[:, None] * cnorm[None, :])
             order = np.argsort(-cos, axis=1, kind="stable")
-            if min_candidates > 0:
+            if isinstance(min_candidates, str):
+                budget = pdf[min_candidates].to_numpy().astype(np.int64)
+            else:
+                budget = np.full(len(pdf), int(min_candidates), dtype=np.int64)
+            if (budget > 0).any():
                 covered = np.cumsum(sizes[order], axis=1)
-                reach = (covered < min_candidates).sum(axis=1) + 1
+                reach = (covered < budget[:, None]).sum(axis=1) + 1
                 take = np.minimum(np.maximum(reach, n_probe), len(cents))
             else:
                 take = np.full(len(pdf), n_probe)
@@ -324,7 +329,7 @@ def knn_cells(
     n_probe: int = 1,
     cell_col: str = "cell",
     cell_sizes: Sequence[int] | None = None,
-    num_candidates: int = 0,
+    num_candidates: int | str = 0,
 ) -> DataFrame:
     """Approximate top-k: compare each query only with the rows of its nearest cells.
 

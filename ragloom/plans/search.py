@@ -185,17 +185,18 @@ def build_cell_index(spark: SparkSession, root: str, cells: int | None = None, n
     return index, cents, sizes
 
 
-def knn_approx(spark: SparkSession, root: str, k: int = 10, num_candidates: int | None = None, n_probe: int = 1) -> DataFrame:
+def knn_approx(spark: SparkSession, root: str, num_candidates: int | None = None, n_probe: int = 1) -> DataFrame:
     """Approximate top-k per question: only rows of the question's nearest cells are compared.
 
     Cells are trained on the snapshot and every row is assigned its cell. Each
     question probes cells nearest first until they hold ``num_candidates`` rows
-    (default 2k), then the exact cosine is computed for those rows only.
+    (default twice its own k), then the exact cosine is computed for those rows only.
     """
-    num_candidates = num_candidates or 2 * k
-    index, cents, sizes = build_cell_index(spark, root, None, num_candidates)
-    hits = knn_cells(question_vectors(spark, root), index, cents, ["ask_id"], HIT_COLS, "qvec", "cvec", "k",
-                     n_probe, cell_sizes=sizes, num_candidates=num_candidates)
+    index, cents, sizes = build_cell_index(spark, root, None, num_candidates or 20)
+    qs = question_vectors(spark, root)
+    qs = qs.withColumn("_budget", F.lit(int(num_candidates)) if num_candidates else 2 * F.col("k"))
+    hits = knn_cells(qs, index, cents, ["ask_id"], HIT_COLS, "qvec", "cvec", "k",
+                     n_probe, cell_sizes=sizes, num_candidates="_budget")
     return with_score(hits)
 
 
