@@ -32,6 +32,9 @@ from ragloom.sources.versioned import VersionedTable
 from ragloom.streaming.chat_state import STATE_SCHEMA, output_schema, session_fold
 from ragloom.streaming.runner import drain, read_batches, run_available, table_stream, write_batch
 
+# Idle time after which a replayed session's held turns are answered and its state dropped.
+REPLAY_IDLE_MS = 1500
+
 SNAPSHOT_SCHEMA = "answer_id BIGINT, chunk_no INT, chunk STRING, embedding ARRAY<FLOAT>, exec_date DATE"
 
 
@@ -131,7 +134,7 @@ def start_chat_stream(
     sink: str,
     checkpoint: str,
     with_hits: bool = False,
-    session_timeout_ms: int = 1500,
+    session_timeout_ms: int = 600_000,
     trigger_interval: str = "200 milliseconds",
 ):
     """Answer chat turns as they arrive, carrying each session's context in keyed state.
@@ -159,7 +162,9 @@ def stream_chat(spark: SparkSession, root: str) -> DataFrame:
     """Chat turns answered as they arrive, without retrieval, until each session's ``bye``."""
     base = work_dir(spark, "stream_chat")
     arrived = read_table(spark, root, "chat_turns").count()
-    q = start_chat_stream(spark, table_stream(spark, root, "chat_turns"), f"{base}/sink", f"{base}/checkpoint")
+    # The stored table arrives whole in the first micro-batch, so a short idle time ends the replay.
+    q = start_chat_stream(spark, table_stream(spark, root, "chat_turns"), f"{base}/sink", f"{base}/checkpoint",
+                          session_timeout_ms=REPLAY_IDLE_MS)
     drain(q, arrived)
     return read_batches(spark, f"{base}/sink", output_schema(False))
 
@@ -193,6 +198,7 @@ def stream_rag_chat(spark: SparkSession, root: str) -> DataFrame:
     schema = spark.read.parquet(f"{base}/retrieved").schema
     retrieved = spark.readStream.schema(schema).parquet(f"{base}/retrieved")
     arrived = spark.read.parquet(f"{base}/retrieved").count()
-    q = start_chat_stream(spark, retrieved, f"{base}/sink", f"{base}/checkpoint-chat", with_hits=True)
+    q = start_chat_stream(spark, retrieved, f"{base}/sink", f"{base}/checkpoint-chat", with_hits=True,
+                          session_timeout_ms=REPLAY_IDLE_MS)
     drain(q, arrived)
     return read_batches(spark, f"{base}/sink", output_schema(True))

@@ -41,6 +41,14 @@ def read_batches(spark: SparkSession, sink: str, schema: str) -> DataFrame:
     return spark.read.parquet(sink).drop("batch")
 
 
+def _stop_between_triggers(query: StreamingQuery, wait_s: float = 5.0) -> None:
+    """Stop when no trigger is running, so no batch is interrupted half way."""
+    deadline = time.time() + wait_s
+    while query.isActive and query.status.get("isTriggerActive") and time.time() < deadline:
+        time.sleep(0.02)
+    query.stop()
+
+
 class _Progress:
     """Input rows a query has consumed in this run, counted once per batch id."""
 
@@ -75,7 +83,7 @@ def drain(query: StreamingQuery, expected_rows: int, poll_s: float = 0.1, limit_
                 raise TimeoutError("stream did not drain in time")
             time.sleep(poll_s)
     finally:
-        query.stop()
+        _stop_between_triggers(query)
 
 
 def run_available(query: StreamingQuery) -> None:
@@ -86,7 +94,12 @@ def run_available(query: StreamingQuery) -> None:
 
 
 def stop_when_idle(query: StreamingQuery, expected_rows: int, poll_s: float = 0.1, limit_s: float = 600.0) -> None:
-    """Stop once ``expected_rows`` arrived rows are consumed, keeping state for a later restart."""
+    """Stop once ``expected_rows`` arrived rows are consumed, keeping state for a later restart.
+
+    The stop does not wait for a quiet moment: a micro-batch cut short is re-run
+    from the checkpoint when the query restarts, and waiting could let session
+    timeouts fire first.
+    """
     progress = _Progress(query)
     start = time.time()
     try:

@@ -21,10 +21,10 @@ def test_chat_stream_across_a_restart_equals_the_replay(spark, tmp_path):
     first = [(1, 0, "hi", None, _t(0)), (1, 2, "third", None, _t(2)), (2, 0, "a", None, _t(0)), (2, 1, "b", None, _t(1)),
              (3, 0, "x", None, _t(0)), (3, 2, "after gap", None, _t(5)), (4, 0, "q", None, _t(0)), (4, 1, "Bye", None, _t(1))]
     second = [(1, 1, "second", None, _t(1)), (2, 1, "b", None, _t(9)), (2, 2, None, None, _t(10)), (4, 2, "ignored", None, _t(2)),
-              (1, 3, "{context}", None, _t(3))]
+              (1, 3, "{context}", None, _t(3)), (3, 3, "more", None, _t(6))]
     spark.createDataFrame(first, CHAT).coalesce(1).write.parquet(str(src / "chat_turns.parquet"))
     sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
-    q = start_chat_stream(spark, table_stream(spark, str(src), "chat_turns"), sink, ckpt, session_timeout_ms=4000)
+    q = start_chat_stream(spark, table_stream(spark, str(src), "chat_turns"), sink, ckpt, session_timeout_ms=60000)
     stop_when_idle(q, len(first))
     spark.createDataFrame(second, CHAT).coalesce(1).write.mode("append").parquet(str(src / "chat_turns.parquet"))
     q = start_chat_stream(spark, table_stream(spark, str(src), "chat_turns"), sink, ckpt, session_timeout_ms=500)
@@ -34,7 +34,7 @@ def test_chat_stream_across_a_restart_equals_the_replay(spark, tmp_path):
     turns = answered_turns(all_turns).select("session_id", "turn", "question")
     want = {(r["session_id"], r["turn"]): (r["question"], r["prompt"], r["answer"]) for r in fold_answers(turns).collect()}
     assert got == want
-    assert (4, 1) not in got and (4, 2) not in got and (3, 2) in got
+    assert (4, 1) not in got and (4, 2) not in got and (3, 2) in got and (3, 3) in got
 
 
 def test_embed_stream_adds_nothing_for_repeats(spark, tmp_path):
