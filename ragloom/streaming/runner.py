@@ -41,7 +41,7 @@ def read_batches(spark: SparkSession, sink: str, schema: str) -> DataFrame:
     return spark.read.parquet(sink).drop("batch")
 
 
-def _stop_between_triggers(query: StreamingQuery, wait_s: float = 5.0) -> None:
+def _stop_between_triggers(query: StreamingQuery, wait_s: float = 0.5) -> None:
     """Stop when no trigger is running, so no batch is interrupted half way."""
     deadline = time.time() + wait_s
     while query.isActive and query.status.get("isTriggerActive") and time.time() < deadline:
