@@ -22,11 +22,12 @@ from ragloom.operators.index import ENTRY_COLS, IDENTITY, loadable_rows
 from ragloom.operators.models import DigestGenerator, HashingEmbedder
 from ragloom.operators.search import assemble_context, knn_join, topn_k, valid_vectors
 from ragloom.plans.chat import chat_corpus
-from ragloom.plans.embedding import DEFAULT_EXEC_DATE, snapshot_rows
+from ragloom.operators import corpus as ops_corpus
+from ragloom.plans.embedding import DEFAULT_EXEC_DATE
+from ragloom.sources.snapshots import as_date
 from ragloom.plans.index import INDEX_DIM, INDEX_MODEL
 from ragloom.plans.search import HIT_COLS, question_vectors, snapshot_candidates
 from ragloom.sources.shipping import ship_package
-from ragloom.sources.storage import list_names
 from ragloom.sources.tables import read_table, work_dir
 from ragloom.sources.versioned import VersionedTable
 from ragloom.streaming.chat_state import STATE_SCHEMA, output_schema, session_fold
@@ -41,23 +42,24 @@ SNAPSHOT_SCHEMA = "answer_id BIGINT, chunk_no INT, chunk STRING, embedding ARRAY
 def start_embed_stream(spark: SparkSession, source: DataFrame, sink: str, checkpoint: str, exec_date=DEFAULT_EXEC_DATE, trigger=None):
     """Chunk and embed answers as their files arrive into the snapshot at ``sink``.
 
-    Each micro-batch is embedded, then rows whose ``(answer_id, chunk_no, chunk)``
-    an earlier batch already wrote are dropped, so repeats and re-crawls arriving
-    later add nothing. No watermark: late rows are never dropped.
+    Kept answers are cut into chunks, and a stateful ``dropDuplicates`` on the chunk
+    identity (the chunk text enters the state key as a SHA-256) lets only chunks
+    never seen before reach the embedder, so repeats and re-crawls arriving later add
+    nothing and each micro-batch costs only its own rows. There is no watermark, so
+    late rows are never dropped; the state grows with the distinct chunks. The
+    Parquet file sink commits each micro-batch once through its own log.
     """
     ship_package(spark)
-    ident = ["answer_id", "chunk_no", "chunk"]
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = snapshot_rows(batch, exec_date).alias("n")
-        done = [n for n in list_names(spark, sink) if n.startswith("batch=") and int(n[6:]) < batch_id]
-        if done:
-            seen = spark.read.parquet(*[f"{sink}/{n}" for n in done]).select(*ident).alias("s")
-            same = [F.col(f"n.{c}").eqNullSafe(F.col(f"s.{c}")) for c in ident]
-            rows = rows.join(seen, same, "left_anti")
-        write_batch(rows.select(*ident, "embedding", "exec_date"), sink, batch_id)
-
-    writer = source.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+    kept = ops_corpus.keyword_filter(source.select("answer_id", "text"))
+    chunks = ops_corpus.chunk_text(kept, 512, 5120).withColumn("_h", F.sha2(F.col("chunk"), 256))
+    fresh = chunks.dropDuplicates(["answer_id", "chunk_no", "_h"]).drop("_h")
+    embedded = embed_column(fresh, HashingEmbedder(128), "chunk").withColumn(
+        "exec_date", F.lit(as_date(exec_date)).cast("date")
+    )
+    writer = (
+        embedded.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
+        .option("compression", "zstd").outputMode("append")
+    )
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
@@ -66,7 +68,7 @@ def stream_embed(spark: SparkSession, root: str) -> DataFrame:
     base = work_dir(spark, "stream_embed")
     q = start_embed_stream(spark, table_stream(spark, root, "answers"), f"{base}/sink", f"{base}/checkpoint")
     run_available(q)
-    return read_batches(spark, f"{base}/sink", SNAPSHOT_SCHEMA)
+    return spark.read.parquet(f"{base}/sink").select("answer_id", "chunk_no", "chunk", "embedding", "exec_date")
 
 
 def start_index_upsert_stream(spark: SparkSession, source: DataFrame, table_uri: str, checkpoint: str, trigger=None):

@@ -49,7 +49,7 @@ def test_embed_stream_adds_nothing_for_repeats(spark, tmp_path):
     run_available(start_embed_stream(spark, table_stream(spark, str(src), "answers", max_files=1), sink, ckpt))
     spark.createDataFrame(c, schema).coalesce(1).write.mode("append").parquet(str(src / "answers.parquet"))
     run_available(start_embed_stream(spark, table_stream(spark, str(src), "answers", max_files=1), sink, ckpt))
-    got = sorted((r["answer_id"], r["chunk_no"], r["chunk"], tuple(r["embedding"])) for r in read_batches(spark, sink, "x INT").collect())
-    batch = snapshot_rows(spark.createDataFrame(a + b + c, schema), "2025-05-31")
+    got = sorted((r["answer_id"], r["chunk_no"], r["chunk"], tuple(r["embedding"])) for r in spark.read.parquet(sink).collect())
+    batch = snapshot_rows(spark.createDataFrame(a + b + c, schema), "2025-05-31").dropDuplicates(["answer_id", "chunk_no", "chunk"])
     want = sorted((r["answer_id"], r["chunk_no"], r["chunk"], tuple(r["embedding"])) for r in batch.collect())
     assert got == want and len(got) == 4
