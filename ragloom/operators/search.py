@@ -14,8 +14,8 @@ distributed and its memory bounded:
    question, so memory stays bounded whatever the block size.
 3. A window per question merges the ``NC`` local lists into the final top k.
 
-No pair is ever written as a row and no side is broadcast. Ties follow the
-reference order: cosine descending, then the vector's ids descending, nulls last.
+No pair is ever written as a row and no side is broadcast. Ties go to the higher
+ids: cosine descending, then the vector's ids descending, nulls last.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""SQL text for the stand-in hashing embedder, shared by the reference SQL of several jobs.
+"""SQL text for the stand-in hashing embedder, shared by the expected-result SQL of several jobs.
 
 It mirrors :class:`ragloom.operators.models.HashingEmbedder` in DuckDB: tokens are
 ``[a-z0-9]+`` runs of the lower-cased text, the component is the first 8 hex digits

@@ -175,7 +175,7 @@ def _load_dates(spark: SparkSession, root: str, dates, mode: str, job: str) -> D
 
 
 def index_append_load(spark: SparkSession, root: str) -> DataFrame:
-    """Two daily snapshots appended, as the reference index grows: every run adds a copy."""
+    """Two daily snapshots appended, as an index without entry identities grows: every run adds a copy."""
     return _load_dates(spark, root, [FIRST_LOAD, SECOND_LOAD], "append", "index_append_load")
 
 
