@@ -57,7 +57,7 @@ def keyed_sample(df: DataFrame, fraction: float, seed: int, key: str = "answer_i
 
 
 def sample_rows(df: DataFrame, fraction: float, seed: int | None = None) -> DataFrame:
-    """Spark's own Bernoulli row sample, as the notebook draws it."""
+    """Spark's own Bernoulli row sample (not repeatable across partitionings)."""
     return df.sample(withReplacement=False, fraction=fraction, seed=seed)
 
 

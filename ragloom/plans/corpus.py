@@ -65,7 +65,7 @@ def answers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def answer_text_length(spark: SparkSession, root: str) -> DataFrame:
-    """Every answer row with its text length in code points (the notebook's sort key)."""
+    """Every answer row with its text length in code points, the key the corpus is sorted by."""
     df = answers(spark, root).select("answer_id", "text")
     return ops.with_text_length(df).select("answer_id", "answer_len_in_char")
 
@@ -92,7 +92,7 @@ def chunk_answers(spark: SparkSession, root: str, size: int = CHUNK_SIZE, max_ch
 
 
 def answers_by_length(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct answers ranked longest first, the notebook's sorted corpus."""
+    """Distinct answers ranked longest first, the sorted corpus the chunk positions follow."""
     return ops.answers_by_length(ops.distinct_answers(answers(spark, root)))
 
 

@@ -1,4 +1,4 @@
-"""Embedding jobs over ``answers``: the daily snapshot job and its notebook variants."""
+"""Embedding jobs over ``answers``: the daily snapshot job and its interactive variants."""
 
 from __future__ import annotations
 
@@ -158,7 +158,7 @@ def embedding_checkpoint(spark: SparkSession, root: str) -> DataFrame:
 
 
 def notebook_sample_embedding(spark: SparkSession, root: str, fraction: float = 0.1, seed: int = 7) -> DataFrame:
-    """Notebook variant: sample answers, chunk whole texts, keep five vector components.
+    """Exploration variant: sample answers, chunk whole texts, keep five vector components.
 
     Each distinct ``(answer_id, text)`` is kept on a hash of itself and the seed, so the
     sample is Bernoulli and repeatable; a kept answer contributes all of its chunks.

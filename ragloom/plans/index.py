@@ -141,7 +141,7 @@ def quantize_vectors(spark: SparkSession, root: str, exec_date=None, mode: str =
 
 
 def vector_prefix(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
-    """The first ``n`` components of every stored vector, as the Spark notebook keeps them."""
+    """The first ``n`` components of every stored vector, a compact view for inspection."""
     snap = snapshot(spark, root)
     return snap.select("exec_date", "answer_id", "chunk_no", first_components("embedding", n).alias("em_prefix"))
 

@@ -146,7 +146,7 @@ def batch_question_answering(spark: SparkSession, root: str) -> DataFrame:
 
 
 def notebook_exact_search(spark: SparkSession, root: str) -> DataFrame:
-    """The notebook's search: keyword corpus chunks and questions embedded alike, ranked by cosine.
+    """Interactive search: keyword corpus chunks and questions embedded alike, ranked by cosine.
 
     Embedded chunks and questions are checkpointed before the search so the model
     runs once for each, however many passes the search plan makes.
