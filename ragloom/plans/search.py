@@ -29,6 +29,8 @@ from ragloom.sources.tables import read_table
 SNAPSHOT_MODEL = "embed-base-128"
 SNAPSHOT_DIM = 128
 HIT_COLS = ["answer_id", "chunk_no", "chunk"]
+# Search cells need good centroids, not an exact fixed point: each round is a pass over the vectors.
+INDEX_TRAIN_ROUNDS = 25
 
 _FINITE = "list_bool_and(list_transform({v}, lambda x: x IS NOT NULL AND NOT isnan(x) AND NOT isinf(x)))"
 _NONZERO = "list_sum(list_transform({v}, lambda x: x::DOUBLE * x::DOUBLE)) > 0"
@@ -177,7 +179,7 @@ def build_cell_index(spark: SparkSession, root: str, cells: int | None = None, n
     """
     cands = snapshot_candidates(spark, root).select(*HIT_COLS, "embedding").checkpoint()
     k = cells or cell_count(cands.count(), num_candidates)
-    cents, _ = train_cells(cands, "embedding", k)
+    cents, _ = train_cells(cands, "embedding", k, max_iter=INDEX_TRAIN_ROUNDS)
     index = assign_cells(cands, cents, "embedding").drop("cosine").withColumnRenamed("embedding", "cvec").checkpoint()
     sizes = np.zeros(len(cents), dtype=np.int64)
     for r in index.groupBy("cell").count().collect():
