@@ -20,6 +20,16 @@ from ragloom.sources.tables import checkpoint_root
 _LOW_BITS = (1 << 33) - 1
 
 
+ROWS_PER_RANGE = 2_000_000
+
+
+def range_partitions(df: DataFrame, rows_per_partition: int = ROWS_PER_RANGE) -> int:
+    """Range partitions for a global sort: about ``rows_per_partition`` rows each, and
+    never fewer than the task slots, so partitions grow with the data, not with a setting."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return int(max(slots, -(-df.count() // rows_per_partition)))
+
+
 def global_position(
     df: DataFrame,
     order: Sequence[Column],
@@ -32,7 +42,7 @@ def global_position(
     ``order`` must be a total order over the rows for the result to repeat.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or range_partitions(df)
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     ids = ranged.withColumn("_rl_mid", F.monotonically_increasing_id())
     ids = ids.withColumn("_rl_pid", F.shiftright(F.col("_rl_mid"), 33)).withColumn(
