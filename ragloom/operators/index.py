@@ -52,11 +52,22 @@ def index_entries(rows: DataFrame, mode: str = "trunc") -> DataFrame:
     return rows.select(*IDENTITY, quantize("embedding", mode).alias("em"))
 
 
-def action_json(rows: DataFrame, index_name: str) -> DataFrame:
-    """The bulk action for each row: ``{"_index": name, "_source": {"em": [...], "chunk": ...}}``."""
+def entry_id(cols=IDENTITY) -> F.Column:
+    """A stable document id: SHA-256 of the entry identity (nulls kept distinct from values)."""
+    parts = [F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in cols]
+    return F.sha2(F.concat_ws("\u0001", *parts), 256)
+
+
+def action_json(rows: DataFrame, index_name: str, with_id: bool = False) -> DataFrame:
+    """The bulk action for each row: ``{"_index": name, "_source": {"em": [...], "chunk": ...}}``.
+
+    A retried writer task resends its batches, so loads into an external store are
+    at least once; ``with_id`` adds ``_id`` (see :func:`entry_id`) so such a store can
+    overwrite instead of duplicating.
+    """
     source = F.struct(quantize("embedding").alias("em"), F.col("chunk").alias("chunk"))
-    doc = F.struct(F.lit(index_name).alias("_index"), source.alias("_source"))
-    return rows.select("answer_id", "chunk_no", F.to_json(doc).alias("action"))
+    fields = [F.lit(index_name).alias("_index")] + ([entry_id().alias("_id")] if with_id else []) + [source.alias("_source")]
+    return rows.select("answer_id", "chunk_no", F.to_json(F.struct(*fields)).alias("action"))
 
 
 def _same_identity(left: str, right: str):

@@ -93,3 +93,17 @@ def test_a_different_dimension_or_model_is_rejected(spark, tmp_path):
         index.create("i", "m", 3)
     with pytest.raises(ValueError):
         index.create("i", "other", 2)
+
+
+def test_actions_parse_and_carry_a_stable_id_when_asked(spark):
+    import json
+
+    from ragloom.operators.index import action_json
+
+    rows = _rows(spark, 3).union(spark.createDataFrame([(None, None, "c", [0.5, -0.5])], "answer_id BIGINT, chunk_no INT, chunk STRING, embedding ARRAY<FLOAT>"))
+    plain = [json.loads(r["action"]) for r in action_json(rows, "idx").collect()]
+    assert all(set(a) == {"_index", "_source"} and set(a["_source"]) == {"em", "chunk"} for a in plain)
+    assert [0.5, -0.49999] in [a["_source"]["em"] for a in plain]
+    ids = [json.loads(r["action"])["_id"] for r in action_json(rows, "idx", with_id=True).collect()]
+    again = [json.loads(r["action"])["_id"] for r in action_json(rows, "idx", with_id=True).collect()]
+    assert sorted(ids) == sorted(again) and len(set(ids)) == 4
