@@ -106,9 +106,13 @@ def stream_index_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 
 def start_question_stream(spark: SparkSession, source: DataFrame, root: str, sink: str, checkpoint: str, trigger=None):
-    """Answer questions as they arrive against a static snapshot: retrieve, build context, prompt, generate."""
-    cands = snapshot_candidates(spark, root).select(*HIT_COLS, F.col("embedding").alias("cvec"))
-    vectors = question_vectors(spark, root).drop("k")
+    """Answer questions as they arrive against a static snapshot: retrieve, build context, prompt, generate.
+
+    The snapshot's searchable rows and the question vectors are checkpointed once
+    when the stream starts, so a micro-batch reads them instead of recomputing them.
+    """
+    cands = snapshot_candidates(spark, root).select(*HIT_COLS, F.col("embedding").alias("cvec")).checkpoint()
+    vectors = question_vectors(spark, root).drop("k").checkpoint()
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         asked = batch.filter(F.col("question").isNotNull())
@@ -176,8 +180,9 @@ def start_retrieval_stream(spark: SparkSession, turns: DataFrame, root: str, sin
 
     Ranking needs a window, which a stream cannot hold, so it runs per micro-batch
     against the static corpus and feeds the stateful second stage through ``sink``.
+    The corpus is embedded and checkpointed once when the stream starts.
     """
-    corpus = chat_corpus(spark, root)
+    corpus = chat_corpus(spark, root).checkpoint()
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("session_id", "turn", "question", "sent_at").withColumn("_row", F.monotonically_increasing_id())
