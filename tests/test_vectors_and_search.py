@@ -130,3 +130,20 @@ def test_valid_vectors_drops_bad_rows(spark):
         "id INT, v ARRAY<FLOAT>",
     )
     assert [r["id"] for r in valid_vectors(df, "v", 2).collect()] == [1]
+
+
+def test_hit_lookup_resolves_positions_in_rank_order(spark):
+    from ragloom.operators.search import hit_lookup
+
+    hits = spark.createDataFrame([(1, 2, 30), (1, 1, 10), (2, 1, 30)], "ask_id BIGINT, rank INT, chunk_ord BIGINT")
+    chunks = spark.createDataFrame([(10, "ten"), (30, "thirty"), (40, "unused")], "chunk_ord BIGINT, chunk STRING")
+    got = [(r["ask_id"], r["rank"], r["chunk"]) for r in hit_lookup(hits, chunks).collect()]
+    assert got == [(1, 1, "ten"), (1, 2, "thirty"), (2, 1, "thirty")]
+
+
+def test_preview_with_order_repeats(spark):
+    from ragloom.operators.corpus import preview
+
+    df = spark.range(100).repartition(7)
+    assert [r["id"] for r in preview(df, 5, ["id"]).collect()] == [0, 1, 2, 3, 4]
+    assert preview(df, 5).count() == 5
