@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from ragloom.functions.prompts import HIT_PREFIX
-from ragloom.functions.vectors import all_finite, similarity_score, sum_squares
+from ragloom.functions.vectors import all_finite, cosine, similarity_score, sum_squares
 from ragloom.sources.shipping import ship_package
 
 DEFAULT_K = 10
@@ -225,8 +225,6 @@ def with_score(hits: DataFrame) -> DataFrame:
 
 def top_k_similar(corpus: DataFrame, vector: Sequence[float], k: int = DEFAULT_K, cid: Sequence[str] = ("answer_id", "chunk_no", "chunk"), cvec: str = "embedding") -> DataFrame:
     """Best ``k`` rows for a single question vector; planned as a distributed top-k."""
-    from ragloom.functions.vectors import cosine
-
     qv = F.array(*[F.lit(float(x)) for x in vector])
     scored = valid_vectors(corpus, cvec).withColumn("cosine", cosine(F.col(cvec), qv)).filter(F.col("cosine").isNotNull())
     order = [F.col("cosine").desc()] + [F.col(x).desc_nulls_last() for x in cid]

@@ -17,7 +17,8 @@ from ragloom.operators.embed import embed_column, embed_distinct_texts, spread
 from ragloom.operators.embed import embed_questions as embed_question_rows
 from ragloom.operators.models import Embedder, HashingEmbedder
 from ragloom.plans.hash_sql import hash_embedding_ctes
-from ragloom.sources.snapshots import as_date, embedding_checkpoint as write_and_reread, parquet_sink
+from ragloom.sources.snapshots import as_date, parquet_sink, read_snapshot_table, write_snapshot_date
+from ragloom.sources.snapshots import embedding_checkpoint as write_and_reread
 from ragloom.sources.tables import read_table, work_dir
 
 log = logging.getLogger(__name__)
@@ -204,8 +205,6 @@ def snapshot_as_of_rerun(spark: SparkSession, root: str, exec_date: str = "2025-
     )
     rows = snapshot_rows(arrived, exec_date, keywords)
     table = f"{work_dir(spark, 'snapshot_as_of_rerun')}/snapshots"
-    from ragloom.sources.snapshots import read_snapshot_table, write_snapshot_date
-
     write_snapshot_date(rows, table, exec_date)
     snap = read_snapshot_table(spark, table).filter(F.col("exec_date") == F.lit(as_date(exec_date)))
     return snap.select("answer_id", "chunk_no", "chunk", "embedding", "exec_date")
