@@ -258,3 +258,49 @@ def index_cell_balance(spark: SparkSession, root: str, num_candidates: int = 20)
     total = max(1, int(sizes.sum()))
     rows = [(int(c), int(n), float(n) / total) for c, n in enumerate(sizes)]
     return spark.createDataFrame(rows, "cell INT, n_rows BIGINT, share DOUBLE")
+
+
+def recall_by_candidates(spark: SparkSession, root: str, budgets=(1, 2, 4)) -> DataFrame:
+    """Recall at k of cell probing per candidate budget (1k, 2k and 4k rows), to size ``num_candidates``.
+
+    Each question probes cells nearest first until they hold ``multiple x k`` rows;
+    recall is against exact search over the same rows.
+    """
+    index, cents, sizes = build_cell_index(spark, root, None, 20)
+    qs = question_vectors(spark, root).checkpoint()
+    exact = knn_join(qs, index.drop("cell"), ["ask_id"], HIT_COLS, "qvec", "cvec", "k").checkpoint()
+    parts = []
+    for m in budgets:
+        probe = qs.withColumn("_budget", F.lit(int(m)) * F.col("k"))
+        approx = knn_cells(probe, index, cents, ["ask_id"], HIT_COLS, "qvec", "cvec", "k", 1,
+                           cell_sizes=sizes, num_candidates="_budget")
+        parts.append(recall_at_k(approx, exact).select(
+            F.lit(int(m)).alias("candidates_per_hit"), F.lit(len(cents)).alias("cells"), "questions", "recall"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+REPEATED_QUESTIONS_SQL = r"""
+WITH q AS (SELECT ask_id, question, trim(regexp_replace(lower(question), '[ \t\r\n]+', ' ', 'g')) AS norm
+           FROM asks WHERE question IS NOT NULL)
+SELECT norm AS normalized, count(*) AS asks, count(DISTINCT question) AS forms, min(ask_id) AS first_ask_id
+FROM q GROUP BY norm HAVING count(*) > 1
+"""
+
+
+def repeated_questions(spark: SparkSession, root: str) -> DataFrame:
+    """Questions asked more than once up to case and spacing: how often an answer could be reused.
+
+    Questions are lower-cased, runs of spaces, tabs and line breaks become one space
+    and the ends are trimmed; one row per normalised form asked more than once.
+    """
+    asked = read_table(spark, root, "asks").filter(F.col("question").isNotNull())
+    norm = F.trim(F.regexp_replace(F.lower("question"), "[ \\t\\r\\n]+", " "))
+    grouped = asked.select("ask_id", "question", norm.alias("normalized")).groupBy("normalized").agg(
+        F.count(F.lit(1)).cast("long").alias("asks"),
+        F.countDistinct("question").cast("long").alias("forms"),
+        F.min("ask_id").alias("first_ask_id"),
+    )
+    return grouped.filter(F.col("asks") > 1)
