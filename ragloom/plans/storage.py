@@ -128,3 +128,26 @@ def latest_complete_snapshot(spark: SparkSession, root: str) -> DataFrame:
     top = f.orderBy(F.col("exec_date").desc()).limit(1)
     folder = F.concat(F.lit("llm/"), F.date_format("exec_date", "yyyy-MM-dd"), F.lit("/llm_em.parquet/"))
     return top.select("exec_date", folder.alias("folder"), "n_parts", "total_bytes", "success_at")
+
+
+RETENTION_PLAN_SQL = _FOLDERS + f""",
+latest AS (SELECT max(exec_date) AS d FROM f WHERE has_success AND n_parts > 0),
+dk AS (SELECT CAST(regexp_extract(key, '{_DAY_PAT}', 1) AS DATE) AS exec_date, size FROM store_listing
+       WHERE regexp_matches(key, '{_DAY_PAT}') AND {_VALID_DAY.format(pat=_DAY_PAT)})
+SELECT exec_date, count(*) AS n_objects, sum(size)::BIGINT AS total_bytes, {_LABEL.format(x='sum(size)')} AS size_label
+FROM dk, latest WHERE exec_date < latest.d - INTERVAL 30 DAY GROUP BY exec_date
+"""
+
+
+def snapshot_retention_plan(spark: SparkSession, root: str, keep_days: int = 30) -> DataFrame:
+    """Dated folders ``llm/D/`` that may expire: older than ``keep_days`` before the newest
+    complete snapshot, which is always kept. One row per date with the objects and bytes freed.
+
+    Only a plan: deleting is left to the store's own tooling.
+    """
+    lst = listing(spark, root)
+    newest = ops.snapshot_folders(lst).filter(F.col("has_success") & (F.col("n_parts") > 0)).agg(F.max("exec_date")).first()[0]
+    if newest is None:
+        return spark.createDataFrame([], "exec_date DATE, n_objects BIGINT, total_bytes BIGINT, size_label STRING")
+    cutoff = newest - dt.timedelta(days=int(keep_days))
+    return ops.bytes_by_date(lst).filter(F.col("exec_date") < F.lit(cutoff))
