@@ -7,6 +7,9 @@ Layout under the index folder:
 * ``data/v=<n>/`` full versions of the entries. ``merge`` and ``overwrite`` write the
   next version and readers take the highest complete one, so a failed load never
   leaves a half-written index; ``append`` adds files to the current version.
+* ``_cells/`` optional cell centroids (k x dim). Once set, every load assigns each
+  entry its nearest cell and writes the data partitioned by ``cell``, so a search
+  that probes a few cells reads only their folders.
 
 Entries are identified by ``(answer_id, chunk_no, chunk)`` with nulls equal.
 """
@@ -15,10 +18,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ragloom.functions.vectors import all_finite, quantize
+from ragloom.operators.cells import assign_cells
+from ragloom.operators.search import knn_cells, knn_join
 from ragloom.sources.storage import exists, list_names
 
 IDENTITY = ["answer_id", "chunk_no", "chunk"]
@@ -105,6 +111,10 @@ class ParquetIndex:
     def meta_uri(self) -> str:
         return f"{self.uri}/_meta"
 
+    @property
+    def cells_uri(self) -> str:
+        return f"{self.uri}/_cells"
+
     def _versions(self) -> list[int]:
         out = []
         for name in list_names(self.spark, f"{self.uri}/data"):
@@ -127,11 +137,35 @@ class ParquetIndex:
         r = self.spark.read.schema("index_name STRING, model STRING, dim INT, similarity STRING").json(self.meta_uri).first()
         return r.asDict()
 
-    def read(self) -> DataFrame | None:
+    def set_cells(self, centroids: np.ndarray) -> None:
+        """Store cell centroids once (a k x dim matrix); later loads partition entries by cell.
+
+        Centroids are frozen when set, so cells stay comparable across loads.
+        """
+        if exists(self.spark, f"{self.cells_uri}/_SUCCESS"):
+            return
+        rows = [(int(i), [float(x) for x in c]) for i, c in enumerate(np.asarray(centroids))]
+        cells = self.spark.createDataFrame(rows, "cell INT, centroid ARRAY<DOUBLE>")
+        cells.coalesce(1).write.mode("ignore").parquet(self.cells_uri)
+
+    def centroids(self) -> np.ndarray | None:
+        """The stored centroids in cell order (k rows), or None for an index without cells."""
+        if not exists(self.spark, f"{self.cells_uri}/_SUCCESS"):
+            return None
+        rows = self.spark.read.parquet(self.cells_uri).orderBy("cell").collect()
+        return np.array([r["centroid"] for r in rows], dtype=np.float64)
+
+    def _current_path(self) -> str | None:
         versions = self._versions()
-        if not versions:
+        return f"{self.uri}/data/v={versions[-1]}" if versions else None
+
+    def read(self, with_cells: bool = False) -> DataFrame | None:
+        path = self._current_path()
+        if path is None:
             return None
-        return self.spark.read.parquet(f"{self.uri}/data/v={versions[-1]}").select(*ENTRY_COLS)
+        df = self.spark.read.parquet(path)
+        cols = ENTRY_COLS + (["cell"] if with_cells and "cell" in df.columns else [])
+        return df.select(*cols)
 
     def entries(self) -> DataFrame:
         df = self.read()
@@ -139,26 +173,62 @@ class ParquetIndex:
             return self.spark.createDataFrame([], "answer_id BIGINT, chunk_no INT, chunk STRING, em ARRAY<DOUBLE>")
         return df
 
+    def _with_cells(self, df: DataFrame, cents: np.ndarray | None) -> DataFrame:
+        if cents is None:
+            return df.select(*ENTRY_COLS)
+        if "cell" in df.columns:
+            return df.select(*ENTRY_COLS, "cell")
+        return assign_cells(df.select(*ENTRY_COLS), cents, "em").select(*ENTRY_COLS, "cell")
+
+    def _write(self, df: DataFrame, path: str, mode: str, cents: np.ndarray | None) -> None:
+        writer = self._with_cells(df, cents).write.option("compression", "zstd").mode(mode)
+        if cents is not None:
+            writer = writer.partitionBy("cell")
+        writer.parquet(path)
+
     def load(self, entries: DataFrame, mode: str = "merge") -> None:
         """Load entries: ``merge`` upserts by identity, ``append`` adds copies, ``overwrite`` replaces all."""
         versions = self._versions()
         nxt = (versions[-1] + 1) if versions else 0
-        current = self.read()
+        cents = self.centroids()
+        current = self.read(with_cells=True)
         if mode == "append":
             if current is None:
-                entries.select(*ENTRY_COLS).write.option("compression", "zstd").parquet(f"{self.uri}/data/v={nxt}")
+                self._write(entries, f"{self.uri}/data/v={nxt}", "error", cents)
             else:
-                entries.select(*ENTRY_COLS).write.option("compression", "zstd").mode("append").parquet(
-                    f"{self.uri}/data/v={versions[-1]}"
-                )
+                self._write(entries, f"{self.uri}/data/v={versions[-1]}", "append", cents)
             return
         if mode == "merge":
-            new = merge_entries(current, entries)
+            incoming = newest_per_identity(entries)
+            if current is None:
+                new = self._with_cells(incoming, cents)
+            else:
+                kept = current.alias("c").join(incoming.alias("i"), _same_identity("c", "i"), "left_anti")
+                new = self._with_cells(kept, cents).unionByName(self._with_cells(incoming, cents))
         elif mode == "overwrite":
             new = newest_per_identity(entries)
         else:
             raise ValueError(f"unknown load mode {mode!r}")
-        new.write.option("compression", "zstd").parquet(f"{self.uri}/data/v={nxt}")
+        self._write(new, f"{self.uri}/data/v={nxt}", "error", cents)
+
+    def search(self, queries: DataFrame, qid, k_col: str = "k", qvec: str = "qvec", num_candidates: int | str = 0, n_probe: int = 1) -> DataFrame:
+        """Top-k entries per query by cosine against the stored (quantised) vectors.
+
+        With cells, each query probes its nearest cells until ``num_candidates`` rows
+        are covered (cell sizes come from the partition column alone); without cells
+        the search is exact.
+        """
+        data = self.read(with_cells=True)
+        if data is None:
+            raise ValueError(f"index {self.uri} holds no entries")
+        cents = self.centroids()
+        if cents is None or "cell" not in data.columns:
+            return knn_join(queries, data, qid, IDENTITY, qvec, "em", k_col)
+        sizes = np.zeros(len(cents), dtype=np.int64)
+        for r in data.groupBy("cell").count().collect():
+            sizes[r["cell"]] = r["count"]
+        return knn_cells(queries, data, cents, qid, IDENTITY, qvec, "em", k_col, n_probe,
+                         cell_sizes=sizes, num_candidates=num_candidates)
 
 
 def validate_against(index_meta: dict, snapshot: DataFrame, exec_date=None) -> DataFrame:

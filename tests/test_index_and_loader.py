@@ -107,3 +107,28 @@ def test_actions_parse_and_carry_a_stable_id_when_asked(spark):
     ids = [json.loads(r["action"])["_id"] for r in action_json(rows, "idx", with_id=True).collect()]
     again = [json.loads(r["action"])["_id"] for r in action_json(rows, "idx", with_id=True).collect()]
     assert sorted(ids) == sorted(again) and len(set(ids)) == 4
+
+
+def test_cell_partitioned_index_searches_like_exact(spark, tmp_path):
+    import os
+
+    import numpy as np
+
+    from ragloom.operators.search import knn_join
+
+    rng = np.random.default_rng(9)
+    data = [(i, 0, f"c{i}", [float(x) for x in rng.normal(size=6)]) for i in range(120)]
+    rows = spark.createDataFrame(data, "answer_id BIGINT, chunk_no INT, chunk STRING, embedding ARRAY<FLOAT>")
+    index = ParquetIndex(spark, str(tmp_path / "cells"))
+    index.create("i", "m", 6)
+    index.set_cells(np.array([r[3] for r in data[:4]]))
+    index.load(index_entries(rows), "merge")
+    index.load(index_entries(rows), "merge")
+    assert index.entries().count() == 120
+    current = index._current_path()
+    assert any(name.startswith("cell=") for name in os.listdir(current.replace("file:", "")))
+    queries = spark.createDataFrame([(q, 5, [float(x) for x in rng.normal(size=6)]) for q in range(10)], "qid BIGINT, k INT, qvec ARRAY<FLOAT>")
+    probed = index.search(queries, ["qid"], n_probe=4)
+    exact = knn_join(queries, index.entries(), ["qid"], ["answer_id", "chunk_no", "chunk"], "qvec", "em", "k")
+    key = ["qid", "rank", "answer_id"]
+    assert sorted(tuple(r[c] for c in key) for r in probed.collect()) == sorted(tuple(r[c] for c in key) for r in exact.collect())
