@@ -164,6 +164,32 @@ def _kernel(qid, cid, qvec, cvec, k_col, out_cols, q_rows: int = 1024, c_rows: i
     return run
 
 
+def _group_blocks(q: DataFrame, c: DataFrame, group_q: Sequence[str], group_c: Sequence[str], max_block: int):
+    """Per-group block counts, for comparisons restricted to equal groups (cells).
+
+    A group only meets its own rows, so its blocks are planned from its own sizes:
+    rows per group are counted into a table with one row per group (k cells), and
+    each row looks its group's block counts up in a literal map. Returns four
+    columns: question blocks and vector blocks on the question side, then vector
+    blocks and question blocks on the vector side.
+    """
+    if len(group_q) != 1 or len(group_c) != 1:
+        raise ValueError("grouped search takes one group column per side")
+    gq, gc = group_q[0], group_c[0]
+    q_sizes = {r[0]: r[1] for r in q.groupBy(gq).count().collect() if r[0] is not None}
+    c_sizes = {r[0]: r[1] for r in c.groupBy(gc).count().collect() if r[0] is not None}
+    groups = sorted(set(q_sizes) | set(c_sizes))
+    if not groups:
+        return 1, 1, 1, 1
+    nq_pairs = [x for g in groups for x in (F.lit(g), F.lit(max(1, math.ceil(q_sizes.get(g, 0) / max_block))))]
+    nc_pairs = [x for g in groups for x in (F.lit(g), F.lit(max(1, math.ceil(c_sizes.get(g, 0) / max_block))))]
+
+    def lookup(pairs, col):
+        return F.coalesce(F.element_at(F.create_map(*pairs), F.col(col)), F.lit(1))
+
+    return lookup(nq_pairs, gq), lookup(nc_pairs, gq), lookup(nc_pairs, gc), lookup(nq_pairs, gc)
+
+
 def knn_join(
     queries: DataFrame,
     corpus: DataFrame,
@@ -188,18 +214,22 @@ def knn_join(
     qid, cid = list(qid), list(cid)
     q = queries.filter(F.col(k_col) > 0).select(*qid, *group_q, F.col(k_col).cast("int").alias(k_col), qvec)
     c = corpus.select(*cid, *group_c, cvec)
-    n_q, n_c = q.count(), c.count()
-    nq, nc = plan_blocks(n_q, n_c, spark.sparkContext.defaultParallelism, max_block)
 
-    def block_of(cols: Sequence[str], n: int):
-        block = F.pmod(F.xxhash64(*[F.col(x) for x in cols]), F.lit(n)) if n > 1 else F.lit(0)
-        return block.cast("int")
+    def block_of(cols: Sequence[str], n):
+        n = F.lit(n) if isinstance(n, int) else n
+        return F.pmod(F.xxhash64(*[F.col(x) for x in cols]), n).cast("int")
 
-    def replicate(n: int):
-        return F.explode(F.sequence(F.lit(0), F.lit(n - 1))) if n > 1 else F.lit(0)
+    def replicate(n):
+        n = F.lit(n) if isinstance(n, int) else n
+        return F.explode(F.sequence(F.lit(0), n - F.lit(1)))
 
-    q = q.withColumn("_qb", block_of(qid, nq)).withColumn("_cb", replicate(nc))
-    c = c.withColumn("_cb", block_of(cid, nc)).withColumn("_qb", replicate(nq))
+    if group_q:
+        nq_q, nc_q, nc_c, nq_c = _group_blocks(q, c, group_q, group_c, max_block)
+    else:
+        nq, nc = plan_blocks(q.count(), c.count(), spark.sparkContext.defaultParallelism, max_block)
+        nq_q, nc_q, nc_c, nq_c = nq, nc, nc, nq
+    q = q.withColumn("_qb", block_of(qid, nq_q)).withColumn("_cb", replicate(nc_q))
+    c = c.withColumn("_cb", block_of(cid, nc_c)).withColumn("_qb", replicate(nq_c))
     keys_q = [*group_q, "_qb", "_cb"]
     keys_c = [*group_c, "_qb", "_cb"]
 
@@ -328,6 +358,7 @@ def knn_cells(
     cell_col: str = "cell",
     cell_sizes: Sequence[int] | None = None,
     num_candidates: int | str = 0,
+    max_block: int = 65536,
 ) -> DataFrame:
     """Approximate top-k: compare each query only with the rows of its nearest cells.
 
@@ -338,7 +369,7 @@ def knn_cells(
     bounded blocks, and returned cosines are exact for the pairs compared.
     """
     probes = nearest_cells(queries, centroids, qvec, n_probe, cell_col, cell_sizes=cell_sizes, min_candidates=num_candidates)
-    return knn_join(probes, index, qid, cid, qvec, cvec, k_col, group_q=[cell_col], group_c=[cell_col])
+    return knn_join(probes, index, qid, cid, qvec, cvec, k_col, group_q=[cell_col], group_c=[cell_col], max_block=max_block)
 
 
 def hit_lookup(hits: DataFrame, chunks: DataFrame, key: str = "chunk_ord", qid: str = "ask_id") -> DataFrame:

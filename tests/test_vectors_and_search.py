@@ -109,8 +109,10 @@ def test_probing_every_cell_equals_exact_search(spark, random_sets):
     cents, counts = train_cells(corpus, "cvec", k=6)
     assert counts.sum() == corpus.count() and (counts > 0).all()
     index = assign_cells(corpus, cents, "cvec").drop("cosine")
-    approx = knn_cells(queries, index, cents, ["qid"], ["id"], "qvec", "cvec", "k", n_probe=len(cents))
-    assert {(r["qid"], r["rank"], r["id"]) for r in approx.collect()} == _brute(queries, corpus)
+    want = _brute(queries, corpus)
+    for block in (65536, 7):
+        approx = knn_cells(queries, index, cents, ["qid"], ["id"], "qvec", "cvec", "k", n_probe=len(cents), max_block=block)
+        assert {(r["qid"], r["rank"], r["id"]) for r in approx.collect()} == want
 
 
 def test_trained_cells_are_a_fixed_point(spark, random_sets):
