@@ -18,7 +18,9 @@ from ragloom.functions.text import DEFAULT_KEYWORDS
 from ragloom.operators.answers import upsert_current
 from ragloom.operators.index import ParquetIndex, action_json, index_entries, loadable_rows
 from ragloom.operators.loader import AcceptAllSink, run_bulk_load
+from ragloom.operators.cells import train_cells
 from ragloom.operators.models import Embedder, HashingEmbedder
+from ragloom.operators.search import valid_vectors
 from ragloom.plans.embedding import DEFAULT_EXEC_DATE, snapshot_rows
 from ragloom.plans.hash_sql import hash_embedding_ctes
 from ragloom.sources.snapshots import as_date, parquet_sink
@@ -85,12 +87,15 @@ def run_daily(
     keywords: Sequence[str] = DEFAULT_KEYWORDS,
     embedder: Embedder | None = None,
     index_name: str = "answers-hash",
+    cells: int | None = None,
 ) -> ParquetIndex:
     """Embed ``corpus_uri`` into ``<base>/llm/<date>/llm_em.parquet``, then merge it into ``<base>/index``.
 
     Rerunning a date rewrites that date's snapshot only (an empty result leaves an
     empty snapshot) and merges the same entries again, so the index is unchanged;
-    a run stopped between the two steps is completed by rerunning it.
+    a run stopped between the two steps is completed by rerunning it. With
+    ``cells``, the first run trains that many cells on its snapshot and freezes
+    them, so the index is partitioned by cell for probing searches.
     """
     if not exec_date:
         raise ValueError("exec_date is required")
@@ -105,6 +110,9 @@ def run_daily(
         index = ParquetIndex(spark, f"{base}/index")
         index.create(index_name, embedder.name, embedder.dim)
         good = loadable_rows(stored, embedder.name, embedder.dim)
+        if cells and index.centroids() is None:
+            centroids, _ = train_cells(valid_vectors(good, "embedding"), "embedding", int(cells), max_iter=25)
+            index.set_cells(centroids)
         run_bulk_load(action_json(good, index_name), AcceptAllSink(), f"{base}/index/_loads/{day}", pause_s=0.0)
         index.load(index_entries(good), "merge")
     return index

@@ -48,3 +48,16 @@ def test_an_empty_result_replaces_a_date(spark, tmp_path):
     write_snapshot_date(snap.limit(0), table, "2025-05-31")
     dates = {r[0].isoformat() for r in read_snapshot_table(spark, table).select("exec_date").distinct().collect()}
     assert "2025-05-31" not in dates and "2025-05-30" in dates
+
+
+def test_daily_run_can_partition_its_index_by_cell(spark, tmp_path):
+    corpus = os.path.join(data_dir("sf0.01"), "answers.parquet")
+    base = str(tmp_path / "run")
+    with_cells = daily.run_daily(spark, corpus, base, "2025-05-31", cells=4)
+    assert with_cells.centroids() is not None and len(with_cells.centroids()) == 4
+    plain = daily.run_daily(spark, corpus, str(tmp_path / "plain"), "2025-05-31")
+
+    def key(r):
+        return (r["answer_id"], r["chunk_no"], r["chunk"], tuple(r["em"]))
+
+    assert sorted(map(key, with_cells.entries().collect())) == sorted(map(key, plain.entries().collect()))
