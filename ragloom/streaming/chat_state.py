@@ -71,7 +71,7 @@ def session_fold(generator: Generator, timeout_ms: int, with_hits: bool, stop: s
                     turn = int(row.turn)
                     if closed or turn < next_turn:
                         continue
-                    sent = pd.Timestamp(row.sent_at).isoformat()
+                    sent = int(pd.Timestamp(row.sent_at).value // 1000)
                     question = None if pd.isna(row.question) else str(row.question)
                     retrieved = getattr(row, "retrieved", "") if with_hits else ""
                     hits = int(getattr(row, "hits", 0)) if with_hits else 0
