@@ -33,9 +33,11 @@ def _cell_sums(units: DataFrame, vec_col: str, cents: np.ndarray) -> tuple[np.nd
     k x (dim + 1) rows (position -1 carries the count), so the shuffle is tiny.
     """
     k, dim = cents.shape
-    cnorm = np.linalg.norm(cents, axis=1)
+    shared = units.sparkSession.sparkContext.broadcast(np.asarray(cents, dtype=np.float64))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        cents_here = shared.value
+        cnorm = np.linalg.norm(cents_here, axis=1)
         total = np.zeros((k, dim))
         count = np.zeros(k, dtype=np.int64)
         worst = np.inf
@@ -45,7 +47,7 @@ def _cell_sums(units: DataFrame, vec_col: str, cents: np.ndarray) -> tuple[np.nd
                 if len(pdf) == 0:
                     continue
                 mat = np.stack([np.asarray(v, dtype=np.float64) for v in pdf[vec_col].to_numpy()])
-                cos = (mat @ cents.T) / (np.linalg.norm(mat, axis=1)[:, None] * cnorm[None, :])
+                cos = (mat @ cents_here.T) / (np.linalg.norm(mat, axis=1)[:, None] * cnorm[None, :])
                 cell = np.argmax(cos, axis=1)
                 np.add.at(total, cell, mat)
                 count += np.bincount(cell, minlength=k)
@@ -57,6 +59,7 @@ def _cell_sums(units: DataFrame, vec_col: str, cents: np.ndarray) -> tuple[np.nd
 
     part = units.select(vec_col).mapInPandas(run, "cell INT, pos INT, s DOUBLE, worst DOUBLE")
     rows = part.groupBy("cell", "pos").agg(F.sum("s").alias("s"), F.min("worst").alias("worst")).collect()
+    shared.unpersist()
     total = np.zeros((k, dim))
     counts = np.zeros(k, dtype=np.int64)
     worst = np.inf

@@ -297,10 +297,12 @@ def nearest_cells(
     is scored against them with one matrix product.
     """
     ship_package(df.sparkSession)
-    cents = np.asarray(centroids, dtype=np.float64)
-    cnorm = np.linalg.norm(cents, axis=1)
-    n_probe = int(max(1, min(n_probe, len(cents))))
-    sizes = np.asarray(cell_sizes if cell_sizes is not None else np.zeros(len(cents)), dtype=np.int64)
+    cents_local = np.asarray(centroids, dtype=np.float64)
+    n_cells = len(cents_local)
+    # Exactly k x dim doubles, sent once per executor rather than with every task.
+    shared = df.sparkSession.sparkContext.broadcast(cents_local)
+    n_probe = int(max(1, min(n_probe, n_cells)))
+    sizes = np.asarray(cell_sizes if cell_sizes is not None else np.zeros(n_cells), dtype=np.int64)
     fields = list(df.schema.fields) + [StructField(cell_col, IntegerType(), False)]
     if cos_col:
         fields.append(StructField(cos_col, DoubleType(), True))
@@ -312,6 +314,8 @@ def nearest_cells(
                 yield pdf.iloc[start:start + 1024]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        cents = shared.value
+        cnorm = np.linalg.norm(cents, axis=1)
         for pdf in slices(batches):
             if len(pdf) == 0:
                 continue
@@ -326,7 +330,7 @@ def nearest_cells(
             if (budget > 0).any():
                 covered = np.cumsum(sizes[order], axis=1)
                 reach = (covered < budget[:, None]).sum(axis=1) + 1
-                take = np.minimum(np.maximum(reach, n_probe), len(cents))
+                take = np.minimum(np.maximum(reach, n_probe), n_cells)
             else:
                 take = np.full(len(pdf), n_probe)
             rows = np.repeat(np.arange(len(pdf)), take)
