@@ -20,20 +20,14 @@ from ragloom.operators.search import nearest_cells
 from ragloom.sources.shipping import ship_package
 
 
-def unit_vectors(df: DataFrame, vec_col: str, out_col: str = "unit") -> DataFrame:
-    """Scale each vector to unit length, in double."""
-    norm = F.sqrt(F.aggregate(F.col(vec_col), F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double")))
-    return df.withColumn(out_col, F.transform(F.col(vec_col), lambda x: x.cast("double") / norm))
-
-
-def _cell_sums(units: DataFrame, vec_col: str, cents: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+def _cell_sums(vectors: DataFrame, vec_col: str, cents: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
     """One round's per-cell sums and counts, and the lowest cosine of any vector to its centroid.
 
     Each partition assigns its vectors and emits only its partial sums as at most
     k x (dim + 1) rows (position -1 carries the count), so the shuffle is tiny.
     """
     k, dim = cents.shape
-    shared = units.sparkSession.sparkContext.broadcast(np.asarray(cents, dtype=np.float64))
+    shared = vectors.sparkSession.sparkContext.broadcast(np.asarray(cents, dtype=np.float64))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cents_here = shared.value
@@ -47,7 +41,8 @@ def _cell_sums(units: DataFrame, vec_col: str, cents: np.ndarray) -> tuple[np.nd
                 if len(pdf) == 0:
                     continue
                 mat = np.stack([np.asarray(v, dtype=np.float64) for v in pdf[vec_col].to_numpy()])
-                cos = (mat @ cents_here.T) / (np.linalg.norm(mat, axis=1)[:, None] * cnorm[None, :])
+                mat = mat / np.linalg.norm(mat, axis=1)[:, None]
+                cos = (mat @ cents_here.T) / cnorm[None, :]
                 cell = np.argmax(cos, axis=1)
                 np.add.at(total, cell, mat)
                 count += np.bincount(cell, minlength=k)
@@ -57,7 +52,7 @@ def _cell_sums(units: DataFrame, vec_col: str, cents: np.ndarray) -> tuple[np.nd
         yield pd.DataFrame({"cell": cells.astype(np.int32), "pos": (pos - 1).astype(np.int32),
                             "s": values.astype(np.float64), "worst": worst})
 
-    part = units.select(vec_col).mapInPandas(run, "cell INT, pos INT, s DOUBLE, worst DOUBLE")
+    part = vectors.select(vec_col).mapInPandas(run, "cell INT, pos INT, s DOUBLE, worst DOUBLE")
     rows = part.groupBy("cell", "pos").agg(F.sum("s").alias("s"), F.min("worst").alias("worst")).collect()
     shared.unpersist()
     total = np.zeros((k, dim))
@@ -72,13 +67,16 @@ def _cell_sums(units: DataFrame, vec_col: str, cents: np.ndarray) -> tuple[np.nd
     return total, counts, worst
 
 
-def _distinct_rows(rows, k: int) -> list:
+def _distinct_units(rows, vec_col: str, k: int) -> list:
+    """The first ``k`` distinct unit vectors among ``rows``, in order."""
     seen, out = set(), []
     for r in rows:
-        key = tuple(r["unit"])
+        v = np.asarray(r[vec_col], dtype=np.float64)
+        u = v / np.linalg.norm(v)
+        key = tuple(u)
         if key not in seen:
             seen.add(key)
-            out.append(r)
+            out.append(u)
         if len(out) == k:
             break
     return out
@@ -94,25 +92,25 @@ def train_cells(vectors: DataFrame, vec_col: str = "embedding", k: int = 16, max
     no longer changes. Returns ``(centroids, member counts)``.
     """
     ship_package(vectors.sparkSession)
-    units = unit_vectors(vectors.select(vec_col), vec_col, "unit").select("unit")
-    units = units.persist(StorageLevel.MEMORY_AND_DISK)
+    # Vectors are scaled to unit length inside the NumPy steps; Spark never materialises them.
+    raw = vectors.select(vec_col).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        dim = len(units.first()["unit"])
-        order = [F.xxhash64(F.col("unit"), F.lit(seed)), F.col("unit")]
-        seeds = _distinct_rows(units.orderBy(*order).limit(4 * k).collect(), k)
+        order = [F.xxhash64(F.col(vec_col), F.lit(seed)), F.col(vec_col)]
+        seeds = _distinct_units(raw.orderBy(*order).limit(4 * k).collect(), vec_col, k)
         if len(seeds) < k:
-            seeds = _distinct_rows(units.distinct().orderBy(*order).limit(k).collect(), k)
-        cents = np.array([r["unit"] for r in seeds], dtype=np.float64)
+            seeds = _distinct_units(raw.distinct().orderBy(*order).limit(4 * k).collect(), vec_col, k)
+        cents = np.array(seeds, dtype=np.float64)
         k = len(cents)
         prev_counts = None
         for _ in range(max_iter):
-            sums, counts, _ = _cell_sums(units, "unit", cents)
+            sums, counts, _ = _cell_sums(raw, vec_col, cents)
             empty = np.flatnonzero(counts == 0)
             if len(empty):
-                assigned = nearest_cells(units, cents, "unit", 1, "cell", cos_col="cos")
-                far = assigned.orderBy(F.col("cos").asc(), F.col("unit")).limit(len(empty)).collect()
+                assigned = nearest_cells(raw, cents, vec_col, 1, "cell", cos_col="cos")
+                far = assigned.orderBy(F.col("cos").asc(), F.col(vec_col)).limit(len(empty)).collect()
                 for cell, row in zip(empty, far):
-                    sums[cell] = np.asarray(row["unit"], dtype=np.float64)
+                    v = np.asarray(row[vec_col], dtype=np.float64)
+                    sums[cell] = v / np.linalg.norm(v)
             norms = np.linalg.norm(sums, axis=1, keepdims=True)
             new = np.where(norms > 0, sums / np.where(norms > 0, norms, 1), cents)
             stable = prev_counts is not None and np.array_equal(counts, prev_counts) and np.allclose(new, cents, rtol=0, atol=1e-12)
@@ -121,7 +119,7 @@ def train_cells(vectors: DataFrame, vec_col: str = "embedding", k: int = 16, max
                 break
         return cents, prev_counts
     finally:
-        units.unpersist()
+        raw.unpersist()
 
 
 def assign_cells(vectors: DataFrame, centroids: np.ndarray, vec_col: str = "embedding") -> DataFrame:

@@ -27,10 +27,11 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from ragloom.functions.prompts import HIT_PREFIX
 from ragloom.functions.vectors import all_finite, cosine, similarity_score, sum_squares
+from ragloom.operators.ranking import global_position
 from ragloom.sources.shipping import ship_package
 
 DEFAULT_K = 10
@@ -50,7 +51,7 @@ def topn_k(topn: str = "topn", default: int = DEFAULT_K):
     return F.coalesce(F.col(topn), F.lit(int(default))).cast("int")
 
 
-def plan_blocks(n_q: int, n_c: int, slots: int, max_block: int = 65536, min_work: float = 2e8) -> tuple[int, int]:
+def plan_blocks(n_q: int, n_c: int, slots: int, max_block: int = 65536, min_work: float = 2e7) -> tuple[int, int]:
     """Block counts ``(NQ, NC)`` for comparing ``n_q`` questions with ``n_c`` vectors.
 
     The shuffle moves every vector NQ times and every question NC times, so blocks are
@@ -79,32 +80,42 @@ def _as_matrix(series: pd.Series) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in series.to_numpy()])
 
 
-# Matrix products of different shapes can round the same pair differently in the last
-# bit; candidates are chosen from them with this margin, then re-scored pair by pair.
-_MARGIN = 1e-12
+# Candidates are screened with a float32 product of unit vectors, whose error is far
+# below this margin; every candidate is then re-scored pair by pair in float64.
+_MARGIN = 1e-4
 
 
 def _merge_top(best_neg, best_idx, approx, offset: int, kmax: int, exact):
     """Merge one block into the running best ``kmax`` per row.
 
-    ``approx`` holds negated cosines from a matrix product; ``exact(rows, positions)``
+    ``approx`` holds negated cosines screened in float32; ``exact(rows, positions)``
     re-scores chosen pairs with a fixed per-pair formula, so a pair gets the same
     value whatever block it was compared in and exact ties stay ties. Order is by
     cosine descending, then corpus position ascending (a lower position wins a tie).
+
+    Each row keeps a slice of its ``4 * kmax`` best approximate candidates; every
+    candidate within the margin of the k-th value is in that slice unless ties
+    overflow it, and only such rows are handled one by one.
     """
     n_rows, n_cols = approx.shape
     if n_cols > kmax:
-        part = np.argpartition(approx, kmax - 1, axis=1)[:, :kmax]
-        kth = np.take_along_axis(approx, part, 1).max(axis=1)
-        near = approx <= (kth + _MARGIN)[:, None]
-        rows = np.repeat(np.arange(n_rows), kmax)
+        kk = min(n_cols, 4 * kmax)
+        part = np.argpartition(approx, kk - 1, axis=1)[:, :kk] if kk < n_cols else np.broadcast_to(np.arange(n_cols), approx.shape)
+        vals = np.take_along_axis(approx, part, 1)
+        kth = np.partition(vals, kmax - 1, axis=1)[:, kmax - 1]
+        limit = (kth + _MARGIN)[:, None]
         cand_idx = part + offset
-        cand_neg = exact(rows, cand_idx.reshape(-1)).reshape(n_rows, kmax)
-        for i in np.flatnonzero(near.sum(axis=1) > kmax):
-            keep = np.flatnonzero(near[i]) + offset
-            ex = exact(np.full(len(keep), i), keep)
-            order = np.lexsort((keep, ex))[:kmax]
-            cand_neg[i], cand_idx[i] = ex[order], keep[order]
+        ex = exact(np.repeat(np.arange(n_rows), kk), cand_idx.reshape(-1)).reshape(n_rows, kk)
+        ex = np.where(vals <= limit, ex, np.inf)
+        order = np.lexsort((cand_idx, ex), axis=1)[:, :kmax]
+        cand_neg = np.take_along_axis(ex, order, 1)
+        cand_idx = np.take_along_axis(cand_idx, order, 1)
+        overflow = (approx <= limit).sum(axis=1) > kk
+        for i in np.flatnonzero(overflow):
+            keep = np.flatnonzero(approx[i] <= limit[i, 0]) + offset
+            sub = exact(np.full(len(keep), i), keep)
+            pick = np.lexsort((keep, sub))[:kmax]
+            cand_neg[i], cand_idx[i] = sub[pick], keep[pick]
     else:
         cand_idx = np.broadcast_to(np.arange(offset, offset + n_cols), approx.shape)
         rows = np.repeat(np.arange(n_rows), n_cols)
@@ -119,14 +130,17 @@ def _empty(cols: Sequence[str]) -> pd.DataFrame:
     return pd.DataFrame({c: pd.Series([], dtype=object) for c in cols})
 
 
-def _kernel(qid, cid, qvec, cvec, k_col, out_cols, q_rows: int = 1024, c_rows: int = 16384):
+def _kernel(qid, tie_col, qvec, cvec, k_col, out_cols, q_rows: int = 1024, c_rows: int = 16384):
+    """Local top-k per question for one block pair; corpus rows carry only their tie rank."""
+
     def run(qdf: pd.DataFrame, cdf: pd.DataFrame) -> pd.DataFrame:
         if len(qdf) == 0 or len(cdf) == 0:
             return _empty(out_cols)
-        cdf = cdf.sort_values(list(cid), ascending=False, na_position="last", kind="mergesort")
-        cdf = cdf.reset_index(drop=True)
+        cdf = cdf.sort_values(tie_col, kind="mergesort").reset_index(drop=True)
         cmat = _as_matrix(cdf[cvec])
         cnorm = np.sqrt(np.einsum("ij,ij->i", cmat, cmat))
+        cunit = (cmat / cnorm[:, None]).astype(np.float32)
+        ties = cdf[tie_col].to_numpy()
         ks = qdf[k_col].to_numpy().astype(np.int64)
         frames = []
         for start in range(0, len(qdf), q_rows):
@@ -137,6 +151,7 @@ def _kernel(qid, cid, qvec, cvec, k_col, out_cols, q_rows: int = 1024, c_rows: i
                 continue
             qmat = _as_matrix(part[qvec])
             qnorm = np.sqrt(np.einsum("ij,ij->i", qmat, qmat))
+            qunit = (qmat / qnorm[:, None]).astype(np.float32)
             best_neg = np.full((len(part), 0), np.inf)
             best_idx = np.zeros((len(part), 0), dtype=np.int64)
 
@@ -145,16 +160,14 @@ def _kernel(qid, cid, qvec, cvec, k_col, out_cols, q_rows: int = 1024, c_rows: i
                 return -(dots / (qnorm[r] * cnorm[c]))
 
             for c0 in range(0, len(cdf), c_rows):
-                block = cmat[c0:c0 + c_rows]
-                cos = (qmat @ block.T) / (qnorm[:, None] * cnorm[None, c0:c0 + c_rows])
-                best_neg, best_idx = _merge_top(best_neg, best_idx, -cos, c0, kmax, exact)
+                screen = qunit @ cunit[c0:c0 + c_rows].T
+                best_neg, best_idx = _merge_top(best_neg, best_idx, -screen, c0, kmax, exact)
             take = np.arange(best_neg.shape[1])[None, :] < k_part[:, None]
             rows, slots = np.nonzero(take)
             cols = best_idx[rows, slots]
             frame = {c: part[c].to_numpy()[rows] for c in qid}
             frame[k_col] = part[k_col].to_numpy()[rows]
-            for c in cid:
-                frame[c] = cdf[c].to_numpy()[cols]
+            frame[tie_col] = ties[cols]
             frame["cosine"] = -best_neg[rows, slots]
             frames.append(pd.DataFrame(frame))
         if not frames:
@@ -213,7 +226,10 @@ def knn_join(
     ship_package(spark)
     qid, cid = list(qid), list(cid)
     q = queries.filter(F.col(k_col) > 0).select(*qid, *group_q, F.col(k_col).cast("int").alias(k_col), qvec)
-    c = corpus.select(*cid, *group_c, cvec)
+    # Corpus rows get a dense tie rank once (0 wins every tie); only that integer travels
+    # through the kernel and the merge, and ids and text join back for the final top k.
+    ranked = global_position(corpus.select(*cid, *group_c, cvec), [F.col(x).desc_nulls_last() for x in cid], "_tie")
+    c = ranked.select("_tie", *group_c, cvec)
 
     def block_of(cols: Sequence[str], n):
         n = F.lit(n) if isinstance(n, int) else n
@@ -229,23 +245,21 @@ def knn_join(
         nq, nc = plan_blocks(q.count(), c.count(), spark.sparkContext.defaultParallelism, max_block)
         nq_q, nc_q, nc_c, nq_c = nq, nc, nc, nq
     q = q.withColumn("_qb", block_of(qid, nq_q)).withColumn("_cb", replicate(nc_q))
-    c = c.withColumn("_cb", block_of(cid, nc_c)).withColumn("_qb", replicate(nq_c))
+    c = c.withColumn("_cb", block_of(["_tie"], nc_c)).withColumn("_qb", replicate(nq_c))
     keys_q = [*group_q, "_qb", "_cb"]
     keys_c = [*group_c, "_qb", "_cb"]
 
     q_fields = {f.name: f for f in q.schema.fields}
-    c_fields = {f.name: f for f in c.schema.fields}
-    out_fields = [q_fields[x] for x in qid] + [q_fields[k_col]] + [c_fields[x] for x in cid] + [StructField("cosine", DoubleType())]
+    out_fields = [q_fields[x] for x in qid] + [q_fields[k_col]] + [StructField("_tie", LongType()), StructField("cosine", DoubleType())]
     out_schema = StructType([StructField(f.name, f.dataType, True) for f in out_fields])
     out_cols = [f.name for f in out_schema.fields]
-    kernel = _kernel(qid, cid, qvec, cvec, k_col, out_cols)
+    kernel = _kernel(qid, "_tie", qvec, cvec, k_col, out_cols)
 
     partial = q.groupBy(*keys_q).cogroup(c.groupBy(*keys_c)).applyInPandas(kernel, out_schema)
-    order = [F.col("cosine").desc()] + [F.col(x).desc_nulls_last() for x in cid]
-    w = Window.partitionBy(*qid).orderBy(*order)
-    ranked = partial.withColumn("rank", F.row_number().over(w).cast("int"))
-    out = ranked.filter(F.col("rank") <= F.col(k_col))
-    return out.select(*qid, "rank", *cid, "cosine")
+    w = Window.partitionBy(*qid).orderBy(F.col("cosine").desc(), F.col("_tie").asc())
+    top = partial.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= F.col(k_col))
+    hits = top.join(ranked.select("_tie", *cid), "_tie")
+    return hits.select(*qid, "rank", *cid, "cosine")
 
 
 def with_score(hits: DataFrame) -> DataFrame:

@@ -83,17 +83,19 @@ def test_kernel_sub_blocks_keep_ties_exact():
 
     rng = np.random.default_rng(5)
     base = rng.normal(size=(50, 4))
-    corpus = pd.DataFrame({"id": np.arange(200), "cvec": list(np.repeat(base, 4, axis=0))})
+    corpus = pd.DataFrame({"tie": np.arange(200)[::-1], "cvec": list(np.repeat(base, 4, axis=0))})
     queries = pd.DataFrame({"qid": [1, 2], "k": [7, 30], "qvec": list(rng.normal(size=(2, 4)))})
-    cols = ["qid", "k", "id", "cosine"]
-    small = _kernel(["qid"], ["id"], "qvec", "cvec", "k", cols, q_rows=1, c_rows=9)(queries, corpus)
-    whole = _kernel(["qid"], ["id"], "qvec", "cvec", "k", cols, q_rows=1024, c_rows=100000)(queries, corpus)
-    assert small[["qid", "id"]].values.tolist() == whole[["qid", "id"]].values.tolist()
+    cols = ["qid", "k", "tie", "cosine"]
+    small = _kernel(["qid"], "tie", "qvec", "cvec", "k", cols, q_rows=1, c_rows=9)(queries, corpus)
+    whole = _kernel(["qid"], "tie", "qvec", "cvec", "k", cols, q_rows=1024, c_rows=100000)(queries, corpus)
+    assert small[["qid", "tie"]].values.tolist() == whole[["qid", "tie"]].values.tolist()
     for q, k in [(1, 7), (2, 30)]:
-        ids = small[small.qid == q].id.tolist()
-        assert len(ids) == k
-        cos = small[small.qid == q].cosine.to_numpy()
+        got = small[small.qid == q]
+        assert len(got) == k
+        cos = got.cosine.to_numpy()
         assert np.all(np.diff(cos) <= 1e-12)
+        same = np.isclose(np.diff(cos), 0, atol=1e-12)
+        assert np.all(np.diff(got.tie.to_numpy())[same] > 0)
 
 
 def test_block_plan_limits_copies():
