@@ -31,3 +31,15 @@ def test_embed_writes_a_snapshot(spark, tmp_path):
 def test_every_registered_job_is_reachable():
     names = cli.jobs()
     assert {"knn_exact", "stream_chat", "answer_embedding_job", "file_inventory"} <= set(names)
+
+
+def test_load_and_daily_commands(spark, tmp_path):
+    from ragloom.operators.index import ParquetIndex
+
+    index_path = str(tmp_path / "index")
+    cli.main(["load", "--exec_date", "2025-05-31", "--tables", data_dir("sf0.001"), "--index_path", index_path])
+    assert ParquetIndex(spark, index_path).entries().count() > 0
+    base = str(tmp_path / "daily")
+    cli.main(["daily", "--exec_date", "2025-05-31", "--input_object_path", os.path.join(data_dir("sf0.01"), "answers.parquet"),
+              "--base_path", base])
+    assert ParquetIndex(spark, f"{base}/index").entries().count() > 0
