@@ -30,3 +30,15 @@ def test_exact_search_has_no_cartesian_or_nested_loop(spark, capsys):
 def test_stop_cut_aggregates_instead_of_windowing(spark, capsys):
     plan = _plan(chat.stop_word_cut(spark, data_dir()), capsys)
     assert "Window" not in plan and "HashAggregate" in plan
+
+
+def test_embedding_job_filters_at_the_scan_before_deduplicating(spark, capsys):
+    import os
+
+    from ragloom.plans.embedding import snapshot_rows
+
+    answers = spark.read.parquet(os.path.join(data_dir(), "answers.parquet"))
+    plan = _plan(snapshot_rows(answers, "2025-05-31"), capsys)
+    assert "StringContains(text,game)" in plan and "StringContains(text,hardware)" in plan
+    assert "ReadSchema: struct<answer_id:bigint,text:string>" in plan
+    assert plan.index("Filter") < plan.index("HashAggregate")
