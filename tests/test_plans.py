@@ -1,5 +1,7 @@
 """Physical plan shapes: filters and columns reach the scan, search never pairs rows up front."""
 
+import re
+
 from ragloom.plans import chat, corpus, search
 from tests.oracle import data_dir
 
@@ -41,4 +43,5 @@ def test_embedding_job_filters_at_the_scan_before_deduplicating(spark, capsys):
     plan = _plan(snapshot_rows(answers, "2025-05-31"), capsys)
     assert "StringContains(text,game)" in plan and "StringContains(text,hardware)" in plan
     assert "ReadSchema: struct<answer_id:bigint,text:string>" in plan
-    assert plan.index("Filter") < plan.index("HashAggregate")
+    numbers = {name: int(n) for n, name in re.findall(r"^\((\d+)\) (\w+)", plan, re.M)[::-1]}
+    assert numbers["Filter"] < numbers["HashAggregate"]
