@@ -247,11 +247,11 @@ def snapshot_vector_validation(spark: SparkSession, root: str, index_name: str =
         F.when(sum_squares("embedding") == 0, F.lit("zero_norm")),
         F.lit("ok"),
     )
-    judged = groups.withColumn("reason", reason)
+    checked = groups.withColumn("reason", reason)
     quarantine = f"{work_dir(spark, 'snapshot_vector_validation')}/quarantine"
-    parquet_sink(judged.filter(~F.col("reason").isin("ok", "repeat")).select(*cols, "reason", F.col("_n").alias("copies")), quarantine)
-    counts = judged.select("exec_date", "reason", F.lit(1).cast("long").alias("n")).unionByName(
-        judged.filter(F.col("_n") > 1).select("exec_date", F.lit("repeat").alias("reason"), (F.col("_n") - 1).cast("long").alias("n"))
+    parquet_sink(checked.filter(~F.col("reason").isin("ok", "repeat")).select(*cols, "reason", F.col("_n").alias("copies")), quarantine)
+    counts = checked.select("exec_date", "reason", F.lit(1).cast("long").alias("n")).unionByName(
+        checked.filter(F.col("_n") > 1).select("exec_date", F.lit("repeat").alias("reason"), (F.col("_n") - 1).cast("long").alias("n"))
     )
     return counts.groupBy("exec_date", "reason").agg(F.sum("n").cast("long").alias("n_rows"))
 
