@@ -7,6 +7,7 @@ from ragloom.operators import listing as ops
 
 
 def _listing(spark):
+    # A made-up object listing for the test.
     rows = [
         ("llm/", 0, dt.datetime(2024, 1, 1, 0, 0, 0)),
         ("llm/a/_SUCCESS", 0, dt.datetime(2024, 1, 1, 23, 59, 59)),
