@@ -214,7 +214,8 @@ def benchmark_items_in(spark: SparkSession, text: Column, benchmark: DataFrame,
     for block in range(blocks):
         own = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).orderBy("item_id", "text")
         shared = spark.sparkContext.broadcast(build_index([tuple(row) for row in own.collect()]))
-        found.append(F.arrow_udf(_searcher(shared, least), FOUND)(text.cast("binary")))
+        # Called non-deterministic so that a filter on the result doesn't make Spark search twice.
+        found.append(F.arrow_udf(_searcher(shared, least), FOUND).asNondeterministic()(text.cast("binary")))
     return F.concat(*found)
 
 
