@@ -16,7 +16,7 @@ from ragloom.sources.tables import read_table
 
 BLOCK_DOCS = 32
 #: Documents of a source that are numbered in one task.
-BUCKET_DOCS = 10_000
+BUCKET_DOCS = 2_000
 #: Turns in a period, about: the precision of weights derived from sizes.
 PERIOD = 1_000
 
@@ -74,14 +74,14 @@ def mixed(docs: DataFrame, weights: DataFrame | None = None, job: str = "mixing"
         weights = sizes.join(weights.groupBy(F.coalesce("source", F.lit("")).alias("source")).agg(F.max("weight").alias("weight")), "source", "left")
         weights = weights.select("source", F.coalesce("weight", F.lit(1)).alias("weight"))
     before = F.sum("n").over(Window.partitionBy("mix_source").orderBy("mix_bucket").rowsBetween(Window.unboundedPreceding, -1))
-    starts = saved(counted.withColumn("mix_start", F.coalesce(before, F.lit(0))).drop("n")
-                   .join(planned_turns(weights).withColumnRenamed("source", "mix_source"), "mix_source"), job)
+    starts = saved(counted.withColumn("mix_start", F.coalesce(before, F.lit(0))).drop("n"), job)
+    turns = saved(planned_turns(weights).withColumnRenamed("source", "mix_source"), job)
     within = Window.partitionBy("mix_source", "mix_bucket").orderBy("doc_id", "text")
     number = F.col("mix_start") + F.col("mix_number") - 1
     block, weight = F.floor(F.col("mix_number") / BLOCK_DOCS), F.size("turns")
     turn = F.floor(block / weight) * F.col("total") + F.element_at("turns", (block % weight + 1).cast("int"))
     return (docs.withColumn("mix_number", F.row_number().over(within))
-            .join(starts, ["mix_source", "mix_bucket"]).withColumn("mix_number", number)
+            .join(starts, ["mix_source", "mix_bucket"]).withColumn("mix_number", number).join(turns, "mix_source")
             .withColumn("mix_turn", turn).withColumn("mix_place", (F.col("mix_number") % BLOCK_DOCS).cast("int"))
             .drop("mix_source", "mix_bucket", "mix_start", "turns", "total", "mix_number")
             .repartitionByRange("mix_turn", "mix_place").sortWithinPartitions("mix_turn", "mix_place"))
