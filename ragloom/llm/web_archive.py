@@ -50,13 +50,13 @@ def with_revisits(records: DataFrame, job: str) -> DataFrame:
             .withColumn("refers_to", F.when(repeats, F.col("first_id"))).drop("first_id"))
 
 
-def payload_chunks(records: DataFrame) -> DataFrame:
-    """Cut the payloads of marked records into rows of at most ``CHUNK_BYTES``; a revisit has one empty chunk."""
+def payload_chunks(records: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """Cut the payloads of marked records into rows of at most ``chunk_bytes``; a revisit has one empty chunk."""
     own = F.when(F.col("record_type") == "revisit", F.lit(b"")).otherwise(F.col("payload"))
-    last = F.greatest(F.lit(0), F.ceil(F.octet_length("own") / CHUNK_BYTES).cast("int") - 1)
+    last = F.greatest(F.lit(0), F.ceil(F.octet_length("own") / chunk_bytes).cast("int") - 1)
     return (records.withColumn("own", own).withColumn("last", last).withColumn("chunk_no", F.explode(F.sequence(F.lit(0), F.col("last"))))
             .select(F.col("id").cast("string").alias("record_id"), "record_type", F.col("refers_to").cast("string").alias("refers_to"),
-                    "uri", "payload_bytes", "chunk_no", F.substring("own", F.col("chunk_no") * CHUNK_BYTES + 1, F.lit(CHUNK_BYTES)).alias("chunk"),
+                    "uri", "payload_bytes", "chunk_no", F.substring("own", F.col("chunk_no") * chunk_bytes + 1, F.lit(chunk_bytes)).alias("chunk"),
                     F.col("payload_digest").alias("digest"), (F.col("chunk_no") == F.col("last")).alias("is_last")))
 
 
@@ -106,7 +106,7 @@ def write_archives(chunks: DataFrame, folder: str, job: str) -> DataFrame:
     return saved(chunks.mapInArrow(write, "path string, records bigint"), job)
 
 
-def archive_chunks(path: str, with_data: bool) -> Iterator[dict]:
+def archive_chunks(path: str, with_data: bool, chunk_bytes: int = CHUNK_BYTES) -> Iterator[dict]:
     """The chunk rows of one archive, read as a stream; each digest covers the payload up to and including its chunk."""
     store, place = fs.FileSystem.from_uri(path)
     urn = lambda value: value and value.removeprefix("<urn:record:").removesuffix(">")
@@ -130,8 +130,8 @@ def archive_chunks(path: str, with_data: bool) -> Iterator[dict]:
             stored = head.get("warc-payload-digest", "").removeprefix("sha256:")
             sha = hashlib.sha256()
             while True:
-                chunk = stream.read(min(left, CHUNK_BYTES))
-                if len(chunk) < min(left, CHUNK_BYTES):
+                chunk = stream.read(min(left, chunk_bytes))
+                if len(chunk) < min(left, chunk_bytes):
                     raise ValueError(f"{path}: record {row['record_id']} ends early")
                 left -= len(chunk)
                 sha.update(chunk)
@@ -144,7 +144,7 @@ def archive_chunks(path: str, with_data: bool) -> Iterator[dict]:
                 row["chunk_no"] += 1
 
 
-def read_archives(archives: DataFrame, with_data: bool = True) -> DataFrame:
+def read_archives(archives: DataFrame, with_data: bool = True, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The chunk table of all archives in column ``path``; ``with_data=False`` checks the payloads but leaves them out."""
     ship_package(archives.sparkSession)
 
@@ -152,7 +152,7 @@ def read_archives(archives: DataFrame, with_data: bool = True) -> DataFrame:
         for batch in batches:
             for path in batch.column("path").to_pylist():
                 rows, size = [], 0
-                for row in archive_chunks(path, with_data):
+                for row in archive_chunks(path, with_data, chunk_bytes):
                     rows.append(row)
                     size += len(row["chunk"] or b"") + 200
                     if size > BATCH_BYTES:
