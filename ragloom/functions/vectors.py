@@ -58,7 +58,8 @@ def quantize(vec: str | Column, mode: str = "trunc", scale: int = QUANTIZE_SCALE
 
     ``trunc`` is the index loader's formula ``trunc(x * scale + 0.5) / scale``, which
     cuts toward zero, so negative halves land one step high (-0.5 gives -0.49999).
-    ``half_up`` rounds halves away from zero. Going through BIGINT never yields -0.0.
+    ``half_up`` rounds halves away from zero. Going through BIGINT never yields -0.0;
+    components too large to have decimals stay as they are.
     A vector holding NaN or infinity gives null; null and empty vectors stay so.
     """
     v = col_of(vec)
@@ -68,11 +69,10 @@ def quantize(vec: str | Column, mode: str = "trunc", scale: int = QUANTIZE_SCALE
 
     def step(x: Column) -> Column:
         y = x.cast("double") * s
-        if mode == "trunc":
-            return (y + F.lit(0.5)).cast("bigint")
-        return (F.signum(y) * F.floor(F.abs(y) + F.lit(0.5))).cast("bigint")
+        rounded = y + F.lit(0.5) if mode == "trunc" else F.signum(y) * F.floor(F.abs(y) + F.lit(0.5))
+        return F.when(F.abs(y) < float(2**52), rounded.cast("bigint").cast("double") / s).otherwise(x.cast("double"))
 
-    scaled = F.transform(v, lambda x: step(x).cast("double") / s)
+    scaled = F.transform(v, step)
     return F.when(v.isNull(), F.lit(None).cast("array<double>")).when(
         all_finite(v), scaled
     )

@@ -56,11 +56,6 @@ def keyed_sample(df: DataFrame, fraction: float, seed: int, key: str = "answer_i
     return df.filter(u < F.lit(float(fraction)))
 
 
-def sample_rows(df: DataFrame, fraction: float, seed: int | None = None) -> DataFrame:
-    """Spark's own Bernoulli row sample (not repeatable across partitionings)."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
-
-
 def chunk_text(
     df: DataFrame,
     size: int = CHUNK_SIZE,

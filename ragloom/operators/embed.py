@@ -20,16 +20,14 @@ from ragloom.sources.shipping import ship_package
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a DataFrame with fewer partitions than task slots.
+    """Deal rows evenly over all task slots, or over the session's shuffle partitions if those are more.
 
-    Model calls are the slow step; a small file read as one split would otherwise run
-    them in one task. Inputs that already have enough splits are left alone, so
-    large scans add no shuffle.
+    Model calls are the slow step; a small file, or a shuffle whose partitions were
+    merged, would otherwise run them in a few tasks. The number is fixed ahead, since
+    asking a DataFrame for its partitions runs everything it is built from.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    spark = df.sparkSession
+    return df.repartition(max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
 def embed_column(

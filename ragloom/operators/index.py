@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ragloom.functions.vectors import all_finite, quantize
 from ragloom.operators.cells import assign_cells
-from ragloom.operators.search import knn_cells, knn_join
+from ragloom.operators.search import knn_cells, knn_join, probes_for_recall
 from ragloom.sources.storage import exists, list_names
 
 IDENTITY = ["answer_id", "chunk_no", "chunk"]
@@ -91,13 +91,6 @@ def newest_per_identity(entries: DataFrame, order_col: str | None = None) -> Dat
     return best.select(*ENTRY_COLS)
 
 
-def merge_entries(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """Upsert: incoming identities replace current ones; others are kept. Idempotent."""
-    incoming = newest_per_identity(incoming)
-    if current is None:
-        return incoming
-    kept = current.alias("c").join(incoming.alias("i"), _same_identity("c", "i"), "left_anti")
-    return kept.select(*ENTRY_COLS).unionByName(incoming.select(*ENTRY_COLS))
 
 
 class ParquetIndex:
@@ -211,12 +204,14 @@ class ParquetIndex:
             raise ValueError(f"unknown load mode {mode!r}")
         self._write(new, f"{self.uri}/data/v={nxt}", "error", cents)
 
-    def search(self, queries: DataFrame, qid, k_col: str = "k", qvec: str = "qvec", num_candidates: int | str = 0, n_probe: int = 1) -> DataFrame:
+    def search(self, queries: DataFrame, qid, k_col: str = "k", qvec: str = "qvec", num_candidates: int | str = 0, n_probe: int = 1,
+               recall: float | None = None) -> DataFrame:
         """Top-k entries per query by cosine against the stored (quantised) vectors.
 
         With cells, each query probes its nearest cells until ``num_candidates`` rows
         are covered (cell sizes come from the partition column alone); without cells
-        the search is exact.
+        the search is exact. With ``recall``, as many cells are probed as held that share
+        of the exact hits of a sample of the queries.
         """
         data = self.read(with_cells=True)
         if data is None:
@@ -224,6 +219,8 @@ class ParquetIndex:
         cents = self.centroids()
         if cents is None or "cell" not in data.columns:
             return knn_join(queries, data, qid, IDENTITY, qvec, "em", k_col)
+        if recall is not None:
+            n_probe = max(n_probe, probes_for_recall(queries, data, cents, qid, IDENTITY, qvec, "em", k_col, recall))
         sizes = np.zeros(len(cents), dtype=np.int64)
         for r in data.groupBy("cell").count().collect():
             sizes[r["cell"]] = r["count"]
@@ -231,17 +228,6 @@ class ParquetIndex:
                          cell_sizes=sizes, num_candidates=num_candidates)
 
 
-def validate_against(index_meta: dict, snapshot: DataFrame, exec_date=None) -> DataFrame:
-    """Per reason, how many rows of the snapshot the index would reject (none when all fit)."""
-    df = snapshot if exec_date is None else snapshot.filter(F.col("exec_date") == F.lit(exec_date))
-    reason = rejection_reason(index_meta["model"], index_meta["dim"])
-    return df.select(reason.alias("reason")).filter(F.col("reason").isNotNull()).groupBy("reason").count()
-
-
 def stale_entries(index: DataFrame, latest_rows: DataFrame) -> DataFrame:
     """Index entries whose identity has no row in ``latest_rows``."""
     return index.alias("c").join(latest_rows.select(*IDENTITY).alias("i"), _same_identity("c", "i"), "left_anti")
-
-
-def identities(df: DataFrame, cols: Sequence[str] = IDENTITY) -> DataFrame:
-    return df.select(*cols).dropDuplicates()

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # The loader's line forms: one per sent batch, failed attempts, the final tally, the driver total.
-BATCH_LINE = r"^Indexed (\d+) for partition (\d+)$"
-FAILED_LINE = r"^Failed to index (\d+) documents for partition (\d+), retry (\d+)$"
-ERROR_LINE = r"(?s)^Index error: .* for partition (\d+), retry (\d+)$"
-FINAL_LINE = r"^Indexed (\d+) embeddings for partition (\d+)$"
-TOTAL_LINE = r"^Totally (\d+) embeddings to index$"
+BATCH_LINE = r"^Indexed (\d+) for partition (\d+)\z"
+FAILED_LINE = r"^Failed to index (\d+) documents for partition (\d+), retry (\d+)\z"
+ERROR_LINE = r"(?s)^Index error: .* for partition (\d+), retry (\d+)\z"
+FINAL_LINE = r"^Indexed (\d+) embeddings for partition (\d+)\z"
+TOTAL_LINE = r"^Totally (\d+) embeddings to index\z"
 
 LAST_ATTEMPT = 3
 

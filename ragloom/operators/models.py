@@ -70,9 +70,9 @@ class HashingEmbedder(Embedder):
         for row, text in enumerate(texts):
             if not text:
                 continue
-            for token in _TOKEN.findall(text.lower()):
-                m, sign = self._bucket(token)
-                out[row, m] += sign
+            if buckets := [self._bucket(token) for token in _TOKEN.findall(text.lower())]:
+                places, signs = zip(*buckets)
+                out[row] = np.bincount(places, signs, self.dim)
         return list(out)
 
 

@@ -33,6 +33,7 @@ from ragloom.functions.prompts import HIT_PREFIX
 from ragloom.functions.vectors import all_finite, cosine, similarity_score, sum_squares
 from ragloom.operators.ranking import global_position
 from ragloom.sources.shipping import ship_package
+from ragloom.sources.tables import checkpointed
 
 DEFAULT_K = 10
 
@@ -85,6 +86,10 @@ def _as_matrix(series: pd.Series) -> np.ndarray:
 _MARGIN = 1e-4
 
 
+# Pairs that are re-scored at once.
+_PAIRS = 1 << 16
+
+
 def _merge_top(best_neg, best_idx, approx, offset: int, kmax: int, exact):
     """Merge one block into the running best ``kmax`` per row.
 
@@ -141,14 +146,16 @@ def _kernel(qid, tie_col, qvec, cvec, k_col, out_cols, q_rows: int = 1024, c_row
         cnorm = np.sqrt(np.einsum("ij,ij->i", cmat, cmat))
         cunit = (cmat / cnorm[:, None]).astype(np.float32)
         ties = cdf[tie_col].to_numpy()
-        ks = qdf[k_col].to_numpy().astype(np.int64)
+        # Questions that want alike many hits go together, fewer at once the more they want.
+        qdf = qdf.reset_index(drop=True).sort_values(k_col, kind="mergesort")
+        ks = np.minimum(qdf[k_col].to_numpy().astype(np.int64), len(cdf))
         frames = []
-        for start in range(0, len(qdf), q_rows):
-            part = qdf.iloc[start:start + q_rows]
-            k_part = np.minimum(ks[start:start + q_rows], len(cdf))
-            kmax = int(k_part.max())
-            if kmax <= 0:
-                continue
+        end = len(qdf)
+        while end > 0 and ks[end - 1] > 0:
+            kmax = int(ks[end - 1])
+            start = max(0, end - max(1, min(q_rows, _PAIRS // (4 * kmax))))
+            part, k_part = qdf.iloc[start:end], ks[start:end]
+            end = start
             qmat = _as_matrix(part[qvec])
             qnorm = np.sqrt(np.einsum("ij,ij->i", qmat, qmat))
             qunit = (qmat / qnorm[:, None]).astype(np.float32)
@@ -169,10 +176,10 @@ def _kernel(qid, tie_col, qvec, cvec, k_col, out_cols, q_rows: int = 1024, c_row
             frame[k_col] = part[k_col].to_numpy()[rows]
             frame[tie_col] = ties[cols]
             frame["cosine"] = -best_neg[rows, slots]
-            frames.append(pd.DataFrame(frame))
+            frames.append(pd.DataFrame(frame, index=part.index[rows]))
         if not frames:
             return _empty(out_cols)
-        return pd.concat(frames, ignore_index=True)[list(out_cols)]
+        return pd.concat(frames).sort_index(kind="mergesort").reset_index(drop=True)[list(out_cols)]
 
     return run
 
@@ -390,10 +397,25 @@ def knn_cells(
     return knn_join(probes, index, qid, cid, qvec, cvec, k_col, group_q=[cell_col], group_c=[cell_col], max_block=max_block)
 
 
+def probes_for_recall(queries: DataFrame, index: DataFrame, centroids: np.ndarray, qid: Sequence[str], cid: Sequence[str],
+                      qvec: str, cvec: str, k_col: str, recall: float, sample: int = 256, cell_col: str = "cell") -> int:
+    """The fewest nearest cells per query that hold a share of ``recall`` of the exact hits.
+
+    Measured on up to ``sample`` queries, chosen by a hash of their ids: an exact search gives their hits, and each hit
+    counts with the place of its cell in the query's order of cells. Only one number comes back to the driver.
+    """
+    some = checkpointed(queries.orderBy(F.xxhash64(*qid), *qid).limit(sample))
+    exact = knn_join(some, index, qid, [*cid, cell_col], qvec, cvec, k_col)
+    order = nearest_cells(some.select(*qid, qvec), centroids, qvec, len(centroids), cell_col, cos_col="_cos")
+    nearest_first = Window.partitionBy(*qid).orderBy(F.col("_cos").desc(), cell_col)
+    places = order.select(*qid, cell_col, F.row_number().over(nearest_first).alias("place"))
+    return exact.join(places, [*qid, cell_col]).agg(F.expr(f"percentile_disc({float(recall)}) WITHIN GROUP (ORDER BY place)")).first()[0] or 1
+
+
 def hit_lookup(hits: DataFrame, chunks: DataFrame, key: str = "chunk_ord", qid: str = "ask_id") -> DataFrame:
-    """Resolve hits that carry only a chunk position to the chunk text, keeping rank order.
+    """Resolve hits that carry only a chunk position to the chunk, keeping rank order.
 
-    ``hits`` holds ``qid, rank, key``; ``chunks`` holds ``key, chunk``. An equi-join on
-    the position; the planner broadcasts the hit side when its size allows.
+    ``hits`` holds ``qid, rank, key``; ``chunks`` holds ``key`` and the chunk's columns. A hit
+    whose position is null or names no chunk keeps its row, with nulls for the chunk.
     """
-    return hits.join(chunks.select(key, "chunk"), key).select(qid, "rank", key, "chunk").orderBy(qid, "rank")
+    return hits.join(chunks, key, "left").select(qid, "rank", key, *[c for c in chunks.columns if c != key]).orderBy(qid, "rank")

@@ -171,9 +171,10 @@ def thread_share(spark: SparkSession, root: str) -> DataFrame:
 
 
 LATE_ARRIVALS_SQL = """
-WITH a AS (SELECT floor(epoch(posted_at) / 86400)::BIGINT AS day, epoch(posted_at) AS p, epoch(ingested_at) AS i FROM answers)
+WITH a AS (SELECT floor(epoch(posted_at) / 86400)::BIGINT AS day, epoch(posted_at) AS p, epoch(ingested_at) AS i,
+                  (floor((epoch(posted_at) - 21 * 3600) / 86400) + 1) * 86400 + 21 * 3600 AS next_run FROM answers)
 SELECT (DATE '1970-01-01' + day::INT) AS posted_day, count(*) AS n_rows,
-       count(*) FILTER (WHERE i >= (day + 1) * 86400 - 3 * 3600) AS missed_next_run,
+       count(*) FILTER (WHERE i >= next_run) AS missed_next_run,
        max(i - p) / 3600.0 AS max_delay_hours
 FROM a GROUP BY day
 """
@@ -182,8 +183,8 @@ FROM a GROUP BY day
 def late_arrivals(spark: SparkSession, root: str, run_hour_utc: int = 21) -> DataFrame:
     """Per UTC posting day: answers posted, how many arrived after the next daily run began, and the longest delay.
 
-    The run dated D + 1 starts at 05:00 UTC+8, that is 21:00 UTC on day D, so an
-    answer posted on day D reaches the next snapshot only if ingested before then.
+    Runs start at 05:00 UTC+8, that is 21:00 UTC. An answer is in time when it is
+    ingested before the first run that starts after it was posted.
     Counting those that miss it sizes what as-of reruns and incremental runs pick up.
     Day arithmetic is on epoch seconds, so the session time zone plays no part.
     """
@@ -191,7 +192,8 @@ def late_arrivals(spark: SparkSession, root: str, run_hour_utc: int = 21) -> Dat
     posted = F.unix_micros("posted_at") / F.lit(1_000_000.0)
     ingested = F.unix_micros("ingested_at") / F.lit(1_000_000.0)
     day = F.floor(posted / 86400).cast("long")
-    cutoff = (day + 1) * 86400 - (24 - int(run_hour_utc)) * 3600
+    run_second = int(run_hour_utc) * 3600
+    cutoff = (F.floor((posted - run_second) / 86400) + 1) * 86400 + run_second
     rows = raw.select(day.alias("day"), (ingested >= cutoff).alias("missed"), (ingested - posted).alias("delay"))
     agg = rows.groupBy("day").agg(
         F.count(F.lit(1)).cast("long").alias("n_rows"),

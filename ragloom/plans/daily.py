@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import threading
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +26,7 @@ from ragloom.operators.search import valid_vectors
 from ragloom.plans.embedding import DEFAULT_EXEC_DATE, snapshot_rows
 from ragloom.plans.hash_sql import hash_embedding_ctes
 from ragloom.sources.snapshots import as_date, parquet_sink
-from ragloom.sources.storage import modified_at, remove_own_file, write_text
+from ragloom.sources.storage import modified_at, read_text, remove_own_file, write_text
 from ragloom.sources.tables import read_table, work_dir
 from ragloom.sources.versioned import VersionedTable
 
@@ -58,24 +60,38 @@ def answers_latest_version(spark: SparkSession, root: str) -> DataFrame:
 class RunLock:
     """At most one active run per folder: an atomically created lock file, removed on exit.
 
-    A lock older than ``stale_after`` (the run time limit) belongs to a run that died
-    without releasing it, and is taken over.
+    The file holds the run's own mark, and the run renews it every ``renewed_every`` for as
+    long as it lives. Only a lock that went ``stale_after`` without renewal belongs to a run
+    that died, and is taken over. A run removes the lock only while it is still its own.
     """
 
-    def __init__(self, spark: SparkSession, uri: str, stale_after: dt.timedelta = dt.timedelta(minutes=360)):
-        self.spark, self.uri, self.stale_after = spark, uri, stale_after
+    def __init__(self, spark: SparkSession, uri: str, stale_after: dt.timedelta = dt.timedelta(minutes=15),
+                 renewed_every: dt.timedelta = dt.timedelta(minutes=1)):
+        self.spark, self.uri, self.stale_after, self.renewed_every = spark, uri, stale_after, renewed_every
+        self.mark, self.released = uuid.uuid4().hex, threading.Event()
+
+    def is_own(self) -> bool:
+        return read_text(self.spark, self.uri) == self.mark
+
+    def _renew(self) -> None:
+        while not self.released.wait(self.renewed_every.total_seconds()) and self.is_own():
+            write_text(self.spark, self.uri, self.mark, overwrite=True)
 
     def __enter__(self):
-        now = dt.datetime.now(dt.timezone.utc)
-        if not write_text(self.spark, self.uri, now.isoformat()):
-            held_since = modified_at(self.spark, self.uri)
-            if held_since is not None and now - held_since < self.stale_after:
+        if not write_text(self.spark, self.uri, self.mark):
+            renewed_at = modified_at(self.spark, self.uri)
+            if renewed_at is not None and dt.datetime.now(dt.timezone.utc) - renewed_at < self.stale_after:
                 raise RuntimeError(f"another run holds {self.uri}")
-            write_text(self.spark, self.uri, now.isoformat(), overwrite=True)
+            write_text(self.spark, self.uri, self.mark, overwrite=True)
+        self.renewal = threading.Thread(target=self._renew, daemon=True)
+        self.renewal.start()
         return self
 
     def __exit__(self, *exc):
-        remove_own_file(self.spark, self.uri)
+        self.released.set()
+        self.renewal.join()
+        if self.is_own():
+            remove_own_file(self.spark, self.uri)
         return False
 
 

@@ -219,7 +219,8 @@ def incremental_snapshot(
 ) -> tuple[DataFrame, DataFrame]:
     """Embed only the chunks ``previous`` lacks; carry the rest over.
 
-    Returns ``(embedded, snapshot)``: the newly embedded rows, and the full new
+    Returns ``(embedded, snapshot)``: the newly embedded rows, stored so that the model
+    runs once for each however often they are read, and the full new
     snapshot, which equals a full recompute because chunks are identified by
     ``(answer_id, chunk_no, chunk)`` (nulls equal) and their vectors depend on the
     text alone. Chunks gone from the corpus are not carried over.
@@ -233,6 +234,7 @@ def incremental_snapshot(
     embedded = embed_chunk_rows(missing, embedder or HashingEmbedder(128), with_model=False).select(
         *ident, "embedding", F.lit(as_date(exec_date)).cast("date").alias("exec_date")
     )
+    embedded = write_and_reread(embedded, f"{work_dir(corpus.sparkSession, 'incremental_snapshot')}/embedded")
     carried = prev.join(chunks, same, "left_semi").select(
         *ident, "embedding", F.lit(as_date(exec_date)).cast("date").alias("exec_date")
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ragloom.functions.prompts import render_prompt
@@ -21,9 +22,12 @@ from ragloom.operators.search import (
     valid_vectors,
     with_score,
 )
+from ragloom.operators import search as ops_search
+from ragloom.operators.answers import latest_versions
+from ragloom.plans.corpus import KEYWORD_CHUNK_POSITIONS_SQL, chunk_ordinal
 from ragloom.plans.hash_sql import hash_embedding_ctes
 from ragloom.sources.snapshots import latest_date
-from ragloom.sources.tables import read_table
+from ragloom.sources.tables import checkpointed, read_table
 
 # Model and dimension of the stored snapshot vectors that search and the index accept.
 SNAPSHOT_MODEL = "embed-base-128"
@@ -157,10 +161,10 @@ def notebook_exact_search(spark: SparkSession, root: str) -> DataFrame:
     kept = ops.keyword_filter(ops.distinct_answers(read_table(spark, root, "answers")))
     chunks = ops.chunk_text(kept, 512, 5120)
     corpus = embed_column(spread(chunks), emb, "chunk", out_col="cvec")
-    corpus = valid_vectors(corpus, "cvec").checkpoint()
+    corpus = checkpointed(valid_vectors(corpus, "cvec"))
     asks = read_table(spark, root, "asks").filter(F.col("question").isNotNull())
     qs = asks.select("ask_id", "question", topn_k().alias("k"))
-    qs = valid_vectors(embed_column(spread(qs), emb, "question", out_col="qvec", kind="query"), "qvec").checkpoint()
+    qs = checkpointed(valid_vectors(embed_column(spread(qs), emb, "question", out_col="qvec", kind="query"), "qvec"))
     return knn_join(qs, corpus, ["ask_id"], HIT_COLS, "qvec", "cvec", "k")
 
 
@@ -177,10 +181,10 @@ def build_cell_index(spark: SparkSession, root: str, cells: int | None = None, n
 
     Without ``cells``, the count follows :func:`cell_count` from the number of rows.
     """
-    cands = snapshot_candidates(spark, root).select(*HIT_COLS, "embedding").checkpoint()
+    cands = checkpointed(snapshot_candidates(spark, root).select(*HIT_COLS, "embedding"))
     k = cells or cell_count(cands.count(), num_candidates)
     cents, _ = train_cells(cands, "embedding", k, max_iter=INDEX_TRAIN_ROUNDS)
-    index = assign_cells(cands, cents, "embedding").drop("cosine").withColumnRenamed("embedding", "cvec").checkpoint()
+    index = checkpointed(assign_cells(cands, cents, "embedding").drop("cosine").withColumnRenamed("embedding", "cvec"))
     sizes = np.zeros(len(cents), dtype=np.int64)
     for r in index.groupBy("cell").count().collect():
         sizes[r["cell"]] = r["count"]
@@ -227,8 +231,8 @@ def approx_recall_report(spark: SparkSession, root: str, num_candidates: int = 2
     until ``num_candidates`` rows are covered.
     """
     index, cents, sizes = build_cell_index(spark, root, None, num_candidates)
-    qs = question_vectors(spark, root).checkpoint()
-    exact = knn_join(qs, index.drop("cell"), ["ask_id"], HIT_COLS, "qvec", "cvec", "k").checkpoint()
+    qs = checkpointed(question_vectors(spark, root))
+    exact = checkpointed(knn_join(qs, index.drop("cell"), ["ask_id"], HIT_COLS, "qvec", "cvec", "k"))
     runs = [(0, num_candidates)] + [(p, 0) for p in probes if p <= len(cents)]
     parts = []
     for p, cover in runs:
@@ -242,10 +246,6 @@ def approx_recall_report(spark: SparkSession, root: str, num_candidates: int = 2
     return out
 
 
-def centroid_array(df: DataFrame) -> np.ndarray:
-    """Centroids of a ``(cell, centroid)`` table as a k x dim matrix in cell order (k rows)."""
-    rows = df.select("cell", "centroid").orderBy("cell").collect()
-    return np.array([r["centroid"] for r in rows], dtype=np.float64)
 
 
 def index_cell_balance(spark: SparkSession, root: str, num_candidates: int = 20) -> DataFrame:
@@ -267,8 +267,8 @@ def recall_by_candidates(spark: SparkSession, root: str, budgets=(1, 2, 4)) -> D
     recall is against exact search over the same rows.
     """
     index, cents, sizes = build_cell_index(spark, root, None, 20)
-    qs = question_vectors(spark, root).checkpoint()
-    exact = knn_join(qs, index.drop("cell"), ["ask_id"], HIT_COLS, "qvec", "cvec", "k").checkpoint()
+    qs = checkpointed(question_vectors(spark, root))
+    exact = checkpointed(knn_join(qs, index.drop("cell"), ["ask_id"], HIT_COLS, "qvec", "cvec", "k"))
     parts = []
     for m in budgets:
         probe = qs.withColumn("_budget", F.lit(int(m)) * F.col("k"))
@@ -282,6 +282,33 @@ def recall_by_candidates(spark: SparkSession, root: str, budgets=(1, 2, 4)) -> D
     return out
 
 
+STORED_HITS_WITH_CHUNKS_SQL = f"""
+WITH c AS ({KEYWORD_CHUNK_POSITIONS_SQL})
+SELECT h.ask_id, h.rank, h.position, c.answer_id, c.chunk_no, c.chunk
+FROM (SELECT DISTINCT ask_id, rank, position FROM stored_hits) h LEFT JOIN c ON c.chunk_ord = h.position
+"""
+
+CHUNKS_LIKE_GAMING_PC_SQL = (
+    f"WITH kc AS ({KEYWORD_CHUNK_POSITIONS_SQL}), q AS (SELECT 1 AS id, 'choices of gaming pc' AS question),"
+    + hash_embedding_ctes("kc", ["chunk_ord"], "chunk", "ce") + ","
+    + hash_embedding_ctes("q", ["id"], "question", "qe")
+    + f""",
+scored AS (SELECT c.chunk_ord, c.answer_id, c.chunk_no, c.chunk, {_COS.format(a='q.embedding', b='c.embedding')} AS cosine
+           FROM qe q, ce c WHERE {_NONZERO.format(v='c.embedding')})
+SELECT (row_number() OVER (ORDER BY cosine DESC, chunk_ord DESC))::INT AS rank, chunk_ord, cosine, answer_id, chunk_no, chunk
+FROM scored ORDER BY rank LIMIT 10
+"""
+)
+
+SOURCES_PER_QUESTION_SQL = f"""WITH {_EXACT_HITS},
+latest AS (
+  SELECT * FROM answers QUALIFY row_number() OVER (PARTITION BY answer_id ORDER BY ingested_at DESC, votes DESC NULLS LAST,
+         text DESC NULLS LAST, posted_at DESC, thread_id DESC) = 1)
+SELECT h.ask_id, h.answer_id, min(h.rank)::INT AS best_rank, count(*) AS n_chunks, any_value(l.thread_id) AS thread_id,
+       any_value(l.votes) AS votes, any_value(l.posted_at) AS posted_at
+FROM hits h LEFT JOIN latest l USING (answer_id) WHERE h.answer_id IS NOT NULL GROUP BY h.ask_id, h.answer_id
+"""
+
 REPEATED_QUESTIONS_SQL = r"""
 WITH q AS (SELECT ask_id, question, trim(regexp_replace(lower(question), '[ \t\r\n]+', ' ', 'g')) AS norm
            FROM asks WHERE question IS NOT NULL)
@@ -304,3 +331,35 @@ def repeated_questions(spark: SparkSession, root: str) -> DataFrame:
         F.min("ask_id").alias("first_ask_id"),
     )
     return grouped.filter(F.col("asks") > 1)
+
+
+def hit_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Stored hits, kept as bare positions in the flat chunk list, resolved back to their chunks."""
+    hits = read_table(spark, root, "stored_hits").select("ask_id", "rank", "position").distinct()
+    chunks = chunk_ordinal(spark, root).withColumnRenamed("chunk_ord", "position")
+    return ops_search.hit_lookup(hits, chunks, key="position")
+
+
+def top_k_similar(spark: SparkSession, root: str, question: str = "choices of gaming pc", k: int = 10) -> DataFrame:
+    """The ``k`` chunks of the keyword corpus most similar to one typed question, best first.
+
+    A question without tokens has no direction and gives no rows.
+    """
+    embedder = HashingEmbedder(128)
+    chunks = embed_column(spread(chunk_ordinal(spark, root)), embedder, "chunk")
+    vector = embedder.embed([question], kind="query")[0]
+    top = ops_search.top_k_similar(chunks, vector, max(0, k), cid=["chunk_ord", "answer_id", "chunk_no", "chunk"])
+    best_first = Window.orderBy(F.col("cosine").desc(), F.col("chunk_ord").desc())  # over k rows at most
+    return top.select(F.row_number().over(best_first).alias("rank"), "chunk_ord", "cosine", "answer_id", "chunk_no", "chunk")
+
+
+def answer_sources(spark: SparkSession, root: str) -> DataFrame:
+    """The forum answers behind each question's hits, with what a reader needs to check them.
+
+    An answer counts once per question with its best rank and number of hits; one that the
+    corpus no longer holds keeps its row without thread, votes and posting time.
+    """
+    hits = knn_exact(spark, root).filter(F.col("answer_id").isNotNull())
+    cited = hits.groupBy("ask_id", "answer_id").agg(F.min("rank").alias("best_rank"), F.count("*").alias("n_chunks"))
+    latest = latest_versions(read_table(spark, root, "answers")).select("answer_id", "thread_id", "votes", "posted_at")
+    return cited.join(latest, "answer_id", "left").select("ask_id", "answer_id", "best_rank", "n_chunks", "thread_id", "votes", "posted_at")

@@ -64,6 +64,18 @@ def write_text(spark: SparkSession, uri: str, text: str, overwrite: bool = False
     return True
 
 
+def read_text(spark: SparkSession, uri: str) -> str | None:
+    """The content of a small text file, or None when it is absent."""
+    fs, path = _fs_path(spark, uri)
+    if not fs.exists(path):
+        return None
+    stream = fs.open(path)
+    try:
+        return str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
 def write_bytes(spark: SparkSession, uri: str, data: bytes) -> None:
     """Write a small binary file, replacing it if present."""
     fs, path = _fs_path(spark, uri)

@@ -7,7 +7,6 @@ which on a cluster is a shared file system that survives executor loss.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -19,14 +18,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def parquet_scan(spark: SparkSession, uri: str, options: dict | None = None) -> DataFrame:
-    """Read Parquet from any Hadoop file system URI, with reader options."""
-    reader = spark.read
-    for key, value in (options or {}).items():
-        reader = reader.option(key, value)
-    return reader.parquet(uri)
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 
@@ -41,7 +32,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir() or configured
-    if spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.split("[")[0] == "local":
         folder = tempfile.mkdtemp(prefix="ragloom-checkpoints-")
         spark.sparkContext.setCheckpointDir(folder)
         return spark.sparkContext.getCheckpointDir() or folder
@@ -50,19 +41,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     )
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored below :func:`checkpoint_root`, its lineage cut."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def work_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder below the checkpoint root for one run of ``job``."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/ragloom/{job}/{uuid.uuid4().hex}"
-
-
-def local_path(uri: str) -> str | None:
-    """The local path of a ``file:`` URI or plain path, else None."""
-    if uri.startswith("file:"):
-        path = uri[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-        return path
-    if "://" not in uri:
-        return os.path.abspath(uri)
-    return None

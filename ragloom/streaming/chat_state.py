@@ -3,9 +3,10 @@
 State per session: the context so far, the next turn to answer, whether ``bye``
 closed the session, and turns held because an earlier turn has not arrived yet.
 Turns are answered in turn order as soon as they are contiguous; copies of
-answered turns are ignored. When a session has been idle for the timeout, held
-turns are answered in order with the gaps skipped and the state is dropped, so
-state stays bounded by the active sessions.
+answered turns are ignored. A row without a turn number says that the session's input
+has ended: its held turns are then answered in order with the gaps skipped. A pause,
+however long, is not an end. State is kept for as long as a later row could need it:
+of a closed session only the flag and the turn number stay.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ def _better(a: list, b: list) -> bool:
     return ka < kb
 
 
-def session_fold(generator: Generator, timeout_ms: int, with_hits: bool, stop: str = STOP_WORD):
+def session_fold(generator: Generator, with_hits: bool, stop: str = STOP_WORD):
     """The function for ``applyInPandasWithState`` over ``groupBy("session_id")``."""
 
     def fn(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
@@ -59,34 +60,29 @@ def session_fold(generator: Generator, timeout_ms: int, with_hits: bool, stop: s
             out.append((session_id, turn, q, entry[4], prompt, ans) if with_hits else (session_id, turn, q, prompt, ans))
             return True
 
-        if state.hasTimedOut:
-            if not closed:
-                for turn in sorted(pending):
-                    if not answer(turn, pending[turn]):
-                        break
-            state.remove()
-        else:
-            for pdf in pdfs:
-                for row in pdf.itertuples(index=False):
-                    turn = int(row.turn)
-                    if closed or turn < next_turn:
-                        continue
-                    sent = int(pd.Timestamp(row.sent_at).value // 1000)
-                    question = None if pd.isna(row.question) else str(row.question)
-                    retrieved = getattr(row, "retrieved", "") if with_hits else ""
-                    hits = int(getattr(row, "hits", 0)) if with_hits else 0
-                    entry = [turn, sent, question, None if pd.isna(retrieved) else retrieved, hits]
-                    if turn not in pending or _better(entry, pending[turn]):
-                        pending[turn] = entry
-            while not closed and next_turn in pending:
-                entry = pending.pop(next_turn)
-                if not answer(next_turn, entry):
-                    closed = True
-                    pending = {}
-                    break
-                next_turn += 1
-            state.update((context, next_turn, closed, json.dumps({str(k): v for k, v in pending.items()})))
-            state.setTimeoutDuration(int(timeout_ms))
+        ended = False
+        for pdf in pdfs:
+            for row in pdf.itertuples(index=False):
+                if pd.isna(row.turn):
+                    ended = True
+                    continue
+                turn = int(row.turn)
+                if closed or turn < next_turn:
+                    continue
+                sent = int(pd.Timestamp(row.sent_at).value // 1000)
+                question = None if pd.isna(row.question) else str(row.question)
+                retrieved = getattr(row, "retrieved", "") if with_hits else ""
+                hits = int(row.hits) if with_hits and not pd.isna(row.hits) else 0
+                entry = [turn, sent, question, None if pd.isna(retrieved) else retrieved, hits]
+                if turn not in pending or _better(entry, pending[turn]):
+                    pending[turn] = entry
+        while pending and not closed and (next_turn in pending or ended):
+            turn = min(pending)
+            closed = not answer(turn, pending.pop(turn))
+            next_turn = turn + 1
+        if closed:
+            context, pending = "", {}
+        state.update((context, next_turn, closed, json.dumps({str(k): v for k, v in pending.items()})))
         if out:
             cols = ["session_id", "turn", "question"] + (["hits"] if with_hits else []) + ["prompt", "answer"]
             yield pd.DataFrame(out, columns=cols)

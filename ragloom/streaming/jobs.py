@@ -28,13 +28,10 @@ from ragloom.sources.snapshots import as_date
 from ragloom.plans.index import INDEX_DIM, INDEX_MODEL
 from ragloom.plans.search import HIT_COLS, question_vectors, snapshot_candidates
 from ragloom.sources.shipping import ship_package
-from ragloom.sources.tables import read_table, work_dir
+from ragloom.sources.tables import checkpointed, read_table, work_dir
 from ragloom.sources.versioned import VersionedTable
 from ragloom.streaming.chat_state import STATE_SCHEMA, output_schema, session_fold
-from ragloom.streaming.runner import drain, read_batches, run_available, table_stream, write_batch
-
-# Idle time after which a replayed session's held turns are answered and its state dropped.
-REPLAY_IDLE_MS = 1500
+from ragloom.streaming.runner import read_batches, run_available, table_stream, write_batch
 
 SNAPSHOT_SCHEMA = "answer_id BIGINT, chunk_no INT, chunk STRING, embedding ARRAY<FLOAT>, exec_date DATE"
 
@@ -111,8 +108,8 @@ def start_question_stream(spark: SparkSession, source: DataFrame, root: str, sin
     The snapshot's searchable rows and the question vectors are checkpointed once
     when the stream starts, so a micro-batch reads them instead of recomputing them.
     """
-    cands = snapshot_candidates(spark, root).select(*HIT_COLS, F.col("embedding").alias("cvec")).checkpoint()
-    vectors = question_vectors(spark, root).drop("k").checkpoint()
+    cands = checkpointed(snapshot_candidates(spark, root).select(*HIT_COLS, F.col("embedding").alias("cvec")))
+    vectors = checkpointed(question_vectors(spark, root).drop("k"))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         asked = batch.filter(F.col("question").isNotNull())
@@ -134,45 +131,47 @@ def stream_question_answering(spark: SparkSession, root: str) -> DataFrame:
     return read_batches(spark, f"{base}/sink", "ask_id BIGINT, question STRING, n_hits INT, prompt STRING, answer STRING")
 
 
-def start_chat_stream(
-    spark: SparkSession,
-    turns: DataFrame,
-    sink: str,
-    checkpoint: str,
-    with_hits: bool = False,
-    session_timeout_ms: int = 600_000,
-    trigger_interval: str = "200 milliseconds",
-):
+def start_chat_stream(spark: SparkSession, turns: DataFrame, sink: str, checkpoint: str, with_hits: bool = False, trigger=None):
     """Answer chat turns as they arrive, carrying each session's context in keyed state.
 
     ``turns`` holds ``session_id, turn, question, sent_at`` (plus ``retrieved`` and
-    ``hits`` with retrieval). State is checkpointed, so a restart resumes each
-    session; a session idle for ``session_timeout_ms`` has its held turns answered
-    with gaps skipped and its state dropped.
+    ``hits`` with retrieval); a row with a null ``turn`` ends its session's input, so
+    turns held behind a missing one are answered. State is checkpointed and nothing
+    runs against a clock, so stops, restarts and pauses change no answer.
     """
     ship_package(spark)
     cols = ["session_id", "turn", "question", "sent_at"] + (["retrieved", "hits"] if with_hits else [])
-    fold = session_fold(DigestGenerator(), session_timeout_ms, with_hits, STOP_WORD)
+    fold = session_fold(DigestGenerator(), with_hits, STOP_WORD)
     answered = turns.select(*cols).groupBy("session_id").applyInPandasWithState(
-        fold, output_schema(with_hits), STATE_SCHEMA, "append", GroupStateTimeout.ProcessingTimeTimeout
+        fold, output_schema(with_hits), STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, sink, batch_id)
 
     writer = answered.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
-    return writer.trigger(processingTime=trigger_interval).start()
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def answer_whole_table(spark: SparkSession, turns: DataFrame, stored: DataFrame, base: str, with_hits: bool = False) -> DataFrame:
+    """Stream ``turns`` to their end, then end every session of ``stored``, the same rows at rest.
+
+    The ends arrive as files of a second source, read under the same checkpoint.
+    """
+    ends = f"{base}/ends"
+    nothing = stored.limit(0)
+    nothing.write.parquet(ends)
+    rows = turns.unionByName(spark.readStream.schema(stored.schema).parquet(ends))
+    run_available(start_chat_stream(spark, rows, f"{base}/sink", f"{base}/checkpoint-chat", with_hits))
+    nothing.unionByName(stored.select("session_id").distinct(), allowMissingColumns=True).write.mode("append").parquet(ends)
+    run_available(start_chat_stream(spark, rows, f"{base}/sink", f"{base}/checkpoint-chat", with_hits))
+    return read_batches(spark, f"{base}/sink", output_schema(with_hits))
 
 
 def stream_chat(spark: SparkSession, root: str) -> DataFrame:
     """Chat turns answered as they arrive, without retrieval, until each session's ``bye``."""
-    base = work_dir(spark, "stream_chat")
-    arrived = read_table(spark, root, "chat_turns").count()
-    # The stored table arrives whole in the first micro-batch, so a short idle time ends the replay.
-    q = start_chat_stream(spark, table_stream(spark, root, "chat_turns"), f"{base}/sink", f"{base}/checkpoint",
-                          session_timeout_ms=REPLAY_IDLE_MS)
-    drain(q, arrived)
-    return read_batches(spark, f"{base}/sink", output_schema(False))
+    turns = table_stream(spark, root, "chat_turns")
+    return answer_whole_table(spark, turns, read_table(spark, root, "chat_turns"), work_dir(spark, "stream_chat"))
 
 
 def start_retrieval_stream(spark: SparkSession, turns: DataFrame, root: str, sink: str, checkpoint: str, k: int = 10, trigger=None):
@@ -182,7 +181,7 @@ def start_retrieval_stream(spark: SparkSession, turns: DataFrame, root: str, sin
     against the static corpus and feeds the stateful second stage through ``sink``.
     The corpus is embedded and checkpointed once when the stream starts.
     """
-    corpus = chat_corpus(spark, root).checkpoint()
+    corpus = checkpointed(chat_corpus(spark, root))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("session_id", "turn", "question", "sent_at").withColumn("_row", F.monotonically_increasing_id())
@@ -202,10 +201,6 @@ def stream_rag_chat(spark: SparkSession, root: str) -> DataFrame:
     base = work_dir(spark, "stream_rag_chat")
     stage1 = start_retrieval_stream(spark, table_stream(spark, root, "chat_turns"), root, f"{base}/retrieved", f"{base}/checkpoint-retrieval")
     run_available(stage1)
-    schema = spark.read.parquet(f"{base}/retrieved").schema
-    retrieved = spark.readStream.schema(schema).parquet(f"{base}/retrieved")
-    arrived = spark.read.parquet(f"{base}/retrieved").count()
-    q = start_chat_stream(spark, retrieved, f"{base}/sink", f"{base}/checkpoint-chat", with_hits=True,
-                          session_timeout_ms=REPLAY_IDLE_MS)
-    drain(q, arrived)
-    return read_batches(spark, f"{base}/sink", output_schema(True))
+    stored = spark.read.parquet(f"{base}/retrieved").drop("batch")
+    retrieved = spark.readStream.schema(stored.schema).parquet(f"{base}/retrieved").select(stored.columns)
+    return answer_whole_table(spark, retrieved, stored, base, with_hits=True)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -41,73 +39,8 @@ def read_batches(spark: SparkSession, sink: str, schema: str) -> DataFrame:
     return spark.read.parquet(sink).drop("batch")
 
 
-def _stop_between_triggers(query: StreamingQuery, wait_s: float = 0.5) -> None:
-    """Stop when no trigger is running, so no batch is interrupted half way."""
-    deadline = time.time() + wait_s
-    while query.isActive and query.status.get("isTriggerActive") and time.time() < deadline:
-        time.sleep(0.02)
-    query.stop()
-
-
-class _Progress:
-    """Input rows a query has consumed in this run, counted once per batch id."""
-
-    def __init__(self, query: StreamingQuery):
-        self.query = query
-        self.rows: dict[int, int] = {}
-
-    def poll(self) -> int:
-        for p in self.query.recentProgress:
-            self.rows[p["batchId"]] = p["numInputRows"]
-        return sum(self.rows.values())
-
-
-def drain(query: StreamingQuery, expected_rows: int, poll_s: float = 0.1, limit_s: float = 900.0) -> None:
-    """Wait until ``expected_rows`` arrived rows are consumed and no stateful operator holds a row, then stop.
-
-    This is how a replay or backfill ends: every arrived row has been processed and
-    every session has timed out and been flushed.
-    """
-    progress = _Progress(query)
-    start = time.time()
-    try:
-        while True:
-            if query.exception() is not None:
-                raise query.exception()
-            done = progress.poll() >= expected_rows
-            last = query.lastProgress
-            if done and last is not None and last["numInputRows"] == 0:
-                if all(op.get("numRowsTotal", 0) == 0 for op in last.get("stateOperators") or []):
-                    return
-            if time.time() - start > limit_s:
-                raise TimeoutError("stream did not drain in time")
-            time.sleep(poll_s)
-    finally:
-        _stop_between_triggers(query)
-
-
 def run_available(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to finish and surface its error, if any."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-
-
-def stop_when_idle(query: StreamingQuery, expected_rows: int, poll_s: float = 0.1, limit_s: float = 600.0) -> None:
-    """Stop once ``expected_rows`` arrived rows are consumed, keeping state for a later restart.
-
-    The stop does not wait for a quiet moment: a micro-batch cut short is re-run
-    from the checkpoint when the query restarts, and waiting could let session
-    timeouts fire first.
-    """
-    progress = _Progress(query)
-    start = time.time()
-    try:
-        while progress.poll() < expected_rows:
-            if query.exception() is not None:
-                raise query.exception()
-            if time.time() - start > limit_s:
-                raise TimeoutError("stream did not consume its input in time")
-            time.sleep(poll_s)
-    finally:
-        query.stop()

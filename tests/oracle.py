@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 
 import duckdb
 
-TABLES = ["answers", "chunk_embeddings", "asks", "ask_vectors", "chat_turns", "store_listing", "load_log", "index_registry"]
+TABLES = ["answers", "chunk_embeddings", "asks", "ask_vectors", "stored_hits", "chat_turns", "store_listing", "load_log", "index_registry"]
 
 
 def data_dir(sf: str = "sf0.01") -> str:

@@ -5,7 +5,7 @@ import datetime as dt
 from ragloom.operators.chat import answered_turns, fold_answers
 from ragloom.plans.embedding import snapshot_rows
 from ragloom.streaming.jobs import start_chat_stream, start_embed_stream
-from ragloom.streaming.runner import drain, read_batches, run_available, stop_when_idle, table_stream
+from ragloom.streaming.runner import read_batches, run_available, table_stream
 
 CHAT = "session_id BIGINT, turn INT, question STRING, reply STRING, sent_at TIMESTAMP"
 
@@ -24,11 +24,18 @@ def test_chat_stream_across_a_restart_equals_the_replay(spark, tmp_path):
               (1, 3, "{context}", None, _t(3)), (3, 3, "more", None, _t(6))]
     spark.createDataFrame(first, CHAT).coalesce(1).write.parquet(str(src / "chat_turns.parquet"))
     sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
-    q = start_chat_stream(spark, table_stream(spark, str(src), "chat_turns"), sink, ckpt, session_timeout_ms=60000)
-    stop_when_idle(q, len(first))
+    run = lambda: run_available(start_chat_stream(spark, table_stream(spark, str(src), "chat_turns", max_files=1), sink, ckpt))
+    run()
     spark.createDataFrame(second, CHAT).coalesce(1).write.mode("append").parquet(str(src / "chat_turns.parquet"))
-    q = start_chat_stream(spark, table_stream(spark, str(src), "chat_turns"), sink, ckpt, session_timeout_ms=500)
-    drain(q, len(second))
+    run()
+    before = read_batches(spark, sink, "x INT")
+    assert before.filter("session_id = 3").count() == 1  # a pause is no end: turns behind the gap wait
+    # Ends of all sessions, then copies of answered turns and a turn after bye, over several micro-batches.
+    late = [(4, 1, "again", None, _t(50)), (4, 5, "after bye", None, _t(51)), (1, 0, "hi", None, _t(52)), (3, 2, "after gap", None, _t(53))]
+    for rows in ([(s, None, None, None, None) for s in (1, 2, 3, 4)], late[:2], late[2:]):
+        spark.createDataFrame(rows, CHAT).coalesce(1).write.mode("append").parquet(str(src / "chat_turns.parquet"))
+    run()
+    assert read_batches(spark, sink, "x INT").count() == read_batches(spark, sink, "x INT").dropDuplicates(["session_id", "turn"]).count()
     got = {(r["session_id"], r["turn"]): (r["question"], r["prompt"], r["answer"]) for r in read_batches(spark, sink, "x INT").collect()}
     all_turns = spark.createDataFrame(first + second, CHAT)
     turns = answered_turns(all_turns).select("session_id", "turn", "question")
