@@ -8,6 +8,7 @@ rows, which a small aggregation combines.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -117,6 +118,8 @@ def train_cells(vectors: DataFrame, vec_col: str = "embedding", k: int = 16, max
             cents, prev_counts = new, counts
             if stable and not len(empty):
                 break
+        else:
+            logging.getLogger(__name__).warning("cells still moved after %d rounds of training", max_iter)
         return cents, prev_counts
     finally:
         raw.unpersist()

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from ragloom.functions.text import CHUNK_SIZE, DEFAULT_KEYWORDS, MAX_CHARS, chunk_count, text_length
 from ragloom.operators import corpus as ops
-from ragloom.operators.embed import embed_chunks
 from ragloom.sources.tables import read_table
 
 ANSWER_LENGTHS_SQL = """
@@ -110,22 +109,20 @@ def answer_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def stage_counts(spark: SparkSession, root: str, keywords: Sequence[str] = DEFAULT_KEYWORDS) -> DataFrame:
     """Rows left at each stage of the embedding job.
 
-    Chunk counts come from text lengths; ``embedded`` counts the rows the embedder
-    actually returns for the filtered chunks.
+    Chunk counts come from text lengths, so no model runs. ``embedded`` equals
+    ``chunks_filtered``: a batch answered with fewer vectors than texts fails its task.
     """
     raw = answers(spark, root)
     distinct = ops.distinct_answers(raw)
     totals = ops.chunk_counts(distinct, keywords)
-    kept = ops.keyword_filter(distinct, keywords)
-    embedded = embed_chunks(ops.chunk_text(kept, CHUNK_SIZE, MAX_CHARS))
-    names = ["answers", "filtered", "chunks_full", "chunks_cut", "chunks_filtered"]
+    columns = {n: n for n in ["answers", "filtered", "chunks_full", "chunks_cut", "chunks_filtered"]}
+    columns["embedded"] = "chunks_filtered"
     stack = F.explode(
-        F.array(*[F.struct(F.lit(n).alias("stage"), F.col(n).cast("long").alias("n_rows")) for n in names])
+        F.array(*[F.struct(F.lit(n).alias("stage"), F.col(c).cast("long").alias("n_rows")) for n, c in columns.items()])
     )
     middle = totals.select(stack.alias("s")).select("s.stage", "s.n_rows")
     first = raw.agg(F.count(F.lit(1)).cast("long").alias("n_rows")).select(F.lit("corpus").alias("stage"), "n_rows")
-    last = embedded.agg(F.count(F.lit(1)).cast("long").alias("n_rows")).select(F.lit("embedded").alias("stage"), "n_rows")
-    out = first.unionByName(middle).unionByName(last)
+    out = first.unionByName(middle)
     return out.select("stage", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"))
 
 

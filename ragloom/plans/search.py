@@ -98,6 +98,10 @@ SELECT ask_id, rank::INT AS rank, answer_id, chunk_no, chunk, cosine FROM (
 )
 
 
+#: Share of a sample's exact hits that the probed cells must hold; leaves room above 0.9 for the other questions.
+SEARCH_RECALL = 0.95
+
+
 def snapshot_candidates(spark: SparkSession, root: str, exec_date=None, model: str = SNAPSHOT_MODEL, dim: int = SNAPSHOT_DIM) -> DataFrame:
     """Searchable rows of one snapshot date (default the latest), exact repeats once.
 
@@ -197,10 +201,15 @@ def knn_approx(spark: SparkSession, root: str, num_candidates: int | None = None
     Cells are trained on the snapshot and every row is assigned its cell. Each
     question probes cells nearest first until they hold ``num_candidates`` rows
     (default twice its own k), then the exact cosine is computed for those rows only.
+    Without ``num_candidates``, at least as many cells are probed as hold
+    ``SEARCH_RECALL`` of the exact hits of a sample of the questions.
     """
     index, cents, sizes = build_cell_index(spark, root, None, num_candidates or 20)
     qs = question_vectors(spark, root)
     qs = qs.withColumn("_budget", F.lit(int(num_candidates)) if num_candidates else 2 * F.col("k"))
+    if num_candidates is None:
+        measured = ops_search.probes_for_recall(qs.filter("k > 0"), index, cents, ["ask_id"], HIT_COLS, "qvec", "cvec", "k", SEARCH_RECALL)
+        n_probe = max(n_probe, measured)
     hits = knn_cells(qs, index, cents, ["ask_id"], HIT_COLS, "qvec", "cvec", "k",
                      n_probe, cell_sizes=sizes, num_candidates="_budget")
     return with_score(hits)
