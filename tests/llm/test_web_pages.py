@@ -111,6 +111,13 @@ def test_constant_nodes_of_a_site_are_template(spark):
     assert wrappers.extracted(pages(spark, [])).count() == 0
 
 
+def test_deeply_nested_pages(spark):
+    deep = "<div>" * 4000 + "<p>Story {}" + "</div>" * 3000 + "<p>All rights reserved"
+    rows = [(k, "http://deep.net/", deep.format(k)) for k in range(7)]
+    found = {r["page_id"]: r["text"] for r in wrappers.extracted(pages(spark, rows)).collect()}
+    assert found == {k: f"Story {k}\n\nAll rights reserved" for k in range(7)}
+
+
 def test_matching_pairs_the_most_nodes_in_order():
     leaf = lambda name, *children: [name, None, [1], list(children)]
     a = [leaf("p"), leaf("div", leaf("ul"), leaf("p")), leaf("h1")]
