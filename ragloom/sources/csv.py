@@ -1,12 +1,14 @@
 """Semicolon-separated corpus files with quoted, multi-line text.
 
-Records may span lines, so such a file is read by one task; convert it to
-Parquet once (:func:`csv_to_parquet`) and read the Parquet from then on.
+A record may span lines, so a line alone doesn't tell whether it begins one. Quotes do:
+outside a record's quoted fields their number so far is even. Every split of a file
+counts its quotes, the splits' sums tell each split how it begins, and lines are then
+joined into records in parallel, however large the file is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -17,25 +19,57 @@ CORRUPT = "_corrupt_record"
 _EMPTY_MARK = "\u0000\u0001empty\u0001\u0000"
 
 
+def csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of all files at ``path`` as text: ``file, record_no, record``, the header as record 0.
+
+    Quotes may only stand around fields and, doubled, within them. Empty lines between
+    records are left out.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"), "value",
+        (F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))).alias("quotes"))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    split = Window.partitionBy("file", "block").orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
+
+    def starts(quotes_before: F.Column) -> F.Column:
+        return (F.coalesce(quotes_before, F.lit(0)) % 2 == 0).cast("long")
+
+    counted = lines.withColumn("before", F.coalesce(F.sum("quotes").over(split), F.lit(0)))
+    # A split begins inside a record or outside; it has one number of record starts for each case.
+    blocks = counted.groupBy("file", "block").agg(
+        F.sum("quotes").alias("quotes"), F.sum(starts(F.col("before"))).alias("if_even"), F.sum(starts(F.col("before") + 1)).alias("if_odd"))
+    blocks = blocks.withColumn("quotes_before", F.coalesce(F.sum("quotes").over(earlier), F.lit(0)))
+    own = F.when(F.col("quotes_before") % 2 == 0, F.col("if_even")).otherwise(F.col("if_odd"))
+    blocks = blocks.withColumn("own", own).select(
+        "file", "block", "quotes_before", F.coalesce(F.sum("own").over(earlier), F.lit(0)).alias("records_before"))
+    begun = F.sum(starts(F.col("before") + F.col("quotes_before"))).over(split.rowsBetween(Window.unboundedPreceding, 0))
+    numbered = counted.join(blocks, ["file", "block"]).withColumn("record_no", F.col("records_before") + begun - 1)
+    parts = F.array_sort(F.collect_list(F.struct("block", "line", "value")))
+    records = numbered.groupBy("file", "record_no").agg(F.array_join(parts["value"], "\n").alias("record"))
+    return records.withColumn("record", F.regexp_replace("record", r"\r\z", "")).filter("record <> ''")
+
+
 def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = None, sep: str = ";") -> DataFrame:
     """Read a headed CSV: quoted fields may hold the separator, doubled quotes and line breaks.
 
     An unquoted empty field reads as null and a quoted empty one as "". With a
     declared ``schema``, records that do not parse keep their raw text in
-    ``_corrupt_record``; without one, types are inferred.
+    ``_corrupt_record``; without one, types are inferred first, for which one task
+    reads each file, so large files should come with a schema.
     """
-    reader = (
-        spark.read.option("sep", sep).option("header", True).option("multiLine", True)
-        .option("quote", '"').option("escape", '"').option("emptyValue", _EMPTY_MARK)
-    )
+    options = {"sep": sep, "quote": '"', "escape": '"', "emptyValue": _EMPTY_MARK, "multiLine": "true"}
     if schema is None:
-        df = reader.option("inferSchema", True).csv(path)
+        declared = spark.read.options(**options, header=True, inferSchema=True).csv(path).schema
+        parsed = declared
     else:
-        st = spark.createDataFrame([], schema).schema if isinstance(schema, str) else schema
-        st = StructType(list(st.fields) + [StructField(CORRUPT, StringType(), True)])
-        df = reader.schema(st).option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT).csv(path)
-    for f in df.schema.fields:
-        if isinstance(f.dataType, StringType) and f.name != CORRUPT:
+        declared = spark.createDataFrame([], schema).schema if isinstance(schema, str) else schema
+        parsed = StructType([*declared.fields, StructField(CORRUPT, StringType(), True)])
+        options |= {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+    rows = csv_records(spark, path).filter("record_no > 0")
+    df = rows.select(F.from_csv("record", parsed.toDDL(), options | {"lineSep": "\n"}).alias("row")).select("row.*")
+    for f in declared.fields:
+        if isinstance(f.dataType, StringType):
             df = df.withColumn(f.name, F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)))
     return df
 
