@@ -8,7 +8,6 @@ rows, which a small aggregation combines.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,8 +20,12 @@ from ragloom.operators.search import nearest_cells
 from ragloom.sources.shipping import ship_package
 
 
-def _cell_sums(vectors: DataFrame, vec_col: str, cents: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-    """One round's per-cell sums and counts, and the lowest cosine of any vector to its centroid.
+# Gain of a round below which cells are good enough to search by.
+SEARCH_GAIN = 1e-3
+
+
+def _cell_sums(vectors: DataFrame, vec_col: str, cents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One round's per-cell sums and counts.
 
     Each partition assigns its vectors and emits only its partial sums as at most
     k x (dim + 1) rows (position -1 carries the count), so the shuffle is tiny.
@@ -35,7 +38,6 @@ def _cell_sums(vectors: DataFrame, vec_col: str, cents: np.ndarray) -> tuple[np.
         cnorm = np.linalg.norm(cents_here, axis=1)
         total = np.zeros((k, dim))
         count = np.zeros(k, dtype=np.int64)
-        worst = np.inf
         for whole in batches:
             for start in range(0, len(whole), 1024):
                 pdf = whole.iloc[start:start + 1024]
@@ -47,25 +49,22 @@ def _cell_sums(vectors: DataFrame, vec_col: str, cents: np.ndarray) -> tuple[np.
                 cell = np.argmax(cos, axis=1)
                 np.add.at(total, cell, mat)
                 count += np.bincount(cell, minlength=k)
-                worst = min(worst, float(cos[np.arange(len(cell)), cell].min()))
         cells, pos = np.nonzero(np.c_[count[:, None] > 0, np.repeat(count[:, None] > 0, dim, axis=1)])
         values = np.where(pos == 0, count[cells], total[cells, pos - 1])
         yield pd.DataFrame({"cell": cells.astype(np.int32), "pos": (pos - 1).astype(np.int32),
-                            "s": values.astype(np.float64), "worst": worst})
+                            "s": values.astype(np.float64)})
 
-    part = vectors.select(vec_col).mapInPandas(run, "cell INT, pos INT, s DOUBLE, worst DOUBLE")
-    rows = part.groupBy("cell", "pos").agg(F.sum("s").alias("s"), F.min("worst").alias("worst")).collect()
+    part = vectors.select(vec_col).mapInPandas(run, "cell INT, pos INT, s DOUBLE")
+    rows = part.groupBy("cell", "pos").agg(F.sum("s").alias("s")).collect()
     shared.unpersist()
     total = np.zeros((k, dim))
     counts = np.zeros(k, dtype=np.int64)
-    worst = np.inf
     for r in rows:
-        worst = min(worst, r["worst"])
         if r["pos"] < 0:
             counts[r["cell"]] = int(round(r["s"]))
         else:
             total[r["cell"], r["pos"]] = r["s"]
-    return total, counts, worst
+    return total, counts
 
 
 def _distinct_units(rows, vec_col: str, k: int) -> list:
@@ -83,14 +82,17 @@ def _distinct_units(rows, vec_col: str, k: int) -> list:
     return out
 
 
-def train_cells(vectors: DataFrame, vec_col: str = "embedding", k: int = 16, max_iter: int = 100, seed: int = 17) -> tuple[np.ndarray, np.ndarray]:
+def train_cells(vectors: DataFrame, vec_col: str = "embedding", k: int = 16, least_gain: float = 1e-12, seed: int = 17) -> tuple[np.ndarray, np.ndarray]:
     """Spherical k-means (Dhillon and Modha, 2001) over unit-scaled vectors.
 
     Seeds are ``k`` distinct vectors picked by a seeded hash. Each round assigns
     every vector to the centroid of highest cosine (ties to the lower cell) and
     moves each centroid to the normalised sum of its members; an empty cell is
-    re-seeded with the vector farthest from its centroid. Stops when the assignment
-    no longer changes. Returns ``(centroids, member counts)``.
+    re-seeded with the vector farthest from its centroid. No round lowers the vectors'
+    total cosine to their centroids; training ends when a round raises it by no more
+    than the share ``least_gain``. The default means that the assignment no longer
+    changes; for search, where cells need not be exact, :data:`SEARCH_GAIN` saves rounds
+    at any size. Returns ``(centroids, member counts)``.
     """
     ship_package(vectors.sparkSession)
     # Vectors are scaled to unit length inside the NumPy steps; Spark never materialises them.
@@ -102,9 +104,9 @@ def train_cells(vectors: DataFrame, vec_col: str = "embedding", k: int = 16, max
             seeds = _distinct_units(raw.distinct().orderBy(*order).limit(4 * k).collect(), vec_col, k)
         cents = np.array(seeds, dtype=np.float64)
         k = len(cents)
-        prev_counts = None
-        for _ in range(max_iter):
-            sums, counts, _ = _cell_sums(raw, vec_col, cents)
+        total, reseeded = -np.inf, False
+        while True:
+            sums, counts = _cell_sums(raw, vec_col, cents)
             empty = np.flatnonzero(counts == 0)
             if len(empty):
                 assigned = nearest_cells(raw, cents, vec_col, 1, "cell", cos_col="cos")
@@ -113,14 +115,13 @@ def train_cells(vectors: DataFrame, vec_col: str = "embedding", k: int = 16, max
                     v = np.asarray(row[vec_col], dtype=np.float64)
                     sums[cell] = v / np.linalg.norm(v)
             norms = np.linalg.norm(sums, axis=1, keepdims=True)
-            new = np.where(norms > 0, sums / np.where(norms > 0, norms, 1), cents)
-            stable = prev_counts is not None and np.array_equal(counts, prev_counts) and np.allclose(new, cents, rtol=0, atol=1e-12)
-            cents, prev_counts = new, counts
-            if stable and not len(empty):
-                break
-        else:
-            logging.getLogger(__name__).warning("cells still moved after %d rounds of training", max_iter)
-        return cents, prev_counts
+            cents = np.where(norms > 0, sums / np.where(norms > 0, norms, 1), cents)
+            # The norm of a cell's sum is its members' total cosine to the new centroid.
+            before, total = total, float(norms[counts > 0].sum())
+            # A cell that stays empty after a new seed has no direction of its own left.
+            if total <= before + least_gain * abs(total) and (reseeded or not len(empty)):
+                return cents, counts
+            reseeded = len(empty) > 0
     finally:
         raw.unpersist()
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ragloom.functions.text import (
@@ -77,11 +77,23 @@ def chunk_text(
     ).withColumn("chunk_no", F.col("chunk_no").cast("int"))
 
 
+def _length_order(distinct: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """Distinct answers without their texts, and the order longest first, then by answer_id and text.
+
+    Only versions of one answer with equal lengths need their texts to be told apart; all
+    others carry a digest of theirs (``text_key``) alone.
+    """
+    lengths = with_text_length(distinct.filter(F.col("text").isNotNull())).withColumn("text_key", F.sha2("text", 256))
+    key = ["answer_id", "answer_len_in_char"]
+    tied = lengths.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
+    rows = lengths.join(tied, key, "left").withColumn("_tied_text", F.when(F.col("_n").isNotNull(), F.col("text")))
+    order = [F.col("answer_len_in_char").desc(), F.col("answer_id").asc(), F.col("_tied_text").asc()]
+    return rows.select(*key, "text_key", "_tied_text"), order
+
+
 def answers_by_length(distinct: DataFrame) -> DataFrame:
     """Distinct answers ranked longest first; ties by answer_id, then text, ascending."""
-    with_len = with_text_length(distinct.filter(F.col("text").isNotNull()))
-    order = [F.col("answer_len_in_char").desc(), F.col("answer_id").asc(), F.col("text").asc()]
-    ranked = global_position(with_len, order, "len_rank", start=1)
+    ranked = global_position(*_length_order(distinct), "len_rank", start=1)
     return ranked.select("answer_id", "answer_len_in_char", "len_rank")
 
 
@@ -89,18 +101,15 @@ def chunk_ordinal(distinct: DataFrame, size: int = CHUNK_SIZE, max_chars: int |
     """Number every chunk with one dense 0-based position, longest answers first.
 
     Answers are ordered by full text length descending, then answer_id and text
-    ascending; an answer's chunks follow in chunk_no order.
+    ascending; an answer's chunks follow in chunk_no order. Answers are placed by their
+    numbers of chunks, and texts are cut only where they lie.
     """
-    with_len = distinct.withColumn("_len", text_length("text"))
-    chunks = chunk_text(with_len, size, max_chars, keep=["_len", "text"])
-    order = [
-        F.col("_len").desc(),
-        F.col("answer_id").asc(),
-        F.col("text").asc(),
-        F.col("chunk_no").asc(),
-    ]
-    ranked = global_position(chunks, order, "chunk_ord", start=0)
-    return ranked.select("answer_id", "chunk_no", "chunk", "chunk_ord")
+    rows, order = _length_order(distinct)
+    counted = rows.withColumn("_chunks", chunk_count("answer_len_in_char", size, max_chars))
+    placed = global_position(counted, order, "_first", size="_chunks").select("answer_id", "text_key", "_first")
+    texts = distinct.filter(F.col("text").isNotNull()).withColumn("text_key", F.sha2("text", 256))
+    chunks = chunk_text(texts.join(placed, ["answer_id", "text_key"]), size, max_chars, keep=["_first"])
+    return chunks.select("answer_id", "chunk_no", "chunk", (F.col("_first") + F.col("chunk_no")).alias("chunk_ord"))
 
 
 def length_quantiles(distinct: DataFrame, quantiles: Sequence[float] = (0.5, 0.9, 0.99, 0.999), accuracy: int = 10000) -> DataFrame:

@@ -4,9 +4,11 @@ Layout under the index folder:
 
 * ``_meta/`` one JSON row: ``index_name, model, dim, similarity``. Created only when
   absent; a load whose model or dimension differs is rejected.
-* ``data/v=<n>/`` full versions of the entries. ``merge`` and ``overwrite`` write the
-  next version and readers take the highest complete one, so a failed load never
-  leaves a half-written index; ``append`` adds files to the current version.
+* ``data/full=<n>/`` all entries, and ``data/merge=<n>/`` the entries of one later merge.
+  Readers take the highest complete full version and let the merges after it replace
+  entries of the same identity. A merge so costs what it brings, not the size of the
+  index; every ``MERGES_KEPT`` merges the next one writes a full version. A load that
+  fails leaves no half-written index. ``append`` adds files to the current full version.
 * ``_cells/`` optional cell centroids (k x dim). Once set, every load assigns each
   entry its nearest cell and writes the data partitioned by ``cell``, so a search
   that probes a few cells reads only their folders.
@@ -16,7 +18,7 @@ Entries are identified by ``(answer_id, chunk_no, chunk)`` with nulls equal.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import functools
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -24,11 +26,14 @@ from pyspark.sql import functions as F
 
 from ragloom.functions.vectors import all_finite, quantize
 from ragloom.operators.cells import assign_cells
+from ragloom.operators.loader import Sink, run_bulk_load
 from ragloom.operators.search import knn_cells, knn_join, probes_for_recall
 from ragloom.sources.storage import exists, list_names
 
 IDENTITY = ["answer_id", "chunk_no", "chunk"]
 ENTRY_COLS = IDENTITY + ["em"]
+# Merges that readers combine before a full version replaces them.
+MERGES_KEPT = 8
 
 
 def loadable_rows(snapshot: DataFrame, model: str, dim: int, exec_date=None) -> DataFrame:
@@ -64,8 +69,8 @@ def entry_id(cols=IDENTITY) -> F.Column:
     return F.sha2(F.concat_ws("\u0001", *parts), 256)
 
 
-def action_json(rows: DataFrame, index_name: str, with_id: bool = False) -> DataFrame:
-    """The bulk action for each row: ``{"_index": name, "_source": {"em": [...], "chunk": ...}}``.
+def action(index_name: str, with_id: bool = False) -> F.Column:
+    """The bulk action of a snapshot row: ``{"_index": name, "_source": {"em": [...], "chunk": ...}}``.
 
     A retried writer task resends its batches, so loads into an external store are
     at least once; ``with_id`` adds ``_id`` (see :func:`entry_id`) so such a store can
@@ -73,7 +78,12 @@ def action_json(rows: DataFrame, index_name: str, with_id: bool = False) -> Data
     """
     source = F.struct(quantize("embedding").alias("em"), F.col("chunk").alias("chunk"))
     fields = [F.lit(index_name).alias("_index")] + ([entry_id().alias("_id")] if with_id else []) + [source.alias("_source")]
-    return rows.select("answer_id", "chunk_no", F.to_json(F.struct(*fields)).alias("action"))
+    return F.to_json(F.struct(*fields))
+
+
+def action_json(rows: DataFrame, index_name: str, with_id: bool = False) -> DataFrame:
+    """Each row's ids with its bulk action (see :func:`action`)."""
+    return rows.select("answer_id", "chunk_no", action(index_name, with_id).alias("action"))
 
 
 def _same_identity(left: str, right: str):
@@ -92,7 +102,6 @@ def newest_per_identity(entries: DataFrame, order_col: str | None = None) -> Dat
 
 
 
-
 class ParquetIndex:
     """A vector index kept as Parquet folders below ``uri``."""
 
@@ -108,12 +117,15 @@ class ParquetIndex:
     def cells_uri(self) -> str:
         return f"{self.uri}/_cells"
 
-    def _versions(self) -> list[int]:
-        out = []
+    def _loads(self) -> list[tuple[int, str]]:
+        """Number and kind (``full`` or ``merge``) of the committed loads that make up the index, in order."""
+        found = []
         for name in list_names(self.spark, f"{self.uri}/data"):
-            if name.startswith("v=") and exists(self.spark, f"{self.uri}/data/{name}/_SUCCESS"):
-                out.append(int(name[2:]))
-        return sorted(out)
+            kind, _, number = name.partition("=")
+            if kind in ("full", "merge") and exists(self.spark, f"{self.uri}/data/{name}/_SUCCESS"):
+                found.append((int(number), kind))
+        found.sort()
+        return found[max((k for k, (_, kind) in enumerate(found) if kind == "full"), default=0):]
 
     def create(self, index_name: str, model: str, dim: int, similarity: str = "cosine") -> dict:
         """Create the metadata if absent; reject a different model, dimension or similarity."""
@@ -148,17 +160,20 @@ class ParquetIndex:
         rows = self.spark.read.parquet(self.cells_uri).orderBy("cell").collect()
         return np.array([r["centroid"] for r in rows], dtype=np.float64)
 
-    def _current_path(self) -> str | None:
-        versions = self._versions()
-        return f"{self.uri}/data/v={versions[-1]}" if versions else None
-
     def read(self, with_cells: bool = False) -> DataFrame | None:
-        path = self._current_path()
-        if path is None:
+        """The current entries, or None before the first load; ``with_cells`` adds ``cell`` where cells are set."""
+        loads = [self.spark.read.parquet(f"{self.uri}/data/{kind}={number}") for number, kind in self._loads()]
+        if not loads:
             return None
-        df = self.spark.read.parquet(path)
-        cols = ENTRY_COLS + (["cell"] if with_cells and "cell" in df.columns else [])
-        return df.select(*cols)
+        full, *merges = loads
+        cols = ENTRY_COLS + (["cell"] if with_cells and "cell" in full.columns else [])
+        if not merges:
+            return full.select(*cols)
+        brought = functools.reduce(DataFrame.unionByName, [m.select(*cols, F.lit(n).alias("n")) for n, m in enumerate(merges)])
+        values = cols[len(IDENTITY):]
+        newest = brought.groupBy(*IDENTITY).agg(F.max_by(F.struct(*values), "n").alias("newest")).select(*IDENTITY, "newest.*")
+        kept = full.select(*cols).alias("c").join(brought.select(*IDENTITY).alias("i"), _same_identity("c", "i"), "left_anti")
+        return kept.unionByName(newest)
 
     def entries(self) -> DataFrame:
         df = self.read()
@@ -166,43 +181,51 @@ class ParquetIndex:
             return self.spark.createDataFrame([], "answer_id BIGINT, chunk_no INT, chunk STRING, em ARRAY<DOUBLE>")
         return df
 
-    def _with_cells(self, df: DataFrame, cents: np.ndarray | None) -> DataFrame:
+    def _write(self, df: DataFrame, folder: str, mode: str = "error") -> None:
+        """Write entries; with cells, each cell's rows come together first, so that a load makes few files."""
+        cents = self.centroids()
         if cents is None:
-            return df.select(*ENTRY_COLS)
-        if "cell" in df.columns:
-            return df.select(*ENTRY_COLS, "cell")
-        return assign_cells(df.select(*ENTRY_COLS), cents, "em").select(*ENTRY_COLS, "cell")
-
-    def _write(self, df: DataFrame, path: str, mode: str, cents: np.ndarray | None) -> None:
-        writer = self._with_cells(df, cents).write.option("compression", "zstd").mode(mode)
-        if cents is not None:
-            writer = writer.partitionBy("cell")
-        writer.parquet(path)
+            df.select(*ENTRY_COLS).write.option("compression", "zstd").mode(mode).parquet(f"{self.uri}/data/{folder}")
+            return
+        if "cell" not in df.columns:
+            df = assign_cells(df.select(*ENTRY_COLS), cents, "em")
+        rows = df.select(*ENTRY_COLS, "cell").hint("rebalance", "cell")
+        rows.write.option("compression", "zstd").mode(mode).partitionBy("cell").parquet(f"{self.uri}/data/{folder}")
 
     def load(self, entries: DataFrame, mode: str = "merge") -> None:
         """Load entries: ``merge`` upserts by identity, ``append`` adds copies, ``overwrite`` replaces all."""
-        versions = self._versions()
-        nxt = (versions[-1] + 1) if versions else 0
-        cents = self.centroids()
-        current = self.read(with_cells=True)
+        if mode not in ("merge", "append", "overwrite"):
+            raise ValueError(f"unknown load mode {mode!r}")
+        loads = self._loads()
+        following = loads[-1][0] + 1 if loads else 0
         if mode == "append":
-            if current is None:
-                self._write(entries, f"{self.uri}/data/v={nxt}", "error", cents)
-            else:
-                self._write(entries, f"{self.uri}/data/v={versions[-1]}", "append", cents)
-            return
-        if mode == "merge":
-            incoming = newest_per_identity(entries)
-            if current is None:
-                new = self._with_cells(incoming, cents)
-            else:
-                kept = current.alias("c").join(incoming.alias("i"), _same_identity("c", "i"), "left_anti")
-                new = self._with_cells(kept, cents).unionByName(self._with_cells(incoming, cents))
-        elif mode == "overwrite":
-            new = newest_per_identity(entries)
+            if len(loads) > 1:
+                self._write(self.read(with_cells=True), f"full={following}")
+                loads = self._loads()
+            self._write(entries, f"full={loads[0][0] if loads else 0}", "append")
+        elif mode == "overwrite" or not loads:
+            self._write(newest_per_identity(entries), f"full={following}")
         else:
-            raise ValueError(f"unknown load mode {mode!r}")
-        self._write(new, f"{self.uri}/data/v={nxt}", "error", cents)
+            self._write(newest_per_identity(entries), f"merge={following}")
+            if len(loads) > MERGES_KEPT:
+                self._write(self.read(with_cells=True), f"full={following + 1}")
+
+    def send(self, rows: DataFrame, sink: Sink, report_uri: str, **options) -> DataFrame:
+        """Send loadable snapshot rows through the bulk writers and merge exactly those the sink took.
+
+        The writers' rows are kept at ``report_uri``. Returns the report by batch:
+        ``writer, batch_no, n_rows, attempts, n_failed``. ``options`` are those of
+        :func:`ragloom.operators.loader.run_bulk_load`.
+        """
+        # Ids travel as text, since pandas would turn a nullable whole number into a float.
+        ids = {name: rows.schema[name].dataType for name in IDENTITY}
+        docs = rows.select(*[F.col(name).cast("string").alias(name) for name in IDENTITY], quantize("embedding").alias("em"),
+                           action(self.metadata()["index_name"]).alias("action"))
+        sent = run_bulk_load(docs, sink, report_uri, per_row=ENTRY_COLS, **options)
+        self.load(sent.filter("loaded").select(*[F.col(name).cast(kind).alias(name) for name, kind in ids.items()], "em"))
+        return sent.groupBy("writer", "batch_no").agg(
+            F.count(F.lit(1)).cast("int").alias("n_rows"), F.max("attempts").alias("attempts"),
+            F.count_if(~F.col("loaded")).cast("int").alias("n_failed"))
 
     def search(self, queries: DataFrame, qid, k_col: str = "k", qvec: str = "qvec", num_candidates: int | str = 0, n_probe: int = 1,
                recall: float | None = None) -> DataFrame:

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from ragloom.functions.text import DEFAULT_KEYWORDS
 from ragloom.operators.answers import upsert_current
-from ragloom.operators.index import ParquetIndex, action_json, index_entries, loadable_rows
-from ragloom.operators.loader import AcceptAllSink, run_bulk_load
-from ragloom.operators.cells import train_cells
+from ragloom.operators.index import ParquetIndex, loadable_rows
+from ragloom.operators.loader import AcceptAllSink
+from ragloom.operators.cells import SEARCH_GAIN, train_cells
 from ragloom.operators.models import Embedder, HashingEmbedder
 from ragloom.operators.search import valid_vectors
 from ragloom.plans.embedding import DEFAULT_EXEC_DATE, snapshot_rows
@@ -127,10 +127,9 @@ def run_daily(
         index.create(index_name, embedder.name, embedder.dim)
         good = loadable_rows(stored, embedder.name, embedder.dim)
         if cells and index.centroids() is None:
-            centroids, _ = train_cells(valid_vectors(good, "embedding"), "embedding", int(cells), max_iter=25)
+            centroids, _ = train_cells(valid_vectors(good, "embedding"), "embedding", int(cells), least_gain=SEARCH_GAIN)
             index.set_cells(centroids)
-        run_bulk_load(action_json(good, index_name), AcceptAllSink(), f"{base}/index/_loads/{day}", pause_s=0.0)
-        index.load(index_entries(good), "merge")
+        index.send(good, AcceptAllSink(), f"{base}/index/_loads/{day}", pause_s=0.0)
     return index
 
 

@@ -279,8 +279,8 @@ def index_load_job(spark: SparkSession, root: str, exec_date=None, index_name: s
     The index's model and dimension come from ``index_registry``. Rows of another
     model or length, or with a non-finite component, are rejected and counted;
     exact repeats load once; entries merge by identity, so reloading changes nothing.
-    Loadable rows also pass through the throttled, retried writers, whose per-batch
-    report is written beside the index.
+    Rows pass through the retried writers, and the index takes exactly those reported as
+    loaded; the reports are written beside the index.
     """
     registry = read_table(spark, root, "index_registry").filter(F.col("index_name") == F.lit(index_name)).first()
     if registry is None:
@@ -298,9 +298,8 @@ def index_load_job(spark: SparkSession, root: str, exec_date=None, index_name: s
         n_rejected += r["count"]
         log.info("rejected %s rows of %s: %s", r["count"], day, r["reason"])
     good = loadable_rows(rows, model, dim)
-    report = run_bulk_load(action_json(good, index_name), AcceptAllSink(), f"{uri}/_loads/{day}/batches", on_error="raise", pause_s=0.0)
+    report = index.send(good, AcceptAllSink(), f"{uri}/_loads/{day}/rows", pause_s=0.0)
     parquet_sink(writer_summary(report, n_rejected), f"{uri}/_loads/{day}/summary")
-    index.load(index_entries(good), "merge")
     return index.entries()
 
 NEWEST_ENTRY_PER_CHUNK_SQL = f"""

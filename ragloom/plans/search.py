@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ragloom.functions.prompts import render_prompt
 from ragloom.operators import corpus as ops
-from ragloom.operators.cells import assign_cells, train_cells
+from ragloom.operators.cells import SEARCH_GAIN, assign_cells, train_cells
 from ragloom.operators.embed import embed_column, spread
 from ragloom.operators.generate import generate
 from ragloom.operators.models import DigestGenerator, HashingEmbedder
@@ -33,8 +33,6 @@ from ragloom.sources.tables import checkpointed, read_table
 SNAPSHOT_MODEL = "embed-base-128"
 SNAPSHOT_DIM = 128
 HIT_COLS = ["answer_id", "chunk_no", "chunk"]
-# Search cells need good centroids, not an exact fixed point: each round is a pass over the vectors.
-INDEX_TRAIN_ROUNDS = 25
 
 _FINITE = "list_bool_and(list_transform({v}, lambda x: x IS NOT NULL AND NOT isnan(x) AND NOT isinf(x)))"
 _NONZERO = "list_sum(list_transform({v}, lambda x: x::DOUBLE * x::DOUBLE)) > 0"
@@ -187,7 +185,7 @@ def build_cell_index(spark: SparkSession, root: str, cells: int | None = None, n
     """
     cands = checkpointed(snapshot_candidates(spark, root).select(*HIT_COLS, "embedding"))
     k = cells or cell_count(cands.count(), num_candidates)
-    cents, _ = train_cells(cands, "embedding", k, max_iter=INDEX_TRAIN_ROUNDS)
+    cents, _ = train_cells(cands, "embedding", k, least_gain=SEARCH_GAIN)
     index = checkpointed(assign_cells(cands, cents, "embedding").drop("cosine").withColumnRenamed("embedding", "cvec"))
     sizes = np.zeros(len(cents), dtype=np.int64)
     for r in index.groupBy("cell").count().collect():

@@ -125,10 +125,46 @@ def test_cell_partitioned_index_searches_like_exact(spark, tmp_path):
     index.load(index_entries(rows), "merge")
     index.load(index_entries(rows), "merge")
     assert index.entries().count() == 120
-    current = index._current_path()
-    assert any(name.startswith("cell=") for name in os.listdir(current.replace("file:", "")))
+    assert any(name.startswith("cell=") for name in os.listdir(tmp_path / "cells" / "data" / "full=0"))
     queries = spark.createDataFrame([(q, 5, [float(x) for x in rng.normal(size=6)]) for q in range(10)], "qid BIGINT, k INT, qvec ARRAY<FLOAT>")
     probed = index.search(queries, ["qid"], n_probe=4)
     exact = knn_join(queries, index.entries(), ["qid"], ["answer_id", "chunk_no", "chunk"], "qvec", "em", "k")
     key = ["qid", "rank", "answer_id"]
     assert sorted(tuple(r[c] for c in key) for r in probed.collect()) == sorted(tuple(r[c] for c in key) for r in exact.collect())
+
+
+def test_merges_cost_what_they_bring_and_are_folded_in_later(spark, tmp_path):
+    import os
+
+    from ragloom.operators.index import MERGES_KEPT
+
+    index = ParquetIndex(spark, str(tmp_path / "i"))
+    index.create("i", "m", 2)
+    index.load(index_entries(_rows(spark, 50)), "append")
+    index.load(index_entries(_rows(spark, 1)), "append")  # a copy of entry 0, which a merge replaces
+    for n in range(MERGES_KEPT + 1):
+        newer = _rows(spark, 2).withColumn("embedding", F.array(F.lit(float(n)), F.lit(2.0)).cast("array<float>"))
+        index.load(index_entries(newer), "merge")
+        if n == 0:
+            assert spark.read.parquet(str(tmp_path / "i" / "data" / "merge=1")).count() == 2
+        got = sorted((r["answer_id"], r["em"]) for r in index.entries().collect())
+        assert len(got) == 50 and got[:3] == [(0, [n, 2.0]), (1, [n, 2.0]), (2, [2.0, 1.0])]
+    assert f"full={MERGES_KEPT + 2}" in os.listdir(tmp_path / "i" / "data") and len(index._loads()) == 1
+
+
+class OddIdsOnly(Sink):
+    """Made-up sink: takes only batches whose first id is odd."""
+
+    def send(self, batch: pd.DataFrame, attempt: int) -> int:
+        return 0 if int(batch["answer_id"].iloc[0]) % 2 else len(batch)
+
+
+def test_the_index_holds_exactly_the_rows_reported_as_loaded(spark, tmp_path):
+    index = ParquetIndex(spark, str(tmp_path / "i"))
+    index.create("i", "m", 2)
+    big = 2 ** 60 + 1
+    rows = _rows(spark, 9).union(spark.createDataFrame([(big, None, "c", [0.5, 1.0])], _rows(spark, 1).schema))
+    report = index.send(rows, OddIdsOnly(), str(tmp_path / "r"), on_error="report", batch_size=1, pause_s=0.0)
+    assert sorted(r["answer_id"] for r in index.entries().collect()) == [1, 3, 5, 7, big]
+    totals = report.agg(F.sum("n_rows"), F.sum("n_failed")).first()
+    assert tuple(totals) == (10, 5)
