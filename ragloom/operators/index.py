@@ -210,6 +210,13 @@ class ParquetIndex:
             if len(loads) > MERGES_KEPT:
                 self._write(self.read(with_cells=True), f"full={following + 1}")
 
+    def remove_answers(self, answer_ids: DataFrame) -> None:
+        """Write the index anew without the entries of the given ``answer_id`` values; entries without an id stay."""
+        entries = self.read(with_cells=True)
+        if entries is not None:
+            following = self._loads()[-1][0] + 1
+            self._write(entries.join(answer_ids.select("answer_id"), "answer_id", "left_anti"), f"full={following}")
+
     def send(self, rows: DataFrame, sink: Sink, report_uri: str, **options) -> DataFrame:
         """Send loadable snapshot rows through the bulk writers and merge exactly those the sink took.
 

@@ -16,18 +16,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ragloom.functions.text import DEFAULT_KEYWORDS
+from ragloom.functions.text import DEFAULT_KEYWORDS, MAX_CHARS
+from ragloom.operators import corpus
 from ragloom.operators.answers import upsert_current
+from ragloom.operators.embed import embed_column, spread
 from ragloom.operators.index import ParquetIndex, loadable_rows
+from ragloom.operators.listing import snapshot_folders
 from ragloom.operators.loader import AcceptAllSink
 from ragloom.operators.cells import SEARCH_GAIN, train_cells
 from ragloom.operators.models import Embedder, HashingEmbedder
 from ragloom.operators.search import valid_vectors
-from ragloom.plans.embedding import DEFAULT_EXEC_DATE, snapshot_rows
+from ragloom.plans.embedding import DEFAULT_EXEC_DATE, as_of_cutoff, snapshot_rows
 from ragloom.plans.hash_sql import hash_embedding_ctes
-from ragloom.sources.snapshots import as_date, parquet_sink
-from ragloom.sources.storage import modified_at, read_text, remove_own_file, write_text
-from ragloom.sources.tables import read_table, work_dir
+from ragloom.plans.storage import SNAPSHOT_FOLDERS_CTE
+from ragloom.sources.snapshots import as_date, parquet_sink, write_snapshot_date
+from ragloom.sources.storage import list_names, modified_at, read_text, remove_own_file, write_text
+from ragloom.sources.tables import checkpointed, read_table, work_dir
 from ragloom.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -138,3 +142,54 @@ def daily_embedding_run(spark: SparkSession, root: str, exec_date: str = DEFAULT
     base = work_dir(spark, "daily_embedding_run")
     index = run_daily(spark, f"{root.rstrip('/')}/answers.parquet", base, exec_date)
     return index.entries()
+
+
+SNAPSHOTS_OF_MISSING_DAYS_SQL = (
+    SNAPSHOT_FOLDERS_CTE + """,
+missing AS (SELECT d::DATE AS exec_date FROM generate_series(DATE '2025-03-01', DATE '2025-05-31', INTERVAL 1 DAY) t(d)
+            WHERE d::DATE NOT IN (SELECT exec_date FROM f WHERE has_success AND n_parts > 0)),
+d AS (SELECT answer_id, text, min(ingested_at) AS arrived FROM answers
+      WHERE text IS NOT NULL AND length(text) > 0 AND contains(text, 'game') AND contains(text, 'hardware') GROUP BY ALL),
+p AS (SELECT answer_id, i::INT AS chunk_no, substr(text, (i * 512 + 1)::BIGINT, 512) AS chunk, arrived
+      FROM (SELECT *, unnest(range(0, CAST(ceil(least(length(text), 5120) / 512.0) AS BIGINT))) AS i FROM d)),
+kc AS (SELECT answer_id, chunk_no, chunk, min(arrived) AS arrived FROM p GROUP BY ALL),"""
+    + hash_embedding_ctes("kc", ["answer_id", "chunk_no", "chunk"], "chunk", "e")
+    + """
+SELECT exec_date, answer_id, chunk_no, chunk, embedding FROM e JOIN missing
+  ON epoch(arrived) < epoch(exec_date::TIMESTAMP) - 3 * 3600
+"""
+)
+
+
+def snapshot_backfill(spark: SparkSession, root: str, first: str = "2025-03-01", last: str = "2025-05-31",
+                      keywords: Sequence[str] = DEFAULT_KEYWORDS) -> DataFrame:
+    """Write the snapshots of all days from ``first`` to ``last`` that lack a complete one, each as its own run would have.
+
+    A day's run sees the answers that had arrived when it began, so a chunk belongs to all
+    missing days after its first arrival. Every chunk is embedded once, however many days
+    take it. A day without chunks gets an empty snapshot; complete days aren't touched.
+    """
+    start, end = as_date(first), as_date(last)
+    folders = snapshot_folders(read_table(spark, root, "store_listing")).filter("has_success AND n_parts > 0")
+    days = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("exec_date"))
+    missing = checkpointed(days.join(folders.select("exec_date"), "exec_date", "left_anti"))
+
+    answers = corpus.keyword_filter(read_table(spark, root, "answers"), keywords)
+    arrived = answers.groupBy("answer_id", "text").agg(F.min("ingested_at").alias("arrived"))
+    chunks = corpus.chunk_text(arrived, max_chars=MAX_CHARS, keep=["arrived"])
+    chunks = chunks.groupBy("answer_id", "chunk_no", "chunk").agg(F.min("arrived").alias("arrived"))
+    # A run begins this long before midnight (UTC) of its date.
+    lead = int(dt.datetime.combine(start, dt.time(), dt.timezone.utc).timestamp() - as_of_cutoff(start).timestamp())
+    first_run = F.date_add(F.lit("1970-01-01").cast("date"), (F.floor((F.unix_micros("arrived") / 1_000_000 + lead) / 86400) + 1).cast("int"))
+    chunks = chunks.withColumn("first_run", F.greatest(first_run, F.lit(start))).filter(F.col("first_run") <= F.lit(end))
+    embedded = embed_column(spread(chunks.drop("arrived")), HashingEmbedder(128), "chunk")
+    rows = embedded.withColumn("exec_date", F.explode(F.sequence("first_run", F.lit(end)))).drop("first_run").join(missing, "exec_date", "left_semi")
+
+    table = f"{work_dir(spark, 'snapshot_backfill')}/snapshots"
+    parquet_sink(rows.hint("rebalance", "exec_date"), table, partition_by=["exec_date"])
+    filled = set(list_names(spark, table))
+    for (day,) in missing.collect():  # one row for each day of the calendar at most
+        if f"exec_date={day}" not in filled:
+            write_snapshot_date(spark.createDataFrame([], rows.schema), table, day)
+    schema = "exec_date DATE, answer_id BIGINT, chunk_no INT, chunk STRING, embedding ARRAY<FLOAT>"
+    return spark.read.schema(schema).parquet(table).select("exec_date", "answer_id", "chunk_no", "chunk", "embedding")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ragloom.functions.vectors import quantize, sum_squares
 from ragloom.functions.vectors import vector_prefix as first_components
+from ragloom.operators.answers import latest_versions
 from ragloom.operators.index import (
     IDENTITY,
     ParquetIndex,
@@ -20,7 +21,7 @@ from ragloom.operators.index import (
 )
 from ragloom.operators.loader import AcceptAllSink, run_bulk_load, writer_summary
 from ragloom.sources.snapshots import as_date, latest_date, parquet_sink, read_snapshot_table, write_snapshot_date
-from ragloom.sources.tables import read_table, work_dir
+from ragloom.sources.tables import checkpointed, read_table, work_dir
 
 log = logging.getLogger(__name__)
 
@@ -302,8 +303,39 @@ def index_load_job(spark: SparkSession, root: str, exec_date=None, index_name: s
     parquet_sink(writer_summary(report, n_rejected), f"{uri}/_loads/{day}/summary")
     return index.entries()
 
+
 NEWEST_ENTRY_PER_CHUNK_SQL = f"""
 WITH l AS (SELECT exec_date, answer_id, chunk_no, chunk, {_Q} AS em FROM chunk_embeddings WHERE {_LOADABLE}),
 r AS (SELECT *, row_number() OVER (PARTITION BY answer_id, chunk_no, chunk ORDER BY exec_date DESC, em DESC) AS rn FROM l)
 SELECT answer_id, chunk_no, chunk, em FROM r WHERE rn = 1
 """
+
+
+SNAPSHOTS_WITHOUT_REMOVED_ANSWERS_SQL = """
+WITH latest AS (SELECT answer_id, text FROM answers QUALIFY row_number() OVER (PARTITION BY answer_id ORDER BY ingested_at DESC,
+                votes DESC NULLS LAST, text DESC NULLS LAST, posted_at DESC, thread_id DESC) = 1)
+SELECT exec_date, answer_id, chunk_no, chunk, model, embedding FROM chunk_embeddings c
+WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.answer_id = c.answer_id AND l.text IN ('[deleted]', '[removed]'))
+"""
+
+
+def removed_answers(answers: DataFrame) -> DataFrame:
+    """Ids of answers whose newest version is only the mark of a deletion."""
+    return latest_versions(answers).filter(F.col("text").isin("[deleted]", "[removed]")).select("answer_id")
+
+
+def removed_answers_purge(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshots of all dates, and the index of the latest, without the answers deleted at their source.
+
+    Both are written as new versions beside the old; dropping the old ones is left to the
+    store's retention. Legacy rows without an answer id can't be traced and stay.
+    """
+    snap, base = snapshot(spark, root), work_dir(spark, "removed_answers_purge")
+    removed = checkpointed(removed_answers(read_table(spark, root, "answers")))
+    index = ParquetIndex(spark, f"{base}/index")
+    index.create(INDEX_NAME, INDEX_MODEL, INDEX_DIM)
+    index.load(index_entries(loadable_rows(snap, INDEX_MODEL, INDEX_DIM, latest_date(snap))))
+    index.remove_answers(removed)
+    kept = snap.join(removed, "answer_id", "left_anti").select(snap.columns)
+    parquet_sink(kept.hint("rebalance", "exec_date"), f"{base}/snapshots", partition_by=["exec_date"])
+    return spark.read.schema(snap.schema).parquet(f"{base}/snapshots").select("exec_date", "answer_id", "chunk_no", "chunk", "model", "embedding")

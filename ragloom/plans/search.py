@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from ragloom.functions.prompts import render_prompt
 from ragloom.operators import corpus as ops
 from ragloom.operators.cells import SEARCH_GAIN, assign_cells, train_cells
-from ragloom.operators.embed import embed_column, spread
+from ragloom.operators.embed import embed_column, embed_distinct_texts, spread
 from ragloom.operators.generate import generate
+from ragloom.operators.index import ParquetIndex, index_entries, loadable_rows
 from ragloom.operators.models import DigestGenerator, HashingEmbedder
 from ragloom.operators.search import (
     assemble_context as join_hits,
@@ -27,7 +28,7 @@ from ragloom.operators.answers import latest_versions
 from ragloom.plans.corpus import KEYWORD_CHUNK_POSITIONS_SQL, chunk_ordinal
 from ragloom.plans.hash_sql import hash_embedding_ctes
 from ragloom.sources.snapshots import latest_date
-from ragloom.sources.tables import checkpointed, read_table
+from ragloom.sources.tables import checkpointed, read_table, work_dir
 
 # Model and dimension of the stored snapshot vectors that search and the index accept.
 SNAPSHOT_MODEL = "embed-base-128"
@@ -370,3 +371,54 @@ def answer_sources(spark: SparkSession, root: str) -> DataFrame:
     cited = hits.groupBy("ask_id", "answer_id").agg(F.min("rank").alias("best_rank"), F.count("*").alias("n_chunks"))
     latest = latest_versions(read_table(spark, root, "answers")).select("answer_id", "thread_id", "votes", "posted_at")
     return cited.join(latest, "answer_id", "left").select("ask_id", "answer_id", "best_rank", "n_chunks", "thread_id", "votes", "posted_at")
+
+
+HITS_AFTER_MODEL_SWITCH_SQL = (
+    f"WITH {_EXACT_HITS}," + """
+nc AS (SELECT DISTINCT answer_id, chunk_no, chunk FROM chunk_embeddings WHERE exec_date = (SELECT max(exec_date) FROM chunk_embeddings)),
+nq AS (SELECT ask_id, question, coalesce(topn, 10) AS k FROM asks WHERE question IS NOT NULL),"""
+    + hash_embedding_ctes("nc", ["answer_id", "chunk_no", "chunk"], "chunk", "nce") + ","
+    + hash_embedding_ctes("nq", ["ask_id"], "question", "nqe")
+    + f""",
+ns AS (SELECT q.ask_id, q.k, c.answer_id, c.chunk_no, c.chunk, {_COS.format(a='q.embedding', b='c.embedding')} AS cosine
+       FROM nqe q, nce c WHERE q.k > 0 AND {_NONZERO.format(v='q.embedding')} AND {_NONZERO.format(v='c.embedding')}),
+nh AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ask_id ORDER BY cosine DESC, answer_id DESC NULLS LAST,
+              chunk_no DESC NULLS LAST, chunk DESC NULLS LAST) AS rank FROM ns) WHERE rank <= k),
+b AS (SELECT ask_id, answer_id, chunk_no, chunk, min(rank) AS r, 0 AS new FROM hits GROUP BY ALL
+      UNION ALL SELECT ask_id, answer_id, chunk_no, chunk, min(rank), 1 FROM nh GROUP BY ALL),
+m AS (SELECT ask_id, count(*) FILTER (WHERE new = 0) AS o, count(*) FILTER (WHERE new = 1) AS n, max(r) = 1 AND count(*) = 2 AS best
+      FROM b GROUP BY ask_id, answer_id, chunk_no, chunk)
+SELECT ask_id, coalesce(sum(o), 0)::INT AS old_hits, coalesce(sum(n), 0)::INT AS new_hits, coalesce(sum(o * n), 0)::INT AS shared,
+       coalesce(bool_or(best), false) AS same_best
+FROM nq LEFT JOIN m USING (ask_id) GROUP BY ask_id
+"""
+)
+
+
+def embedding_model_switch(spark: SparkSession, root: str) -> DataFrame:
+    """How each question's hits change when the latest snapshot's chunks move to another embedding model.
+
+    Every chunk is embedded anew, whatever its old vector, and written as an index of its
+    own beside the old one, which stays as it is. One row per question: distinct chunks
+    found before and after, those found both times, and whether the best hit is the same.
+    """
+    embedder, base = HashingEmbedder(128), work_dir(spark, "embedding_model_switch")
+    snap = read_table(spark, root, "chunk_embeddings")
+    chunks = snap.filter(F.col("exec_date") == F.lit(latest_date(snap))).select(*HIT_COLS).distinct()
+    corpus = checkpointed(embed_distinct_texts(chunks, embedder))
+    index = ParquetIndex(spark, f"{base}/index-{embedder.name}")
+    index.create(f"answers-{embedder.name}", embedder.name, embedder.dim)
+    index.load(index_entries(loadable_rows(corpus, embedder.name, embedder.dim)))
+
+    asks = read_table(spark, root, "asks").filter(F.col("question").isNotNull())
+    questions = embed_column(spread(asks.select("ask_id", "question", topn_k().alias("k"))), embedder, "question", out_col="qvec", kind="query")
+    after = knn_join(checkpointed(valid_vectors(questions, "qvec")), valid_vectors(corpus.withColumnRenamed("embedding", "cvec"), "cvec"),
+                     ["ask_id"], HIT_COLS, "qvec", "cvec", "k")
+    found = lambda hits, name: hits.select("ask_id", *HIT_COLS, F.lit(name).alias("model"), "rank")
+    both = found(knn_exact(spark, root), "old").unionByName(found(after, "new"))
+    rank = lambda name: F.min(F.when(F.col("model") == name, F.col("rank"))).alias(name)
+    changes = both.groupBy("ask_id", *HIT_COLS).agg(rank("old"), rank("new")).groupBy("ask_id").agg(
+        F.count("old").alias("old_hits"), F.count("new").alias("new_hits"), F.count(F.col("old") + F.col("new")).alias("shared"),
+        F.max((F.col("old") == 1) & (F.col("new") == 1)).alias("same_best"))
+    counts = [F.coalesce(name, F.lit(0)).cast("int").alias(name) for name in ("old_hits", "new_hits", "shared")]
+    return asks.select("ask_id").join(changes, "ask_id", "left").select("ask_id", *counts, F.coalesce("same_best", F.lit(False)).alias("same_best"))

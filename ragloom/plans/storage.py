@@ -50,7 +50,7 @@ SELECT exec_date, count(*) AS n_objects, sum(size)::BIGINT AS total_bytes, {_LAB
 FROM k GROUP BY exec_date
 """
 
-_FOLDERS = f"""
+SNAPSHOT_FOLDERS_CTE = f"""
 WITH k AS (
   SELECT CAST(regexp_extract(key, '{_SNAP_PAT}', 1) AS DATE) AS exec_date, key, size, last_modified,
          substr(key, length(regexp_extract(key, '{_SNAP_PAT}', 0)) + 1) AS rest
@@ -64,11 +64,11 @@ f AS (
     count(*) FILTER (WHERE starts_with(rest, '_temporary/')) AS n_temporary
   FROM k GROUP BY exec_date)"""
 
-INCOMPLETE_SNAPSHOT_FOLDERS_SQL = _FOLDERS + """
+INCOMPLETE_SNAPSHOT_FOLDERS_SQL = SNAPSHOT_FOLDERS_CTE + """
 SELECT exec_date, n_parts, has_success, n_temporary FROM f WHERE NOT has_success OR n_temporary > 0
 """
 
-LATEST_COMPLETE_SNAPSHOT_SQL = _FOLDERS + """
+LATEST_COMPLETE_SNAPSHOT_SQL = SNAPSHOT_FOLDERS_CTE + """
 SELECT exec_date, 'llm/' || strftime(exec_date, '%Y-%m-%d') || '/llm_em.parquet/' AS folder, n_parts, total_bytes, success_at
 FROM f WHERE has_success AND n_parts > 0 ORDER BY exec_date DESC LIMIT 1
 """
@@ -130,7 +130,7 @@ def latest_complete_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return top.select("exec_date", folder.alias("folder"), "n_parts", "total_bytes", "success_at")
 
 
-RETENTION_PLAN_SQL = _FOLDERS + f""",
+RETENTION_PLAN_SQL = SNAPSHOT_FOLDERS_CTE + f""",
 latest AS (SELECT max(exec_date) AS d FROM f WHERE has_success AND n_parts > 0),
 dk AS (SELECT CAST(regexp_extract(key, '{_DAY_PAT}', 1) AS DATE) AS exec_date, size FROM store_listing
        WHERE regexp_matches(key, '{_DAY_PAT}') AND {_VALID_DAY.format(pat=_DAY_PAT)})
