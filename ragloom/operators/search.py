@@ -33,7 +33,8 @@ from ragloom.functions.prompts import HIT_PREFIX
 from ragloom.functions.vectors import all_finite, cosine, similarity_score, sum_squares
 from ragloom.operators.ranking import global_position
 from ragloom.sources.shipping import ship_package
-from ragloom.sources.tables import checkpointed
+from ragloom.sources.snapshots import embedding_checkpoint
+from ragloom.sources.tables import checkpointed, work_dir
 
 DEFAULT_K = 10
 
@@ -184,30 +185,20 @@ def _kernel(qid, tie_col, qvec, cvec, k_col, out_cols, q_rows: int = 1024, c_row
     return run
 
 
-def _group_blocks(q: DataFrame, c: DataFrame, group_q: Sequence[str], group_c: Sequence[str], max_block: int):
-    """Per-group block counts, for comparisons restricted to equal groups (cells).
+def _group_blocks(q: DataFrame, c: DataFrame, group_q: Sequence[str], group_c: Sequence[str], max_block: int) -> tuple[DataFrame, DataFrame]:
+    """Both sides with the block counts of their group, ``_nq`` and ``_nc``, for comparisons within equal groups (cells).
 
-    A group only meets its own rows, so its blocks are planned from its own sizes:
-    rows per group are counted into a table with one row per group (k cells), and
-    each row looks its group's block counts up in a literal map. Returns four
-    columns: question blocks and vector blocks on the question side, then vector
-    blocks and question blocks on the vector side.
+    A group only meets its own rows, so its blocks are planned from its own sizes. The
+    counts are written as a table of one row per group and joined on; Spark broadcasts it
+    only while it is small. Groups that stand on one side alone drop out here.
     """
     if len(group_q) != 1 or len(group_c) != 1:
         raise ValueError("grouped search takes one group column per side")
-    gq, gc = group_q[0], group_c[0]
-    q_sizes = {r[0]: r[1] for r in q.groupBy(gq).count().collect() if r[0] is not None}
-    c_sizes = {r[0]: r[1] for r in c.groupBy(gc).count().collect() if r[0] is not None}
-    groups = sorted(set(q_sizes) | set(c_sizes))
-    if not groups:
-        return 1, 1, 1, 1
-    nq_pairs = [x for g in groups for x in (F.lit(g), F.lit(max(1, math.ceil(q_sizes.get(g, 0) / max_block))))]
-    nc_pairs = [x for g in groups for x in (F.lit(g), F.lit(max(1, math.ceil(c_sizes.get(g, 0) / max_block))))]
-
-    def lookup(pairs, col):
-        return F.coalesce(F.element_at(F.create_map(*pairs), F.col(col)), F.lit(1))
-
-    return lookup(nq_pairs, gq), lookup(nc_pairs, gq), lookup(nc_pairs, gc), lookup(nq_pairs, gc)
+    blocks = lambda df, group, name: df.groupBy(F.col(group).alias("_group")).agg(F.ceil(F.count(F.lit(1)) / max_block).alias(name))
+    counts = blocks(q, group_q[0], "_nq").join(blocks(c, group_c[0], "_nc"), "_group")
+    counts = embedding_checkpoint(counts, work_dir(q.sparkSession, "search-blocks"))
+    joined = lambda df, group: df.join(counts, F.col(group) == F.col("_group")).drop("_group")
+    return joined(q, group_q[0]), joined(c, group_c[0])
 
 
 def knn_join(
@@ -238,21 +229,19 @@ def knn_join(
     ranked = global_position(corpus.select(*cid, *group_c, cvec), [F.col(x).desc_nulls_last() for x in cid], "_tie")
     c = ranked.select("_tie", *group_c, cvec)
 
-    def block_of(cols: Sequence[str], n):
-        n = F.lit(n) if isinstance(n, int) else n
-        return F.pmod(F.xxhash64(*[F.col(x) for x in cols]), n).cast("int")
+    def block_of(cols: Sequence[str], n: str):
+        return F.pmod(F.xxhash64(*cols), F.col(n)).cast("int")
 
-    def replicate(n):
-        n = F.lit(n) if isinstance(n, int) else n
-        return F.explode(F.sequence(F.lit(0), n - F.lit(1)))
+    def replicate(n: str):
+        return F.explode(F.sequence(F.lit(0), F.col(n).cast("int") - 1))
 
     if group_q:
-        nq_q, nc_q, nc_c, nq_c = _group_blocks(q, c, group_q, group_c, max_block)
+        q, c = _group_blocks(q, c, group_q, group_c, max_block)
     else:
         nq, nc = plan_blocks(q.count(), c.count(), spark.sparkContext.defaultParallelism, max_block)
-        nq_q, nc_q, nc_c, nq_c = nq, nc, nc, nq
-    q = q.withColumn("_qb", block_of(qid, nq_q)).withColumn("_cb", replicate(nc_q))
-    c = c.withColumn("_cb", block_of(["_tie"], nc_c)).withColumn("_qb", replicate(nq_c))
+        q, c = (df.withColumn("_nq", F.lit(nq)).withColumn("_nc", F.lit(nc)) for df in (q, c))
+    q = q.withColumn("_qb", block_of(qid, "_nq")).withColumn("_cb", replicate("_nc")).drop("_nq", "_nc")
+    c = c.withColumn("_cb", block_of(["_tie"], "_nc")).withColumn("_qb", replicate("_nq")).drop("_nq", "_nc")
     keys_q = [*group_q, "_qb", "_cb"]
     keys_c = [*group_c, "_qb", "_cb"]
 
