@@ -118,9 +118,19 @@ def test_deeply_nested_pages(spark):
     assert found == {k: f"Story {k}\n\nAll rights reserved" for k in range(7)}
 
 
-def test_matching_pairs_the_most_nodes_in_order():
-    leaf = lambda name, *children: [name, None, [1], list(children)]
-    a = [leaf("p"), leaf("div", leaf("ul"), leaf("p")), leaf("h1")]
-    b = [leaf("div"), leaf("h1"), leaf("div", leaf("ul"), leaf("p"))]
-    assert wrappers.matching(a, b) == (3, [(1, 2)])
-    assert [c[0] for c in wrappers.merged(leaf("x", *a), leaf("x", *b))[3]] == ["p", "div", "h1", "div", "h1"]
+def test_pages_of_many_elements_have_a_template(spark):
+    page = "<div class=top>Welcome</div><div class=body>Story {}</div><div class=end>" + "<b>x</b><i>y</i>" * 1100 + "</div>"
+    rows = [(k, "http://many.net/", page.format(k)) for k in range(7)]
+    found = {r["page_id"]: r["text"] for r in wrappers.extracted(pages(spark, rows).repartition(3)).collect()}
+    assert found == {k: f"Story {k}" for k in range(7)}
+
+
+def test_places_number_alike_siblings():
+    def places(page):
+        found = []
+        wrappers.read_places([wrappers.parse(page)], found)
+        return {place: text for place, text, _ in found}
+
+    one, other = places("<p>a<p>b</p><h1>c</h1><p>d</p>"), places("<h2>new</h2><p>a<p>b</p><ul><li>x</ul><h1>c</h1><p>d</p>")
+    assert len(one) == 4 and len(other) == 7
+    assert len(one.items() & other.items()) == 3 and one[0] != other[0]
