@@ -125,6 +125,20 @@ def test_pages_of_many_elements_have_a_template(spark):
     assert found == {k: f"Story {k}" for k in range(7)}
 
 
+def test_articles_are_never_template(spark):
+    """One article below changing menus, a table that a few articles share, and constant parts of marked articles stay."""
+    one = "<nav>Menu {0}</nav><div class=ad>Buy {0}</div><div class=body><p>The only story</div>"
+    few = "<div class=top>Welcome</div><div class=body>Story {}</div>"
+    marked = "<div class=top>Welcome</div><article><h1>Weather</h1><p>Story {}</article>"
+    rows = [(k, "http://one.net/", one.format(k)) for k in range(8)]
+    rows += [(100 + k, "http://few.net/", few.format(k) + "<table><tr><td>Units</table>" * (k < 6)) for k in range(20)]
+    rows += [(200 + k, "http://marked.net/", marked.format(k)) for k in range(8)] + [(300, "http://marked.net/", few.format(9))]
+    found = {r["page_id"]: r["text"] for r in wrappers.extracted(pages(spark, rows).repartition(3)).collect()}
+    assert all(found[k] == "The only story" for k in range(8))
+    assert all(found[100 + k] == f"Story {k}" + "\n\nUnits" * (k < 6) for k in range(20))
+    assert all(found[200 + k] == f"Weather\n\nStory {k}" for k in range(8)) and found[300] == "Story 9"
+
+
 def test_places_number_alike_siblings():
     def places(page):
         found = []
