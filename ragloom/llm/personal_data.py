@@ -8,6 +8,7 @@ and validates it, so only the surroundings of anchors are ever parsed.
 from __future__ import annotations
 
 import functools
+import itertools
 import re
 import string
 
@@ -22,7 +23,7 @@ from ragloom.sources.tables import read_table
 KINDS = ("email", "ip", "card", "phone", "login", "iban", "ssn", "account", "secret")
 PATTERN_KINDS = KINDS[:4]
 
-#: Words that announce an identifier, with the kind that follows them.
+#: Words that announce an identifier, in any case, with the kind that follows them.
 CUES = {
     "iban": "iban", "ssn": "ssn", "social security": "ssn", "account": "account", "acct": "account",
     "api_key": "secret", "apikey": "secret", "password": "secret", "secret": "secret", "token": "secret",
@@ -34,13 +35,20 @@ DIGIT_CHAIN = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 DIGIT_RUN = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 USER_INFO = re.compile(r"[^\s/?#@:]+:[^\s/?#@]+(?=@)")
+NUMBER = r"(?: (?i:number|no\.?|nr\.?))?[\s:#=]{1,4}"
 AFTER_CUE = {
-    "iban": re.compile(r"[\s:#=]{1,4}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})(?![A-Za-z0-9])"),
-    "ssn": re.compile(r"[\s:#=]{1,4}([0-9]{3}-[0-9]{2}-[0-9]{4})(?![0-9])"),
-    "account": re.compile(r"(?: (?:number|no\.?|nr\.?))?[\s:#=]{1,4}([0-9]{6,17})(?![0-9])", re.IGNORECASE),
+    "iban": re.compile(NUMBER + r"([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})"),
+    "ssn": re.compile(NUMBER + r"([0-9]{3}-[0-9]{2}-[0-9]{4})(?![0-9])"),
+    "account": re.compile(NUMBER + r"([0-9]{6,17})(?![0-9])"),
     "secret": re.compile(r"[\"']?\s{0,2}[:=]\s{0,2}[\"']?((?=[^\s\"']*[0-9])[A-Za-z0-9+/_.=-]{16,})"),
 }
 
+#: Characters of an international bank account number by country.
+IBAN_LENGTHS = {country: int(length) for length, countries in (line.split(":") for line in """15:NO 16:BE 18:DK,FI,FK,FO,GL,NL,SD 19:MK,SI
+    20:AT,BA,EE,KZ,LT,LU,MN,XK 21:CH,HR,LI,LV 22:BG,BH,CR,DE,GB,GE,IE,ME,RS,VA 23:AE,GI,IL,IQ,OM,SO,TL 24:AD,CZ,ES,MD,PK,RO,SA,SE,SK,TN,VG
+    25:LY,PT,ST 26:IS,TR 27:BI,DJ,FR,GR,IT,MC,MR,SM 28:AL,AZ,BY,CY,DO,GT,HN,HU,LB,NI,PL,SV 29:BR,EG,PS,QA,UA 30:JO,KW,MU,YE 31:MT,SC 32:LC
+    33:RU""".split()) for country in countries.split(",")}
+
 Span = tuple[int, int, str]
 
 
@@ -58,6 +66,19 @@ def iban_valid(text: str) -> bool:
     return int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97 == 1
 
 
+def iban_length(text: str) -> int:
+    """Characters of the valid account number that ``text`` starts with, 0 if there is none.
+
+    It ends where its country's numbers do, whatever capitals follow; for other countries, the longest that ends with a word counts.
+    """
+    ends = [k + 1 for k, c in enumerate(text) if c != " "]
+    if own := IBAN_LENGTHS.get(text[:2]):
+        tried = ends[own - 1:own]
+    else:
+        tried = [end for end in reversed(ends[14:]) if text[end:end + 1] in ("", " ")]
+    return next((end for end in tried if iban_valid(text[:end])), 0)
+
+
 @functools.lru_cache(maxsize=1)
 def _anchors() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
@@ -67,8 +88,8 @@ def _anchors() -> ahocorasick.Automaton:
     found.add_word("@", ("email", 1))
     found.add_word("://", ("login", 3))
     for cue, kind in CUES.items():
-        for form in {cue, cue.upper(), cue.capitalize()}:
-            found.add_word(form, (kind, len(form)))
+        for form in itertools.product(*({c, c.upper()} for c in cue)):
+            found.add_word("".join(form), (kind, len(form)))
     found.make_automaton()
     return found
 
@@ -117,9 +138,12 @@ def find_spans(text: str) -> list[Span]:
             if user := USER_INFO.match(text, last + 1):
                 spans.append((*user.span(), "login"))
         elif last + 1 >= free[kind] and (found := AFTER_CUE[kind].match(text, last + 1)):
-            if kind != "iban" or iban_valid(found[1]):
-                spans.append((*found.span(1), kind))
-                free[kind] = found.end(1)
+            start, end = found.span(1)
+            if kind == "iban":
+                end = start + iban_length(found[1])
+            if end > start:
+                spans.append((start, end, kind))
+                free[kind] = end
     return sorted(spans, key=lambda span: (span[0], KINDS.index(span[2]), span[1]))
 
 

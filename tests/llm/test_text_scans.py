@@ -85,6 +85,19 @@ def test_personal_data_of_documents(spark, tmp_path):
     assert personal_data.masked(texts[3]) == "é <EMAIL> or <IP> x" and personal_data.masked(texts[2]) == texts[2]
 
 
+def test_announced_numbers_in_common_forms():
+    # The numbers below are made up for this test or are the usual examples.
+    for text, expected in [
+            ("IBAN: DE89 3704 0044 0532 0130 00 BIC COBADEFF", "IBAN: <IBAN> BIC COBADEFF"),
+            ("Iban no. DE89370400440532013000.", "Iban no. <IBAN>."),
+            ("iban DE88 3704 0044 0532 0130 00 BIC", "iban DE88 3704 0044 0532 0130 00 BIC"),
+            ("Social Security 123-45-6789", "Social Security <SSN>"),
+            ("social security number: 123-45-6789", "social security number: <SSN>"),
+            ("SOCIAL Security No. 123-45-6789", "SOCIAL Security No. <SSN>"),
+            ("AccounT Number 12345678", "AccounT Number <ACCOUNT>")]:
+        assert personal_data.masked(text) == expected
+
+
 def shingles(text):
     own = words(text)
     found = {}
