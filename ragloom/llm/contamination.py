@@ -3,11 +3,11 @@
 Every benchmark item is cut into windows of a size that suits its length, and each window gets a SimHash fingerprint of
 its five-word shingles. The same fingerprint is slid over every position of every document. Fingerprints within three
 bits of each other agree in one of four 16-bit blocks, so four tables of block values find all pairs within the radius.
-Each pair aligns an item with a stretch of the document, whose shingles are then compared exactly.
+Each pair aligns an item with a place in the document, around which stretches of every length are then compared exactly.
 
-No item at a similarity of 0.8 or more is missed: that many equal shingles leave at most one changed word for every 45
-shingles (besides the first and last words), a changed word touches at most two windows, and an item has more windows
-than that. An untouched window has the same fingerprint in both texts.
+No item at a similarity of 0.8 or more is missed: that many equal shingles leave at most one place with changed, added or
+missing words for every 40 shingles, such a place touches at most two windows, changes at either end touch one more each,
+and an item has more windows than that. An untouched window has the same fingerprint in both texts.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from ragloom.sources.tables import read_table
 SHINGLE_WORDS = 5
 RADIUS = 3
 #: Shingles in a window, by the least number of shingles of the items that use it.
-WINDOWS = {1: 1, 4: 4, 8: 8, 128: 16}
+WINDOWS = {1: 1, 4: 4, 24: 8, 128: 16}
 #: Benchmark characters that are searched, and so broadcast, at once; a larger benchmark takes several passes.
 BLOCK_CHARS = 16_000_000
 #: Document shingles fingerprinted at once.
@@ -99,7 +99,6 @@ class BenchmarkIndex:
 
     ids: list[int]
     texts: list[bytes]
-    lengths: list[int]
     #: size -> fingerprints, item numbers, offsets in the item, and for each block the order and borders by value
     windows: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]]
 
@@ -109,7 +108,7 @@ def shingle_counts(words: list[bytes]) -> Counter:
 
 
 def build_index(items: list[tuple[int, str]]) -> BenchmarkIndex:
-    ids, texts, lengths, found = [], [], [], {}
+    ids, texts, found = [], [], {}
     for item_id, text in items:
         words = words_of(text.encode())
         if (count := len(words) - SHINGLE_WORDS + 1) < 1:
@@ -120,7 +119,6 @@ def build_index(items: list[tuple[int, str]]) -> BenchmarkIndex:
             found.setdefault(size, []).append((prints[offset], len(ids), offset))
         ids.append(item_id)
         texts.append(text.encode())
-        lengths.append(len(words))
     windows = {}
     for size, rows in found.items():
         prints, numbers, offsets = (np.array(column) for column in zip(*rows))
@@ -130,7 +128,7 @@ def build_index(items: list[tuple[int, str]]) -> BenchmarkIndex:
             order = np.argsort(values, kind="stable")
             blocks.append((order, np.searchsorted(values[order], np.arange((1 << 16) + 1))))
         windows[size] = prints, numbers, offsets, blocks
-    return BenchmarkIndex(ids, texts, lengths, windows)
+    return BenchmarkIndex(ids, texts, windows)
 
 
 def close_windows(index: BenchmarkIndex, size: int, prints: np.ndarray) -> Iterator[tuple[int, int, int]]:
@@ -149,10 +147,31 @@ def close_windows(index: BenchmarkIndex, size: int, prints: np.ndarray) -> Itera
         yield from zip(at[near].tolist(), numbers[window[near]].tolist(), offsets[window[near]].tolist())
 
 
-def similarity(a: Counter, b: Counter) -> float:
-    """Weighted Jaccard similarity: each shingle weighs as often as it occurs."""
-    common = sum((a & b).values())
-    return common / (sum(a.values()) + sum(b.values()) - common)
+def best_stretch(item: Counter, words: list[bytes], first: int, least: float) -> tuple[float, int]:
+    """The highest similarity to an item of any stretch that begins about ``first``, with the negative first word.
+
+    A stretch with a similarity of ``least`` has at most ``1 / least`` times the item's shingles. The best one begins and
+    ends with shingles of the item, since others only lower it.
+    """
+    total, best = item.total(), (0.0, 0)
+    longest = int(total / least)
+    about = longest - total + 1
+    start = max(0, first - about)
+    shingles = list(zip(*(words[start + k:max(0, first + about + longest) + k] for k in range(SHINGLE_WORDS))))
+    if (item & Counter(shingles)).total() < least * total:
+        return best
+    for begin in range(min(len(shingles), max(0, first + about + 1 - start))):
+        if shingles[begin] not in item:
+            continue
+        left, common = dict(item), 0
+        for size, shingle in enumerate(shingles[begin:begin + longest], 1):
+            if left.get(shingle):
+                left[shingle] -= 1
+                common += 1
+                best = max(best, (common / (total + size - common), -start - begin))
+        if best[0] == 1:
+            break
+    return best
 
 
 def find_items(index: BenchmarkIndex, texts: list[bytes], least: float) -> list[list[dict]]:
@@ -170,7 +189,7 @@ def find_items(index: BenchmarkIndex, texts: list[bytes], least: float) -> list[
         for size, prints in window_fingerprints(slab, set(index.windows)).items():
             for at, item, offset in close_windows(index, size, prints[:SLAB]):
                 row = int(np.searchsorted(borders, start + at, side="right")) - 1
-                first, length = start + at - offset - int(borders[row]), index.lengths[item]
+                first = start + at - offset - int(borders[row])
                 if start + at + size + SHINGLE_WORDS - 1 > borders[row + 1] or (row, item, first) in tried:
                     continue
                 tried.add((row, item, first))
@@ -178,11 +197,9 @@ def find_items(index: BenchmarkIndex, texts: list[bytes], least: float) -> list[
                     words[row] = words_of(texts[row])
                 if item not in known:
                     known[item] = shingle_counts(words_of(index.texts[item]))
-                shifts = 1 + length // 45
-                for begin in range(first - shifts, first + shifts + 1):
-                    stretch = shingle_counts(words[row][max(0, begin):max(0, begin + length)])
-                    if (score := similarity(known[item], stretch)) >= least:
-                        best[row][item] = max(best[row].get(item, (0.0, 0)), (score, -max(0, begin)))
+                found = best_stretch(known[item], words[row], first, least)
+                if found[0] >= least:
+                    best[row][item] = max(best[row].get(item, (0.0, 0)), found)
     return [[{"item_id": index.ids[item], "similarity": score, "first_word": -first}
              for item, (score, first) in sorted(found.items())] for found in best]
 
@@ -203,8 +220,8 @@ def _searcher(shared: Broadcast, least: float):
 def benchmark_items_in(spark: SparkSession, text: Column, benchmark: DataFrame, least: float = 0.8) -> Column:
     """The items of ``benchmark`` (``item_id, text``) that stand in each whole text: ``[{item_id, similarity, first_word}]``.
 
-    Case and ASCII signs don't count. An item stands in a text where a stretch as long as the item has a weighted
-    similarity of five-word shingles of at least ``least``. Items of fewer than five words, or without a text or an
+    Case and ASCII signs don't count. An item stands in a text where any stretch, of whatever length, has a weighted
+    similarity of five-word shingles of at least ``least``: each shingle weighs as often as it occurs. Items of fewer than five words, or without a text or an
     id, are never found. A null or short text holds none.
     """
     ship_package(spark)

@@ -106,9 +106,17 @@ def shingles(text):
     return found
 
 
-def alike(a, b):
-    keys = {*a, *b}
-    return sum(min(a.get(k, 0), b.get(k, 0)) for k in keys) / max(1, sum(max(a.get(k, 0), b.get(k, 0)) for k in keys))
+def most_alike(item, own):
+    """The highest similarity of an item's shingles to those of any stretch of a text's words."""
+    best, listed = 0, [tuple(own[k:k + 5]) for k in range(len(own) - 4)]
+    for start in range(len(listed)):
+        left, common = dict(item), 0
+        for size, shingle in enumerate(listed[start:start + 2 * sum(item.values())], 1):
+            if left.get(shingle, 0) > 0:
+                left[shingle] -= 1
+                common += 1
+            best = max(best, common / (sum(item.values()) + size - common)) if common else best
+    return best
 
 
 def test_benchmark_items_match_brute_force(spark, tmp_path):
@@ -122,6 +130,10 @@ def test_benchmark_items_match_brute_force(spark, tmp_path):
             for _ in range(changes):
                 passage[draw.choice([0, len(own) - 1, draw.randrange(len(own))])] = "changed"
             texts.append(" ".join([*make(draw.randint(0, 80)), *passage, *make(draw.randint(0, 80))]).capitalize())
+        for added in (1, 4):
+            at = draw.randrange(len(own))
+            texts.append(" ".join([*make(20), *own[:at], *make(added), *own[at:], *make(20)]))
+            texts.append(" ".join([*make(20), *own[:at], *own[at + added:], *make(20)]))
     benchmark = spark.createDataFrame([*((k, " ".join(v)) for k, v in items.items()), (None, "a b c d e f"), (99, None), (98, "")],
                                       "item_id bigint, text string")
     root = store(spark, tmp_path / "t", benchmark=benchmark, documents=documents(spark, [(i, t, None, None) for i, t in enumerate(texts)]))
@@ -131,11 +143,18 @@ def test_benchmark_items_match_brute_force(spark, tmp_path):
         own = words(text)
         for k, item in items.items():
             counts = shingles(" ".join(item))
-            if counts and any(alike(counts, shingles(" ".join(own[s:s + len(item)]))) >= 0.8 for s in range(max(1, len(own) - len(item) + 1))):
+            if counts and set(counts) & set(shingles(text)) and most_alike(counts, own) >= 0.8:
                 expected.add((i, k))
     assert found == expected and len(expected) > 20
 
 
+def test_benchmark_item_with_added_words():
+    item = [f"w{k}" for k in range(59)]
+    text = " ".join(["before"] * 9 + item[:30] + ["four", "words", "more", "here"] + item[30:] + ["after"] * 9)
+    [[found]] = contamination.find_items(contamination.build_index([(1, " ".join(item))]), [text.encode()], 0.8)
+    assert found == {"item_id": 1, "similarity": 51 / 63, "first_word": 9}
+
+
 def test_searches_of_empty_tables(spark, tmp_path):
     empty = store(spark, tmp_path / "t", documents=documents(spark, []), benchmark=spark.createDataFrame([], "item_id bigint, text string"))
     for job in (licenses.document_licenses, personal_data.document_personal_data, contamination.leaked_benchmark_items):
