@@ -151,17 +151,19 @@ def best_stretch(item: Counter, words: list[bytes], first: int, least: float) ->
     """The highest similarity to an item of any stretch that begins about ``first``, with the negative first word.
 
     A stretch with a similarity of ``least`` has at most ``1 / least`` times the item's shingles. The best one begins and
-    ends with shingles of the item, since others only lower it.
+    ends with shingles of the item, since others only lower it. So it never begins right after a shingle that would count
+    as well, which leaves one beginning for each place with changed words.
     """
     total, best = item.total(), (0.0, 0)
     longest = int(total / least)
     about = longest - total + 1
     start = max(0, first - about)
     shingles = list(zip(*(words[start + k:max(0, first + about + longest) + k] for k in range(SHINGLE_WORDS))))
-    if (item & Counter(shingles)).total() < least * total:
+    held = Counter(shingles)
+    if (item & held).total() < least * total:
         return best
     for begin in range(min(len(shingles), max(0, first + about + 1 - start))):
-        if shingles[begin] not in item:
+        if shingles[begin] not in item or begin and held[shingles[begin - 1]] <= item[shingles[begin - 1]]:
             continue
         left, common = dict(item), 0
         for size, shingle in enumerate(shingles[begin:begin + longest], 1):

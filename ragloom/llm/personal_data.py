@@ -32,6 +32,7 @@ CUES = {
 LOCAL_PART = frozenset(string.ascii_letters + string.digits + "._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 DIGIT_CHAIN = re.compile(r"[0-9]+(?:\.[0-9]+)*")
+DIGIT = re.compile("[0-9]")
 DIGIT_RUN = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 USER_INFO = re.compile(r"[^\s/?#@:]+:[^\s/?#@]+(?=@)")
@@ -40,7 +41,7 @@ AFTER_CUE = {
     "iban": re.compile(NUMBER + r"([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})"),
     "ssn": re.compile(NUMBER + r"([0-9]{3}-[0-9]{2}-[0-9]{4})(?![0-9])"),
     "account": re.compile(NUMBER + r"([0-9]{6,17})(?![0-9])"),
-    "secret": re.compile(r"[\"']?\s{0,2}[:=]\s{0,2}[\"']?((?=[^\s\"']*[0-9])[A-Za-z0-9+/_.=-]{16,})"),
+    "secret": re.compile(r"[\"']?\s{0,2}[:=]\s{0,2}[\"']?([A-Za-z0-9+/_.=-]{16,})"),
 }
 
 #: Characters of an international bank account number by country.
@@ -118,11 +119,13 @@ def find_spans(text: str) -> list[Span]:
                 chain = DIGIT_CHAIN.match(text, at)
                 free["ip"] = chain.end()
                 parts = chain[0].split(".") if "." in chain[0] else ()
+                start = at
                 for first in range(0, len(parts) - 3, 4):
                     four = parts[first:first + 4]
-                    start = at + sum(map(len, parts[:first])) + first
+                    end = start + sum(map(len, four)) + 3
                     if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in four):
-                        spans.append((start, start + len(".".join(four)), "ip"))
+                        spans.append((start, end, "ip"))
+                    start = end + 1
             if at >= free["card"]:
                 run = DIGIT_RUN.match(text, at)
                 free["card"] = run.end() if run else at + 1
@@ -139,6 +142,9 @@ def find_spans(text: str) -> list[Span]:
                 spans.append((*user.span(), "login"))
         elif last + 1 >= free[kind] and (found := AFTER_CUE[kind].match(text, last + 1)):
             start, end = found.span(1)
+            if kind == "secret" and not DIGIT.search(found[1]):
+                free[kind] = end  # no word within it announces a secret with a digit either
+                continue
             if kind == "iban":
                 end = start + iban_length(found[1])
             if end > start:

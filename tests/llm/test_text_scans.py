@@ -3,6 +3,8 @@
 import hashlib
 import random
 import re
+import time
+from collections import Counter
 
 import pytest
 
@@ -162,3 +164,34 @@ def test_searches_of_empty_tables(spark, tmp_path):
     some = documents(spark, [(1, "a b c d e f g", None, None)])
     column = contamination.benchmark_items_in(spark, some["text"], spark.createDataFrame([], "item_id bigint, text string"))
     assert some.select(column.alias("x")).first()["x"] == []
+
+
+def test_repeated_cues_take_time_in_proportion_to_the_text():
+    started = time.monotonic()
+    for text in ("token=" * 400_000, "password: " * 200_000, "a@" * 500_000, "+1 (" * 300_000, "://a:" * 300_000, "1.999." * 100_000, "IBAN DE" * 200_000):
+        assert personal_data.find_spans(text) == []
+    assert time.monotonic() - started < 60
+    assert personal_data.find_spans("token=" * 9 + "x1") == [(6, 56, "secret")]
+
+
+def test_long_benchmark_items_are_found_in_time():
+    words = [f"w{k}" for k in range(10_000)]
+    changed = ["new" if k % 1200 == 600 else w for k, w in enumerate(words)]
+    index = contamination.build_index([(1, " ".join(words))])
+    started = time.monotonic()
+    (found,), = contamination.find_items(index, [" ".join(["x"] * 50 + changed + ["y"] * 50).encode()], 0.8)
+    assert (found["item_id"], found["first_word"]) == (1, 50) and 0.98 < found["similarity"] < 1
+    assert time.monotonic() - started < 20
+
+
+def test_best_stretch_matches_every_stretch():
+    draw = random.Random(8)
+    for _ in range(150):
+        item = [draw.choice("abcdefgh") for _ in range(draw.randint(8, 24))]
+        text = [draw.choice("abcdefgh") for _ in range(6)] + [w if draw.random() > 0.04 else "x" for w in item] + item[-draw.randint(1, 6):]
+        counts = contamination.shingle_counts([w.encode() for w in item])
+        shingles = list(zip(*([w.encode() for w in text[k:]] for k in range(5))))
+        every = [(common / (counts.total() + end - start - common), -start) for start in range(len(shingles)) for end in range(start + 1, len(shingles) + 1)
+                 for common in [(counts & Counter(shingles[start:end])).total()]]
+        found = contamination.best_stretch(counts, [w.encode() for w in text], 6, 0.5)
+        assert found == max(every) or max(every)[0] < 0.5

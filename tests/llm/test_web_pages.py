@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import re
+import time
 
 import pytest
 
@@ -148,3 +149,22 @@ def test_places_number_alike_siblings():
     one, other = places("<p>a<p>b</p><h1>c</h1><p>d</p>"), places("<h2>new</h2><p>a<p>b</p><ul><li>x</ul><h1>c</h1><p>d</p>")
     assert len(one) == 4 and len(other) == 7
     assert len(one.items() & other.items()) == 3 and one[0] != other[0]
+
+
+def test_cut_off_pages_are_read_in_time():
+    """A page may end anywhere, in the middle of a tag or an attribute too."""
+    page = ARTICLE.replace("<p>One", "<p><a href='http://a.net/?q=\"x\"&y=" + "z" * 60 + "' title=\"it's\">One</a>")
+    started = time.monotonic()
+    for end in range(len(page)):
+        assert "Site" not in wrappers.main_text(page[:end], None)
+    for tail in ("<a href=" + "x" * 200_000, "<a \"" * 50_000, "<a '\"" * 50_000, "<!" * 100_000, "</script" * 50_000, "<b>" * 100_000 + "</i>" * 100_000,
+                 "<select><b>" * 50_000 + "<h1>x" * 50_000, "<li><b>" * 50_000 + "</li>" * 60_000):
+        wrappers.parse("<p>Text" + tail)
+    assert time.monotonic() - started < 30
+    assert wrappers.main_text("<p>Text<a href=\"http://a.net/?q=1", None) == "Text"
+
+
+def test_marked_articles_and_compound_names():
+    page = """<article class="post">Story <math><mi>x</mi><mo>=</mo><mn>1</mn></math><p class="share-price">Up 3%</p><p class="search-history">Old</p>
+        <ul class="comment-list"><li>First!</ul><div class="ad-box-2">Buy</div></article><article class="comment">Me too</article><article class="ad">Buy</article>"""
+    assert wrappers.main_text(page, None) == "Story x=1\n\nUp 3%\n\nOld"
