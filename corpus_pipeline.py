@@ -18,27 +18,37 @@ from ragloom.sources.tables import read_table
 LEAST_CERTAINTY = 0.5
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, or a longer one where ``docs`` has a column of that name."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in a language that the labelled ones teach, and set ``lang`` to it.
 
     Documents without text or letters go, and those for which no language is more likely than all others together.
     """
     model = language.train(docs)
-    found = docs.withColumn("found_language", language.language_of(spark, model, F.col("text")))
-    kept = found.filter((F.col("found_language.lang") != language.UNKNOWN) & (F.col("found_language.score") >= LEAST_CERTAINTY))
-    return kept.withColumn("lang", F.col("found_language.lang")).select(docs.columns)
+    found = unused(docs, "found_language")
+    kept = docs.withColumn(found, language.language_of(spark, model, F.col("text"))).filter(
+        (F.col(f"{found}.lang") != language.UNKNOWN) & (F.col(f"{found}.score") >= LEAST_CERTAINTY))
+    return kept.withColumn("lang", F.col(f"{found}.lang")).select(docs.columns)
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies (four-word shingles, at most four bits).
 
-    Of rows that repeat an id one stays. Documents without an id are kept once for each text.
+    Of rows that repeat both id and text one stays. Texts that share an id are judged one by one, so none of them is lost
+    because another one is a copy. Documents without an id are kept once for each text.
     """
-    groups = near_copies.near_copy_components(docs, shingle_words=4, radius=4)
-    copies = saved(groups.filter("doc_id <> component_id").select("doc_id").distinct(), "near-copies")
-    kept = docs.join(copies, "doc_id", "left_anti")
-    nameless = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
-    return kept.withColumn("nameless_text", nameless).dropDuplicates(["doc_id", "nameless_text"]).select(docs.columns)
+    digest = unused(docs, "text_digest")
+    docs_by_text = docs.withColumn(digest, F.xxhash64("text"))
+    groups = near_copies.near_copy_components(docs_by_text, shingle_words=4, radius=4, also=[digest])
+    copies = saved(groups.filter("doc_id <> component_id").select("doc_id", digest).distinct(), "near-copies")
+    return docs_by_text.join(copies, ["doc_id", digest], "left_anti").dropDuplicates(["doc_id", digest]).select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,9 +60,10 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind and count the characters of changed texts anew; every document stays."""
     ship_package(spark)
-    masked = docs.withColumn("masked_text", personal_data.mask_personal_data(F.col("text")))
-    n_chars = F.when(F.col("masked_text") != F.col("text"), F.length("masked_text").cast("bigint")).otherwise(F.col("n_chars"))
-    return masked.withColumn("n_chars", n_chars).withColumn("text", F.col("masked_text")).select(docs.columns)
+    name = unused(docs, "masked_text")
+    masked = docs.withColumn(name, personal_data.mask_personal_data(F.col("text")))
+    n_chars = F.when(F.col(name) != F.col("text"), F.length(name).cast("bigint")).otherwise(F.col("n_chars"))
+    return masked.withColumn("n_chars", n_chars).withColumn("text", F.col(name)).select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -65,7 +65,7 @@ def mixed(docs: DataFrame, weights: DataFrame | None = None, job: str = "mixing"
     source, bucket = F.coalesce("source", F.lit("")), F.col("mix_bucket")
     docs = docs.drop("mix_turn", "mix_place")
     buckets = 1 + docs.count() // BUCKET_DOCS
-    docs = docs.withColumn("mix_source", source).withColumn("mix_bucket", F.pmod(F.xxhash64("doc_id"), F.lit(buckets)))
+    docs = docs.withColumn("mix_source", source).withColumn("mix_bucket", F.pmod(F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))), F.lit(buckets)))
     counted = saved(docs.groupBy("mix_source", "mix_bucket").agg(F.count("*").alias("n")), job)
     sizes = counted.groupBy(F.col("mix_source").alias("source")).agg(F.sum("n").alias("size"))
     if weights is None:
@@ -75,15 +75,15 @@ def mixed(docs: DataFrame, weights: DataFrame | None = None, job: str = "mixing"
         weights = weights.select("source", F.coalesce("weight", F.lit(1)).alias("weight"))
     before = F.sum("n").over(Window.partitionBy("mix_source").orderBy("mix_bucket").rowsBetween(Window.unboundedPreceding, -1))
     starts = saved(counted.withColumn("mix_start", F.coalesce(before, F.lit(0))).drop("n"), job)
-    turns = saved(planned_turns(weights).withColumnRenamed("source", "mix_source"), job)
+    turns = saved(planned_turns(weights).select(F.col("source").alias("mix_source"), F.col("turns").alias("mix_turns"), F.col("total").alias("mix_total")), job)
     within = Window.partitionBy("mix_source", "mix_bucket").orderBy("doc_id", "text")
     number = F.col("mix_start") + F.col("mix_number") - 1
-    block, weight = F.floor(F.col("mix_number") / BLOCK_DOCS), F.size("turns")
-    turn = F.floor(block / weight) * F.col("total") + F.element_at("turns", (block % weight + 1).cast("int"))
+    block, weight = F.floor(F.col("mix_number") / BLOCK_DOCS), F.size("mix_turns")
+    turn = F.floor(block / weight) * F.col("mix_total") + F.element_at("mix_turns", (block % weight + 1).cast("int"))
     return (docs.withColumn("mix_number", F.row_number().over(within))
             .join(starts, ["mix_source", "mix_bucket"]).withColumn("mix_number", number).join(turns, "mix_source")
             .withColumn("mix_turn", turn).withColumn("mix_place", (F.col("mix_number") % BLOCK_DOCS).cast("int"))
-            .drop("mix_source", "mix_bucket", "mix_start", "turns", "total", "mix_number")
+            .drop("mix_source", "mix_bucket", "mix_start", "mix_turns", "mix_total", "mix_number")
             .repartitionByRange("mix_turn", "mix_place").sortWithinPartitions("mix_turn", "mix_place"))
 
 

@@ -8,7 +8,7 @@ yields a spanning forest of its links, never all pairs, and connected components
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -136,22 +136,22 @@ def fingerprint_links(distinct: DataFrame, radius: int, job: str) -> DataFrame:
     return dealt.mapInArrow(_link_shards(radius), "a bigint, b bigint")
 
 
-def near_copy_components(docs: DataFrame, shingle_words: int, radius: int, job: str = "near-copies") -> DataFrame:
+def near_copy_components(docs: DataFrame, shingle_words: int, radius: int, job: str = "near-copies", also: Sequence[str] = ()) -> DataFrame:
     """The fingerprint and component of each document: ``doc_id, fingerprint, component_id``.
 
     Documents are linked where their fingerprints differ in at most ``radius`` bits; ``component_id`` is the smallest
     ``doc_id`` reachable over links, the document's own included. Empty and null texts share the fingerprint 0. Repeated
-    rows stay repeated. A document without an id gets the component of its fingerprint but never names one.
+    rows stay repeated. A document without an id gets the component of its fingerprint but never names one; texts that share
+    an id get the components of their own fingerprints. Columns named by ``also`` are passed through.
     """
     ship_package(docs.sparkSession)
-    prints = saved(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")), job)
-    distinct = saved(prints.filter("doc_id IS NOT NULL").groupBy("fingerprint").agg(F.min("doc_id").alias("node")), job)
-    # A doc_id may stand beside several texts; then its fingerprints are one node, as they are one document.
-    links = fingerprint_links(distinct, radius, job)
-    labels = component_labels(links, job)
-    named = saved(distinct.join(labels, "node", "left")
-                  .select("fingerprint", F.coalesce("component", "node").alias("component_id")), job)
-    return prints.join(named, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+    prints = saved(docs.select("doc_id", *also, fingerprint(F.col("text"), shingle_words).alias("fingerprint")), job)
+    distinct = saved(prints.filter("doc_id IS NOT NULL").groupBy("fingerprint").agg(F.min("doc_id").alias("least")), job)
+    links = fingerprint_links(distinct.select("fingerprint", F.col("fingerprint").alias("node")), radius, job)
+    labels = component_labels(links, job).withColumnRenamed("node", "fingerprint")
+    grouped = saved(distinct.join(labels, "fingerprint", "left").select("fingerprint", "least", F.coalesce("component", "fingerprint").alias("component")), job)
+    named = saved(grouped.join(grouped.groupBy("component").agg(F.min("least").alias("component_id")), "component").select("fingerprint", "component_id"), job)
+    return prints.join(named, "fingerprint", "left").select("doc_id", *also, "fingerprint", "component_id")
 
 
 def document_near_copies(spark: SparkSession, root: str) -> DataFrame:

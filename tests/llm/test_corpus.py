@@ -98,6 +98,25 @@ def test_pipeline_keeps_clean_documents_once(spark, tmp_path):
     assert "<EMAIL>" in found[105]["text"] and found[105]["n_chars"] == len(found[105]["text"])
 
 
+def test_texts_that_share_an_id_are_judged_one_by_one(spark):
+    draw = random.Random(3)
+    a, b = (sentences(draw, "aa", 300) for _ in range(2))
+    rows = [(3, a + " end", None, None), (5, a, None, None), (5, b, None, None), (5, b, None, None), (7, b, None, None)]
+    out = corpus_pipeline.one_of_near_copies(spark, documents(spark, rows), "")
+    assert sorted((r["doc_id"], r["text"]) for r in out.collect()) == [(3, a + " end"), (5, b)]
+
+
+def test_stages_keep_columns_named_like_their_own(spark, tmp_path):
+    names = ["found_language", "text_digest", "masked_text", "total", "turns"]
+    docs = documents(spark, [(k, sentences(random.Random(k), "aa", 90), "aa", f"s{k % 2}") for k in range(9)])
+    docs = docs.select("*", *[F.col("doc_id").alias(name) for name in names])
+    root = store(spark, tmp_path / "t", benchmark=spark.createDataFrame([], "item_id bigint, text string"))
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, root)
+        rows = docs.collect()
+        assert len(rows) == 9 and all(r[name] == r["doc_id"] for r in rows for name in names)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None, None)]])
 def test_stages_without_usable_documents(spark, tmp_path, rows):
     root = store(spark, tmp_path / "t", documents=documents(spark, rows), benchmark=spark.createDataFrame([], "item_id bigint, text string"))
