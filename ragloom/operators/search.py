@@ -37,6 +37,10 @@ from ragloom.sources.snapshots import embedding_checkpoint
 from ragloom.sources.tables import checkpointed, work_dir
 
 DEFAULT_K = 10
+# Cells whose centroids one index has at most, so that their matrix stays small; larger tables get a tree of cells.
+MOST_CELLS = 4096
+# Cells that a search names in the filter on its scan.
+LISTED_CELLS = 1000
 
 
 def valid_vectors(df: DataFrame, vec_col: str = "embedding", dim: int | None = None) -> DataFrame:
@@ -185,20 +189,18 @@ def _kernel(qid, tie_col, qvec, cvec, k_col, out_cols, q_rows: int = 1024, c_row
     return run
 
 
-def _group_blocks(q: DataFrame, c: DataFrame, group_q: Sequence[str], group_c: Sequence[str], max_block: int) -> tuple[DataFrame, DataFrame]:
-    """Both sides with the block counts of their group, ``_nq`` and ``_nc``, for comparisons within equal groups (cells).
+def group_blocks(q: DataFrame, c: DataFrame, group_q: str, group_c: str, max_block: int) -> tuple[DataFrame, DataFrame]:
+    """Both sides with the block counts of their group, ``n_asks`` and ``n_rows``, for comparisons within equal groups (cells).
 
     A group only meets its own rows, so its blocks are planned from its own sizes. The
     counts are written as a table of one row per group and joined on; Spark broadcasts it
     only while it is small. Groups that stand on one side alone drop out here.
     """
-    if len(group_q) != 1 or len(group_c) != 1:
-        raise ValueError("grouped search takes one group column per side")
     blocks = lambda df, group, name: df.groupBy(F.col(group).alias("_group")).agg(F.ceil(F.count(F.lit(1)) / max_block).alias(name))
-    counts = blocks(q, group_q[0], "_nq").join(blocks(c, group_c[0], "_nc"), "_group")
+    counts = blocks(q, group_q, "n_asks").join(blocks(c, group_c, "n_rows"), "_group")
     counts = embedding_checkpoint(counts, work_dir(q.sparkSession, "search-blocks"))
     joined = lambda df, group: df.join(counts, F.col(group) == F.col("_group")).drop("_group")
-    return joined(q, group_q[0]), joined(c, group_c[0])
+    return joined(q, group_q), joined(c, group_c)
 
 
 def knn_join(
@@ -236,7 +238,9 @@ def knn_join(
         return F.explode(F.sequence(F.lit(0), F.col(n).cast("int") - 1))
 
     if group_q:
-        q, c = _group_blocks(q, c, group_q, group_c, max_block)
+        if len(group_q) != 1 or len(group_c) != 1:
+            raise ValueError("grouped search takes one group column per side")
+        q, c = (df.withColumnsRenamed({"n_asks": "_nq", "n_rows": "_nc"}) for df in group_blocks(q, c, group_q[0], group_c[0], max_block))
     else:
         nq, nc = plan_blocks(q.count(), c.count(), spark.sparkContext.defaultParallelism, max_block)
         q, c = (df.withColumn("_nq", F.lit(nq)).withColumn("_nc", F.lit(nc)) for df in (q, c))
@@ -355,8 +359,8 @@ def nearest_cells(
 
 
 def cell_count(n_vectors: int, num_candidates: int) -> int:
-    """Number of index cells: about sqrt(n), but no smaller than ~2 x num_candidates per cell."""
-    return int(max(1, min(math.isqrt(max(1, n_vectors)), n_vectors // max(1, 2 * num_candidates))))
+    """Number of index cells: about sqrt(n), but no smaller than ~2 x num_candidates per cell and never over ``MOST_CELLS``."""
+    return int(max(1, min(math.isqrt(max(1, n_vectors)), n_vectors // max(1, 2 * num_candidates), MOST_CELLS)))
 
 
 def knn_cells(
@@ -380,9 +384,15 @@ def knn_cells(
     carry their ``cell``; each query probes its ``n_probe`` nearest cells, and more
     until they hold ``num_candidates`` rows when ``cell_sizes`` are given. The exact
     kernel of :func:`knn_join` runs per cell, so a large cell is still split into
-    bounded blocks, and returned cosines are exact for the pairs compared.
+    bounded blocks, and returned cosines are exact for the pairs compared. Rows of other cells
+    are left out first: with an index partitioned by cell, they aren't even read.
     """
-    probes = nearest_cells(queries, centroids, qvec, n_probe, cell_col, cell_sizes=cell_sizes, min_candidates=num_candidates)
+    probes = checkpointed(nearest_cells(queries, centroids, qvec, n_probe, cell_col, cell_sizes=cell_sizes, min_candidates=num_candidates))
+    named = [row[0] for row in probes.select(cell_col).distinct().limit(LISTED_CELLS + 1).collect()]
+    if len(named) <= LISTED_CELLS:
+        index = index.filter(F.col(cell_col).isin(named))
+    else:
+        index = index.join(probes.select(cell_col).distinct(), cell_col, "left_semi")
     return knn_join(probes, index, qid, cid, qvec, cvec, k_col, group_q=[cell_col], group_c=[cell_col], max_block=max_block)
 
 

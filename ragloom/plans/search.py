@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ragloom.functions.prompts import render_prompt
 from ragloom.operators import corpus as ops
 from ragloom.operators.cells import SEARCH_GAIN, assign_cells, train_cells
+from ragloom.operators.coded_index import CodedIndex
 from ragloom.operators.embed import embed_column, embed_distinct_texts, spread
 from ragloom.operators.generate import generate
 from ragloom.operators.index import ParquetIndex, index_entries, loadable_rows
@@ -194,24 +195,20 @@ def build_cell_index(spark: SparkSession, root: str, cells: int | None = None, n
     return index, cents, sizes
 
 
-def knn_approx(spark: SparkSession, root: str, num_candidates: int | None = None, n_probe: int = 1) -> DataFrame:
-    """Approximate top-k per question: only rows of the question's nearest cells are compared.
+def knn_approx(spark: SparkSession, root: str, num_candidates: int | None = None, index_uri: str | None = None) -> DataFrame:
+    """Approximate top-k per question over compressed vectors, with exact cosines for the rows returned.
 
-    Cells are trained on the snapshot and every row is assigned its cell. Each
-    question probes cells nearest first until they hold ``num_candidates`` rows
-    (default twice its own k), then the exact cosine is computed for those rows only.
-    Without ``num_candidates``, at least as many cells are probed as hold
-    ``SEARCH_RECALL`` of the exact hits of a sample of the questions.
+    The latest snapshot is indexed at ``index_uri``, which later calls search without building it again; without one the
+    index serves this call alone. As many nearest cells are searched as held ``SEARCH_RECALL`` of the exact hits of a sample
+    of the questions when the index was built. ``num_candidates`` rows per question (default twice its own k) are compared
+    exactly.
     """
-    index, cents, sizes = build_cell_index(spark, root, None, num_candidates or 20)
-    qs = question_vectors(spark, root)
-    qs = qs.withColumn("_budget", F.lit(int(num_candidates)) if num_candidates else 2 * F.col("k"))
-    if num_candidates is None:
-        measured = ops_search.probes_for_recall(qs.filter("k > 0"), index, cents, ["ask_id"], HIT_COLS, "qvec", "cvec", "k", SEARCH_RECALL)
-        n_probe = max(n_probe, measured)
-    hits = knn_cells(qs, index, cents, ["ask_id"], HIT_COLS, "qvec", "cvec", "k",
-                     n_probe, cell_sizes=sizes, num_candidates="_budget")
-    return with_score(hits)
+    questions = question_vectors(spark, root)
+    index = CodedIndex(spark, index_uri or work_dir(spark, "coded-index"))
+    if not index.complete:
+        index.build(snapshot_candidates(spark, root), HIT_COLS, "embedding", questions, SEARCH_RECALL)
+    questions = questions.withColumn("candidates", F.lit(num_candidates).cast("int") if num_candidates else 2 * F.col("k"))
+    return with_score(index.search(questions, "ask_id", HIT_COLS, candidates="candidates"))
 
 
 def recall_at_k(approx: DataFrame, exact: DataFrame) -> DataFrame:
