@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from ragloom.functions.listing import date_in_key, size_label, under_prefix
 from ragloom.sources.shipping import ship_package
+from ragloom.sources.snapshots import embedding_checkpoint
+from ragloom.sources.tables import checkpointed
 
 SNAPSHOT_FOLDER = r"^llm/(\d{4}-\d{2}-\d{2})/llm_em\.parquet/"
 DATED_FOLDER = r"^llm/(\d{4}-\d{2}-\d{2})/"
@@ -87,6 +89,33 @@ def expire_manifest(listing: DataFrame, prefix: str, cutoff: str | dt.date) -> D
     ).select("key", "size", "last_modified")
 
 
+class ObjectStore:
+    """A store that can delete objects. Clients of real stores subclass it; tasks get a pickled copy."""
+
+    def delete(self, keys: list[str]) -> dict[str, str]:
+        """Delete objects by their full keys and return the error of each that is still there. An absent key is no error."""
+        raise NotImplementedError
+
+
+def apply_expire_manifest(manifest: DataFrame, store: ObjectStore, report_uri: str, batch: int = 1000) -> DataFrame:
+    """Delete the planned objects from ``store`` in parallel and report each: ``key, deleted, error``.
+
+    The plan is fixed before the first deletion, since it may come from a listing that the deletions change. Every object
+    goes by its own key, never with a folder. Applying a plan again, as a retried task does, changes nothing more.
+    """
+    ship_package(manifest.sparkSession)
+    plan = checkpointed(manifest.select("key").distinct())
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for at in range(0, len(pdf), batch):
+                keys = pdf["key"].iloc[at:at + batch].tolist()
+                errors = store.delete(keys)
+                yield pd.DataFrame({"key": keys, "deleted": [k not in errors for k in keys], "error": [errors.get(k) for k in keys]})
+
+    return embedding_checkpoint(plan.mapInPandas(run, "key STRING, deleted BOOLEAN, error STRING"), report_uri)
+
+
 def apply_copy_manifest(manifest: DataFrame, src_root: str, dst_root: str) -> DataFrame:
     """Copy each planned object from ``src_root/src_key`` to ``dst_root/dst_key`` in parallel.
 

@@ -111,6 +111,11 @@ def expire_files_manifest(spark: SparkSession, root: str, prefix: str = "llm/",
     return ops.expire_manifest(listing(spark, root), prefix, cutoff)
 
 
+def expire_objects(objects: DataFrame, store: ops.ObjectStore, report_uri: str, prefix: str = "llm/", cutoff: str = "2025-04-01") -> DataFrame:
+    """Delete from ``store`` what :func:`expire_files_manifest` plans for its listing ``objects``; one row per deleted key."""
+    return ops.apply_expire_manifest(ops.expire_manifest(objects, prefix, cutoff), store, report_uri)
+
+
 def listing_bytes_by_date(spark: SparkSession, root: str) -> DataFrame:
     """Objects and bytes used by each dated snapshot folder."""
     return ops.bytes_by_date(listing(spark, root))

@@ -1,17 +1,21 @@
 """Semicolon-separated corpus files with quoted, multi-line text.
 
-A record may span lines, so a line alone doesn't tell whether it begins one. Quotes do:
-outside a record's quoted fields their number so far is even. Every split of a file
-counts its quotes, the splits' sums tell each split how it begins, and lines are then
-joined into records in parallel, however large the file is.
+A record may span lines, so a line alone doesn't tell whether it begins one. Reading from left to right, a line begins
+either a record or within a quoted field. Every split of a file is read for both cases at once and ends in one state for
+each. Joined in order, these tell how each split really begins, and lines become records in parallel, however large the
+file is. Quotes count as Spark's own reader counts them: only at the start of a field do they open one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from ragloom.sources.shipping import ship_package
 from ragloom.sources.snapshots import parquet_sink
 
 CORRUPT = "_corrupt_record"
@@ -19,32 +23,76 @@ CORRUPT = "_corrupt_record"
 _EMPTY_MARK = "\u0000\u0001empty\u0001\u0000"
 
 
-def csv_records(spark: SparkSession, path: str) -> DataFrame:
+def ends_quoted(line: str, sep: str, quoted: bool) -> bool:
+    """Whether a quoted field is open at the end of a line that begins within one or not.
+
+    A quote in a quoted field ends it unless it is doubled; what follows up to the separator belongs to the field. A
+    quote within an unquoted field is an ordinary character.
+    """
+    at = 0
+    while True:
+        if not quoted and line.startswith('"', at):
+            quoted, at = True, at + 1
+        if quoted:
+            at = line.find('"', at)
+            if at < 0:
+                return True
+            if line.startswith('"', at + 1):
+                at += 2
+                continue
+            quoted = False
+        at = line.find(sep, at)
+        if at < 0:
+            return False
+        at += len(sep)
+
+
+def _read_both_ways(sep: str):
+    """Per line, how many records its split has begun so far, and whether a quoted field is open after it, in either case."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split, inside, begun = None, [False, True], [0, 0]
+        for batch in batches:
+            out = {"begun_if_outside": [], "begun_if_inside": [], "open_if_outside": [], "open_if_inside": []}
+            for file, block, line in zip(*(batch[name].to_pylist() for name in ("file", "block", "value"))):
+                if (file, block) != split:
+                    split, inside, begun = (file, block), [False, True], [0, 0]
+                begun = [n + (not quoted) for n, quoted in zip(begun, inside)]
+                if '"' in line:
+                    inside = [ends_quoted(line, sep, quoted) for quoted in inside]
+                for name, value in zip(out, (*begun, *map(int, inside))):
+                    out[name].append(value)
+            for name, values in out.items():
+                batch = batch.append_column(name, pa.array(values, pa.int64()))
+            yield batch
+
+    return read
+
+
+def csv_records(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
     """The records of all files at ``path`` as text: ``file, record_no, record``, the header as record 0.
 
-    Quotes may only stand around fields and, doubled, within them. Empty lines between
-    records are left out.
+    Empty lines between records are left out.
     """
+    ship_package(spark)
     lines = spark.read.option("lineSep", "\n").text(path).select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"), "value",
-        (F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))).alias("quotes"))
-    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    split = Window.partitionBy("file", "block").orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
-
-    def starts(quotes_before: F.Column) -> F.Column:
-        return (F.coalesce(quotes_before, F.lit(0)) % 2 == 0).cast("long")
-
-    counted = lines.withColumn("before", F.coalesce(F.sum("quotes").over(split), F.lit(0)))
-    # A split begins inside a record or outside; it has one number of record starts for each case.
-    blocks = counted.groupBy("file", "block").agg(
-        F.sum("quotes").alias("quotes"), F.sum(starts(F.col("before"))).alias("if_even"), F.sum(starts(F.col("before") + 1)).alias("if_odd"))
-    blocks = blocks.withColumn("quotes_before", F.coalesce(F.sum("quotes").over(earlier), F.lit(0)))
-    own = F.when(F.col("quotes_before") % 2 == 0, F.col("if_even")).otherwise(F.col("if_odd"))
-    blocks = blocks.withColumn("own", own).select(
-        "file", "block", "quotes_before", F.coalesce(F.sum("own").over(earlier), F.lit(0)).alias("records_before"))
-    begun = F.sum(starts(F.col("before") + F.col("quotes_before"))).over(split.rowsBetween(Window.unboundedPreceding, 0))
-    numbered = counted.join(blocks, ["file", "block"]).withColumn("record_no", F.col("records_before") + begun - 1)
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"), "value")
+    counts = "begun_if_outside bigint, begun_if_inside bigint, open_if_outside bigint, open_if_inside bigint"
+    read = lines.mapInArrow(_read_both_ways(sep), f"file string, block bigint, line bigint, value string, {counts}")
+    blocks = read.groupBy("file", "block").agg(
+        F.max_by(F.struct("open_if_outside", "open_if_inside"), "line").alias("end"), F.max("begun_if_outside").alias("if_outside"), F.max("begun_if_inside").alias("if_inside"))
+    in_order = Window.partitionBy("file").orderBy("block")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    # A split ends in a state of its own, or keeps or turns the one it began in. So a split begins in the last such state
+    # before it, turned as often as splits since then turned it.
+    fixed, turns = F.col("end.open_if_outside") == F.col("end.open_if_inside"), F.col("end.open_if_outside") > F.col("end.open_if_inside")
+    blocks = blocks.withColumn("turned", F.sum(turns.cast("long")).over(in_order))
+    blocks = blocks.withColumn("last", F.last(F.when(fixed, F.struct(F.col("end.open_if_outside").alias("open"), "turned")), ignorenulls=True).over(earlier))
+    before = F.coalesce(F.lag("turned").over(in_order), F.lit(0))
+    inside = (F.coalesce("last.open", F.lit(0)) + before - F.coalesce("last.turned", F.lit(0))) % 2 == 1
+    blocks = blocks.select("file", "block", inside.alias("inside"), F.when(inside, F.col("if_inside")).otherwise(F.col("if_outside")).alias("own"))
+    blocks = blocks.select("file", "block", "inside", F.coalesce(F.sum("own").over(earlier), F.lit(0)).alias("records_before"))
+    begun = F.when(F.col("inside"), F.col("begun_if_inside")).otherwise(F.col("begun_if_outside"))
+    numbered = read.join(blocks, ["file", "block"]).withColumn("record_no", F.col("records_before") + begun - 1)
     parts = F.array_sort(F.collect_list(F.struct("block", "line", "value")))
     records = numbered.groupBy("file", "record_no").agg(F.array_join(parts["value"], "\n").alias("record"))
     return records.withColumn("record", F.regexp_replace("record", r"\r\z", "")).filter("record <> ''")
@@ -66,7 +114,7 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = N
         declared = spark.createDataFrame([], schema).schema if isinstance(schema, str) else schema
         parsed = StructType([*declared.fields, StructField(CORRUPT, StringType(), True)])
         options |= {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
-    rows = csv_records(spark, path).filter("record_no > 0")
+    rows = csv_records(spark, path, sep).filter("record_no > 0")
     df = rows.select(F.from_csv("record", parsed.toDDL(), options | {"lineSep": "\n"}).alias("row")).select("row.*")
     for f in declared.fields:
         if isinstance(f.dataType, StringType):

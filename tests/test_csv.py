@@ -1,6 +1,9 @@
 """Semicolon-separated files with quoted, multi-line text: nothing lost, however the file is split."""
 
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
 from ragloom.sources.csv import csv_records, csv_scan, csv_to_parquet
 
@@ -52,3 +55,20 @@ def test_unreadable_records_are_kept_apart(spark, tmp_path):
 def test_types_are_inferred_without_a_schema(spark, tmp_path):
     got = csv_scan(spark, written(tmp_path / "in", [(1, 2, "a\nb")]))
     assert dict(got.dtypes) == {"answer_id": "int", "thread_id": "int", "text": "string"} and got.count() == 1
+
+
+def by_spark(spark, path):
+    options = {"sep": ";", "quote": '"', "escape": '"', "multiLine": True, "header": True, "mode": "PERMISSIVE", "lineSep": "\n"}
+    return spark.read.options(**options).schema("a STRING, b STRING, c STRING").csv(path)
+
+
+def test_stray_quotes_read_as_by_sparks_own_reader(spark, tmp_path, split_bytes):
+    """Deliberately untidy records: quotes inside unquoted fields, text after a closing quote, lines within quotes."""
+    draw = random.Random(11)
+    fields = ['5" pipe', 'x', '"a;b"', '"say ""hi"""', '"two\nlines"', 'an "aside" here', '"two ""\n"" lines;"', "", "it''s", '"end"ing', '7"', '"\n\n"', "plain text"]
+    for trial in range(3):
+        records = [";".join(["r" + str(k), *draw.choices(fields, k=2)]) for k in range(60)]
+        (tmp_path / f"{trial}.csv").write_text("a;b;c\n" + "\n".join(records) + "\n")
+        path = str(tmp_path / f"{trial}.csv")
+        own = csv_scan(spark, path, "a STRING, b STRING, c STRING").select("a", *[F.nullif(c, F.lit("")) for c in ("b", "c")])
+        assert sorted(map(tuple, own.collect()), key=str) == sorted(map(tuple, by_spark(spark, path).collect()), key=str)
