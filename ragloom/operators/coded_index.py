@@ -7,6 +7,9 @@ piece is replaced by the number of the nearest of 256 learned words (product qua
 A question is compared with the codes in its nearest cells, through a table of its products with all words, and only the
 best candidates are compared exactly. Neither building nor searching sends anything to the driver, or to all tasks, that
 grows with the number of vectors.
+
+Cells also make exact searches cheaper. A cell's vectors lie within some angle of its centre, so none of them is nearer to a
+question than the centre's angle less that one. Cells that can't hold a better hit than those already found are skipped.
 """
 
 from __future__ import annotations
@@ -38,6 +41,8 @@ SHARED_CELLS = 4_096
 #: Questions on which the number of cells to search is measured, and cells that are considered for one.
 MEASURED = 256
 MOST_PROBES = 1_024
+#: Room for rounding when angles are compared.
+ROUNDING = 1e-5
 
 
 def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -104,8 +109,27 @@ def _split_cell(table: pa.Table) -> pa.Table:
 def _into_children(rows: pa.Table, split: pa.Table) -> pa.Table:
     if not rows.num_rows or not split.num_rows:
         return rows.drop_columns("part").slice(0, 0) if not rows.num_rows else rows.drop_columns("part")
-    child = np.argmax(unit_rows(rows["vector"]) @ unit_rows(split["centre"]).T, axis=1)
-    return rows.set_column(rows.column_names.index("cell"), "cell", split["cell"].take(pa.array(child))).drop_columns("part")
+    units, centre = unit_rows(rows["vector"]), unit_rows(split["centre"])
+    child = np.argmax(units @ centre.T, axis=1)
+    units, centre = (m / np.linalg.norm(m, axis=1, keepdims=True) for m in (units.astype(np.float64), centre.astype(np.float64)))
+    angle = np.arccos(np.clip((units * centre[child]).sum(axis=1), -1, 1))
+    rows = rows.drop_columns("part")
+    for name, values in (("cell", split["cell"].take(pa.array(child))), ("angle", pa.array(angle))):
+        rows = rows.set_column(rows.column_names.index(name), name, values)
+    return rows
+
+
+def _open_cells(asks: pa.Table, cells: pa.Table) -> pa.Table:
+    """The cells that may hold a vector at least as near to a question as ``least``, its k-th best cosine so far."""
+    if not asks.num_rows or not cells.num_rows:
+        return pa.table({"ask": pa.array([], pa.int64()), "cell": pa.array([], pa.int64())})
+    units, centre = (m / np.linalg.norm(m, axis=1, keepdims=True) for m in (unit_rows(t[n]).astype(np.float64) for t, n in ((asks, "qvec"), (cells, "centre"))))
+    found = []
+    for at in range(0, len(units), 1024):
+        nearest = np.arccos(np.clip(units[at:at + 1024] @ centre.T, -1, 1)) - cells["reach"].to_numpy()
+        found.append(np.argwhere(np.cos(np.maximum(nearest - ROUNDING, 0)) >= asks["least"].to_numpy()[at:at + 1024, None]) + [at, 0])
+    ask, cell = np.concatenate(found).T
+    return pa.table({"ask": asks["ask"].take(pa.array(ask)), "cell": cells["cell"].take(pa.array(cell))})
 
 
 def _with_cosines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,7 +174,7 @@ class CodedIndex:
         how many cells a search must look into to meet the share ``recall`` of their exact hits. Without them it is one cell.
         """
         numbered = rows.select(*ids, F.col(vector).alias("vector")).withColumn("row", F.monotonically_increasing_id())
-        known = self._write(numbered.withColumn("cell", F.lit(0).cast("bigint")), "level=0")
+        known = self._write(numbered.withColumn("cell", F.lit(0).cast("bigint")).withColumn("angle", F.pi()), "level=0")
         count, level = known.count(), 0
         self._write(_sampled(known, max(1, count)).groupBy("cell").applyInArrow(_learn_words, "piece int, words array<array<float>>"), "words")
         splits = []
@@ -181,7 +205,8 @@ class CodedIndex:
             self._write(entries.repartitionByRange("cell").sortWithinPartitions("branch", "cell"), "entries", "branch")
             made = functools.reduce(DataFrame.unionByName, splits)
             parents = made.select(F.col("parent").alias("cell")).distinct()
-            self._write(made.select("cell", "centre").join(parents, "cell", "left_anti"), "cells")
+            reach = self.read("entries").groupBy("cell").agg(F.max("angle").alias("reach"))
+            self._write(made.select("cell", "centre").join(parents, "cell", "left_anti").join(reach, "cell"), "cells")
             probes = self._measured(questions, recall) if questions is not None else 1
         self._write(self.spark.range(1, numPartitions=1).select(F.lit(probes).alias("probes")), "probes")
 
@@ -289,3 +314,28 @@ class CodedIndex:
         exact = pairs.mapInArrow(_with_cosines, StructType([*pairs.schema.fields, StructField("cosine", DoubleType())]))
         ranked = Window.partitionBy("ask").orderBy(F.desc("cosine"), *[F.desc_nulls_last(i) for i in ids])
         return exact.withColumn("rank", F.row_number().over(ranked)).filter(F.col("rank") <= F.col("k")).select(qid, "rank", *ids, "cosine")
+
+    def open_cells(self, questions: DataFrame, qid: str, ids: Sequence[str], k: str = "k") -> DataFrame:
+        """Each question once for each ``cell`` that may hold one of its ``k`` exact best entries.
+
+        An approximate search says how near the k-th hit is at least. Questions and cells meet in blocks of both.
+        """
+        hits = self.search(questions, qid, ids, k).join(questions.select(qid, F.col(k).alias("wanted")), qid)
+        least = hits.groupBy(qid).agg(F.min(F.when(F.col("rank") == F.col("wanted"), F.col("cosine"))).alias("least"))
+        asks = checkpointed(questions.filter(F.col(k) > 0).join(least, qid, "left").withColumns(
+            {"least": F.coalesce(F.col("least") - ROUNDING, F.lit(-1.0)), "ask": F.monotonically_increasing_id()}))
+        cells = self.read("cells").select("cell", "centre", "reach")
+        parts = {"asks": 1 + asks.count() // (1 << 14), "cells": 1 + cells.count() // (1 << 12)}
+        dealt = lambda df, own, key, other: (df.withColumn(f"{own}_part", F.pmod(F.xxhash64(key), F.lit(parts[own])))
+                                             .withColumn(f"{other}_part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(parts[other] - 1).cast("bigint")))))
+        keys = ["asks_part", "cells_part"]
+        found = (dealt(asks.select("ask", "qvec", "least"), "asks", "ask", "cells").groupBy(*keys)
+                 .cogroup(dealt(cells, "cells", "cell", "asks").groupBy(*keys)).applyInArrow(_open_cells, "ask bigint, cell bigint"))
+        return found.join(asks.drop("least"), "ask").drop("ask")
+
+    def search_exactly(self, questions: DataFrame, qid: str, ids: Sequence[str], k: str = "k") -> DataFrame:
+        """The exact best ``k`` entries of each question, as :func:`knn_join` finds them, without comparing it with cells
+        that can't hold any of them. Questions have one vector each."""
+        if not exists(self.spark, f"{self.uri}/cells"):
+            return knn_join(questions, self.read("entries"), [qid], ids, "qvec", "vector", k)
+        return knn_join(checkpointed(self.open_cells(questions, qid, ids, k)), self.read("entries"), [qid], ids, "qvec", "vector", k, group_q=["cell"], group_c=["cell"])

@@ -65,6 +65,14 @@ def test_one_question_reads_only_its_cells(index, clustered):
     assert len(read.inputFiles()) > 0 and "PartitionFilters: [branch" in read._jdf.queryExecution().toString()
 
 
+def test_exact_search_skips_cells_and_finds_the_same(index, clustered):
+    vectors, asks = clustered
+    hits = lambda df: {(r["ask_id"], r["rank"], r["answer_id"]) for r in df.collect()}
+    assert hits(index.search_exactly(asks, "ask_id", IDS)) == hits(knn_join(asks, vectors, ["ask_id"], IDS, "qvec", "v", "k"))
+    compared = index.open_cells(asks, "ask_id", IDS).join(index.read("entries").select("cell"), "cell").count()
+    assert compared < 0.5 * asks.filter("k > 0").count() * vectors.count()
+
+
 def test_distributed_search_for_cells_matches_the_shared_one(index, clustered, monkeypatch):
     asks = clustered[1].withColumn("ask", F.col("ask_id"))
     found = lambda: {(r["ask"], r["place"], r["cell"]) for r in index.nearest(asks, 3).collect()}
