@@ -66,7 +66,8 @@ class RunLock:
 
     The file holds the run's own mark, and the run renews it every ``renewed_every`` for as
     long as it lives. Only a lock that went ``stale_after`` without renewal belongs to a run
-    that died, and is taken over. A run removes the lock only while it is still its own.
+    that died, and is taken over: of several runs that find it, the one goes on that first creates the
+    claim named for the dead run's mark. A run removes the lock only while it is still its own.
     """
 
     def __init__(self, spark: SparkSession, uri: str, stale_after: dt.timedelta = dt.timedelta(minutes=15),
@@ -77,14 +78,27 @@ class RunLock:
     def is_own(self) -> bool:
         return read_text(self.spark, self.uri) == self.mark
 
+    def _is_held(self, uri: str) -> bool:
+        renewed_at = modified_at(self.spark, uri)
+        return renewed_at is not None and dt.datetime.now(dt.timezone.utc) - renewed_at < self.stale_after
+
+    def check(self) -> None:
+        """Stop a run that has lost its lock, before it writes anything more."""
+        if not self.is_own():
+            raise RuntimeError(f"another run took over {self.uri}")
+
     def _renew(self) -> None:
         while not self.released.wait(self.renewed_every.total_seconds()) and self.is_own():
             write_text(self.spark, self.uri, self.mark, overwrite=True)
 
     def __enter__(self):
         if not write_text(self.spark, self.uri, self.mark):
-            renewed_at = modified_at(self.spark, self.uri)
-            if renewed_at is not None and dt.datetime.now(dt.timezone.utc) - renewed_at < self.stale_after:
+            found, claimed = self.uri, False
+            while not claimed and not self._is_held(found):
+                claim = f"{self.uri}.{read_text(self.spark, found)}"
+                claimed = write_text(self.spark, claim, self.mark)
+                found = claim  # whoever claimed it before may have died as well
+            if not claimed or self._is_held(self.uri):
                 raise RuntimeError(f"another run holds {self.uri}")
             write_text(self.spark, self.uri, self.mark, overwrite=True)
         self.renewal = threading.Thread(target=self._renew, daemon=True)
@@ -122,10 +136,11 @@ def run_daily(
     embedder = embedder or HashingEmbedder(128)
     day = as_date(exec_date).isoformat()
     base = base_uri.rstrip("/")
-    with RunLock(spark, f"{base}/_run.lock"):
+    with RunLock(spark, f"{base}/_run.lock") as lock:
         snap_uri = f"{base}/llm/{day}/llm_em.parquet"
         rows = snapshot_rows(spark.read.parquet(corpus_uri), day, keywords, embedder)
         parquet_sink(rows, snap_uri)
+        lock.check()
         stored = spark.read.parquet(snap_uri).withColumn("model", F.lit(embedder.name))
         index = ParquetIndex(spark, f"{base}/index")
         index.create(index_name, embedder.name, embedder.dim)
@@ -133,6 +148,7 @@ def run_daily(
         if cells and index.centroids() is None:
             centroids, _ = train_cells(valid_vectors(good, "embedding"), "embedding", int(cells), least_gain=SEARCH_GAIN)
             index.set_cells(centroids)
+        lock.check()
         index.send(good, AcceptAllSink(), f"{base}/index/_loads/{day}", pause_s=0.0)
     return index
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import threading
 import time
 
 import numpy as np
@@ -58,6 +59,31 @@ def test_a_lock_is_renewed_and_only_removed_by_its_holder(spark, tmp_path):
     assert (tmp_path / "run.lock").read_text() == "someone else"
 
 
+def test_one_run_takes_over_a_dead_lock(spark, tmp_path):
+    uri, moment = str(tmp_path / "run.lock"), dt.timedelta(seconds=1)
+    write_text(spark, uri, "dead run")
+    time.sleep(1.5)
+    start, entered, refused = threading.Barrier(6), [], []
+
+    def run():
+        lock = RunLock(spark, uri, stale_after=moment, renewed_every=dt.timedelta(seconds=0.2))
+        start.wait()
+        try:
+            entered.append(lock.__enter__())
+        except RuntimeError as error:
+            refused.append(error)
+
+    runs = [threading.Thread(target=run) for _ in range(6)]
+    [r.start() for r in runs]
+    [r.join() for r in runs]
+    assert len(entered) == 1 and len(refused) == 5
+    entered[0].check()
+    write_text(spark, uri, "someone else", overwrite=True)
+    with pytest.raises(RuntimeError):
+        entered[0].check()
+    entered[0].__exit__()
+
+
 class CountingEmbedder(HashingEmbedder):
     """Counts embedded texts in a file that all workers append to."""
 
