@@ -6,7 +6,7 @@ Layout under the index folder:
   absent; a load whose model or dimension differs is rejected.
 * ``data/full=<n>/`` all entries, and ``data/merge=<n>/`` the entries of one later merge.
   Readers take the highest complete full version and let the merges after it replace
-  entries of the same identity. A merge so costs what it brings, not the size of the
+  entries of the same identity; one merged without a vector deletes them. A merge so costs what it brings, not the size of the
   index; every ``MERGES_KEPT`` merges the next one writes a full version. A load that
   fails leaves no half-written index. ``append`` adds files to the current full version.
 * ``_cells/`` optional cell centroids (k x dim). Once set, every load assigns each
@@ -29,6 +29,7 @@ from ragloom.operators.cells import assign_cells
 from ragloom.operators.loader import Sink, run_bulk_load
 from ragloom.operators.search import knn_cells, knn_join, probes_for_recall
 from ragloom.sources.storage import exists, list_names
+from ragloom.sources.tables import checkpointed
 
 IDENTITY = ["answer_id", "chunk_no", "chunk"]
 ENTRY_COLS = IDENTITY + ["em"]
@@ -101,6 +102,25 @@ def newest_per_identity(entries: DataFrame, order_col: str | None = None) -> Dat
     return best.select(*ENTRY_COLS)
 
 
+def differences(index: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Identities whose entries in ``index`` aren't just the one of ``wanted``: ``IDENTITY, em, copies, action``.
+
+    ``em`` is the vector to store (null for a deletion) and ``copies`` the number of entries now. ``action`` is ``insert``,
+    ``delete``, ``replace`` (a copy has another vector) or ``trim`` (all copies are right, but there are several). Both sides
+    are counted in one aggregation, so an identity with very many copies is reduced before the shuffle.
+    """
+    held = index.select(*IDENTITY, F.col("em").alias("held"), F.lit(None).cast("array<double>").alias("em"))
+    new = wanted.select(*IDENTITY, F.lit(None).cast("array<double>").alias("held"), "em")
+    both = held.unionByName(new).groupBy(*IDENTITY).agg(
+        F.count("held").alias("copies"), F.min("held").alias("least"), F.max("held").alias("greatest"), F.max("em").alias("em"))
+    action = (
+        F.when(F.col("copies") == 0, "insert")
+        .when(F.col("em").isNull(), "delete")
+        .when((F.col("least") != F.col("em")) | (F.col("greatest") != F.col("em")), "replace")
+        .when(F.col("copies") > 1, "trim")
+    )
+    return both.select(*IDENTITY, "em", "copies", action.alias("action")).filter("action IS NOT NULL")
+
 
 class ParquetIndex:
     """A vector index kept as Parquet folders below ``uri``."""
@@ -172,6 +192,7 @@ class ParquetIndex:
         brought = functools.reduce(DataFrame.unionByName, [m.select(*cols, F.lit(n).alias("n")) for n, m in enumerate(merges)])
         values = cols[len(IDENTITY):]
         newest = brought.groupBy(*IDENTITY).agg(F.max_by(F.struct(*values), "n").alias("newest")).select(*IDENTITY, "newest.*")
+        newest = newest.filter("em IS NOT NULL")
         kept = full.select(*cols).alias("c").join(brought.select(*IDENTITY).alias("i"), _same_identity("c", "i"), "left_anti")
         return kept.unionByName(newest)
 
@@ -188,7 +209,8 @@ class ParquetIndex:
             df.select(*ENTRY_COLS).write.option("compression", "zstd").mode(mode).parquet(f"{self.uri}/data/{folder}")
             return
         if "cell" not in df.columns:
-            df = assign_cells(df.select(*ENTRY_COLS), cents, "em")
+            placed = assign_cells(df.filter("em IS NOT NULL").select(*ENTRY_COLS), cents, "em").select(*ENTRY_COLS, "cell")
+            df = placed.unionByName(df.filter("em IS NULL").select(*ENTRY_COLS, F.lit(-1).alias("cell")))
         rows = df.select(*ENTRY_COLS, "cell").hint("rebalance", "cell")
         rows.write.option("compression", "zstd").mode(mode).partitionBy("cell").parquet(f"{self.uri}/data/{folder}")
 
@@ -206,9 +228,31 @@ class ParquetIndex:
         elif mode == "overwrite" or not loads:
             self._write(newest_per_identity(entries), f"full={following}")
         else:
-            self._write(newest_per_identity(entries), f"merge={following}")
-            if len(loads) > MERGES_KEPT:
-                self._write(self.read(with_cells=True), f"full={following + 1}")
+            self._merge(newest_per_identity(entries))
+
+    def _merge(self, entries: DataFrame) -> None:
+        """Let one entry per identity replace the stored ones; one without a vector only deletes them."""
+        loads = self._loads()
+        following = loads[-1][0] + 1
+        self._write(entries, f"merge={following}")
+        if len(loads) > MERGES_KEPT:
+            self._write(self.read(with_cells=True), f"full={following + 1}")
+
+    def repair(self, entries: DataFrame) -> DataFrame:
+        """Make the index hold exactly ``entries``, one for each identity, and write only what differs.
+
+        Returns the writes (see :func:`differences`). The index is compared again afterwards, and what still differs raises an error.
+        """
+        wanted = newest_per_identity(entries)
+        writes = checkpointed(differences(self.entries(), wanted))
+        if not writes.isEmpty():
+            if self._loads():
+                self._merge(writes)
+            else:
+                self._write(writes, "full=0")
+            if not differences(self.entries(), wanted).isEmpty():
+                raise RuntimeError(f"index {self.uri} changed during its repair")
+        return writes.select(*IDENTITY, "copies", "action")
 
     def remove_answers(self, answer_ids: DataFrame) -> None:
         """Write the index anew without the entries of the given ``answer_id`` values; entries without an id stay."""

@@ -203,6 +203,12 @@ def stale_index_rows(spark: SparkSession, root: str) -> DataFrame:
     return stale.alias("s").join(held.alias("h"), cond).select(*[F.col(f"s.{c}") for c in IDENTITY], F.col("h.last_date"))
 
 
+def repair_index(index: ParquetIndex, snapshots: DataFrame, exec_date) -> DataFrame:
+    """Make an index that lost batches, kept dropped chunks or holds copies match one snapshot; returns the writes it took."""
+    meta = index.metadata()
+    return index.repair(index_entries(loadable_rows(snapshots, meta["model"], meta["dim"], as_date(exec_date))))
+
+
 def snapshot_delta(spark: SparkSession, root: str, old_date=None, new_date=None) -> DataFrame:
     """Chunks added, removed or re-embedded between two snapshot dates (default the two latest).
 

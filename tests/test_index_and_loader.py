@@ -168,3 +168,23 @@ def test_the_index_holds_exactly_the_rows_reported_as_loaded(spark, tmp_path):
     assert sorted(r["answer_id"] for r in index.entries().collect()) == [1, 3, 5, 7, big]
     totals = report.agg(F.sum("n_rows"), F.sum("n_failed")).first()
     assert tuple(totals) == (10, 5)
+
+
+@pytest.mark.parametrize("cells", [None, [[1.0, 0.0], [0.0, 1.0]]], ids=["plain", "cells"])
+def test_a_repair_writes_only_what_differs(spark, tmp_path, cells):
+    schema = "answer_id BIGINT, chunk_no INT, chunk STRING, em ARRAY<DOUBLE>"
+    index = ParquetIndex(spark, str(tmp_path / "index"))
+    index.create("t", "m", 2)
+    if cells:
+        index.set_cells(cells)
+    right, twice, moved = (1, 0, "right", [1.0, 0.0]), (None, None, "twice", [0.0, 1.0]), (3, 0, "moved", [1.0, 1.0])
+    held = [right, twice, twice, moved, (3, 0, "moved", [5.0, 1.0]), (4, 0, "gone", [1.0, 0.0]), (4, 0, "gone", [1.0, 0.0])]
+    index.load(spark.createDataFrame(held, schema), "append")
+    wanted = [right, twice, moved, (5, 0, "lost", [2.0, 1.0])]
+    writes = index.repair(spark.createDataFrame(wanted, schema))
+    assert {(r["chunk"], r["copies"], r["action"]) for r in writes.collect()} == {
+        ("twice", 2, "trim"), ("moved", 2, "replace"), ("gone", 2, "delete"), ("lost", 0, "insert")}
+    assert spark.read.parquet(f"{index.uri}/data/merge=1").count() == 4
+    assert sorted(map(tuple, index.entries().collect()), key=str) == sorted(wanted, key=str)
+    assert index.repair(spark.createDataFrame(wanted, schema)).isEmpty()
+    assert index.repair(spark.createDataFrame([], schema)).count() == 4 and index.entries().isEmpty()
