@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,21 +12,26 @@ from ragloom.sources.versioned import VersionedTable
 ANSWER_COLS = ["answer_id", "thread_id", "text", "votes", "posted_at", "ingested_at"]
 
 
-def latest_versions(rows: DataFrame) -> DataFrame:
-    """One row per ``answer_id``: latest ``ingested_at``, then larger votes, then larger text.
-
-    Nulls rank lowest. The choice depends only on the set of rows, so applying
-    arrivals in any order or batching, or twice, gives the same table. ``max_by``
-    aggregates map-side, so a much re-crawled answer is reduced before the shuffle.
-    """
-    order = F.struct(
+def version_order() -> F.Column:
+    """What ranks the versions of an answer: latest ``ingested_at``, then larger votes, then larger text; nulls lowest."""
+    return F.struct(
         F.col("ingested_at"),
         F.col("votes").isNotNull(), F.col("votes"),
         F.col("text").isNotNull(), F.col("text"),
         F.col("posted_at"), F.col("thread_id"),
     )
-    best = rows.groupBy("answer_id").agg(F.max_by(F.struct(*ANSWER_COLS), order).alias("r"))
-    return best.select(*[F.col(f"r.{c}").alias(c) for c in ANSWER_COLS])
+
+
+def latest_versions(rows: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """One row per ``answer_id``, its highest by :func:`version_order`, with the columns ``also`` beside those of an answer.
+
+    The choice depends only on the set of rows, so applying
+    arrivals in any order or batching, or twice, gives the same table. ``max_by``
+    aggregates map-side, so a much re-crawled answer is reduced before the shuffle.
+    """
+    cols = [*ANSWER_COLS, *also]
+    best = rows.groupBy("answer_id").agg(F.max_by(F.struct(*cols), version_order()).alias("r"))
+    return best.select(*[F.col(f"r.{c}").alias(c) for c in cols])
 
 
 def upsert_current(table: VersionedTable, arrivals: DataFrame) -> DataFrame:

@@ -71,6 +71,26 @@ def embed_column(
     return df.mapInPandas(run, schema)
 
 
+def embed_lists(df: DataFrame, embedder: Embedder, texts_col: str, out_col: str = "vectors") -> DataFrame:
+    """Append ``out_col`` holding the embeddings of a short list of texts, in its order; a null list gets null."""
+    ship_package(df.sparkSession)
+    schema = StructType([*df.schema.fields, StructField(out_col, ArrayType(ArrayType(FloatType())), True)])
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        embedder.open()
+        step = max(1, int(embedder.batch_size))
+        for pdf in batches:
+            for start in range(0, len(pdf), step):
+                part = pdf.iloc[start:start + step].copy()
+                texts = [text for one in part[texts_col] if one is not None for text in one]
+                vectors = iter([np.asarray(vector, dtype=np.float32) for k in range(0, len(texts), step)
+                                for vector in checked_vectors(embedder, texts[k:k + step])])
+                part[out_col] = [None if one is None else [next(vectors) for _ in one] for one in part[texts_col]]
+                yield part
+
+    return df.mapInPandas(run, schema)
+
+
 def embed_chunks(chunks: DataFrame, embedder: Embedder | None = None, with_model: bool = True) -> DataFrame:
     """Embed every chunk: ``answer_id, chunk_no, chunk[, model], embedding``."""
     embedder = embedder or HashingEmbedder(128)

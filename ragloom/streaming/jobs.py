@@ -14,49 +14,65 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ragloom.functions.prompts import render_prompt
+from ragloom.functions.text import DEFAULT_KEYWORDS, chunk_pieces, contains_all, truncate
+from ragloom.operators.answers import ANSWER_COLS, latest_versions, version_order
 from ragloom.operators.chat import STOP_WORD
-from ragloom.operators.embed import embed_column, spread
+from ragloom.operators.embed import embed_column, embed_lists, spread
 from ragloom.operators.generate import generate
 from ragloom.functions.vectors import quantize
-from ragloom.operators.index import ENTRY_COLS, IDENTITY, loadable_rows
+from ragloom.operators.index import ENTRY_COLS, IDENTITY, loadable_rows, stale_entries
 from ragloom.operators.models import DigestGenerator, HashingEmbedder
 from ragloom.operators.search import assemble_context, knn_join, topn_k, valid_vectors
 from ragloom.plans.chat import chat_corpus
 from ragloom.operators import corpus as ops_corpus
+from ragloom.plans.daily import LATEST_ANSWER_VERSIONS_SQL
 from ragloom.plans.embedding import DEFAULT_EXEC_DATE
+from ragloom.plans.hash_sql import hash_embedding_ctes
 from ragloom.sources.snapshots import as_date
 from ragloom.plans.index import INDEX_DIM, INDEX_MODEL
 from ragloom.plans.search import HIT_COLS, question_vectors, snapshot_candidates
 from ragloom.sources.shipping import ship_package
 from ragloom.sources.tables import checkpointed, read_table, work_dir
-from ragloom.sources.versioned import VersionedTable
 from ragloom.streaming.chat_state import STATE_SCHEMA, output_schema, session_fold
+from ragloom.streaming.merged import MergedTable
 from ragloom.streaming.runner import read_batches, run_available, table_stream, write_batch
 
 SNAPSHOT_SCHEMA = "answer_id BIGINT, chunk_no INT, chunk STRING, embedding ARRAY<FLOAT>, exec_date DATE"
+SYNCED_SCHEMA = ("answer_id BIGINT, thread_id BIGINT, text STRING, votes BIGINT, posted_at TIMESTAMP, ingested_at TIMESTAMP, "
+                 "vectors ARRAY<ARRAY<FLOAT>>")
+
+CHUNKS_OF_CURRENT_ANSWERS_SQL = (
+    f"WITH latest AS ({LATEST_ANSWER_VERSIONS_SQL})," + """
+kc AS (SELECT answer_id, i::INT AS chunk_no, substr(text, (i * 512 + 1)::BIGINT, 512) AS chunk
+       FROM (SELECT answer_id, text, unnest(range(0, CAST(ceil(least(length(text), 5120) / 512.0) AS BIGINT))) AS i FROM latest
+             WHERE contains(text, 'game') AND contains(text, 'hardware'))),"""
+    + hash_embedding_ctes("kc", ["answer_id", "chunk_no", "chunk"], "chunk", "e")
+    + "\nSELECT answer_id, chunk_no, chunk, embedding FROM e"
+)
+
+
+def embedded_chunks(spark: SparkSession, uri: str) -> MergedTable:
+    """What :func:`start_embed_stream` keeps below ``uri``: every chunk once."""
+    return MergedTable(spark, uri, SNAPSHOT_SCHEMA, lambda rows: rows)
 
 
 def start_embed_stream(spark: SparkSession, source: DataFrame, sink: str, checkpoint: str, exec_date=DEFAULT_EXEC_DATE, trigger=None):
     """Chunk and embed answers as their files arrive into the snapshot at ``sink``.
 
-    Kept answers are cut into chunks, and a stateful ``dropDuplicates`` on the chunk
-    identity (the chunk text enters the state key as a SHA-256) lets only chunks
-    never seen before reach the embedder, so repeats and re-crawls arriving later add
-    nothing and each micro-batch costs only its own rows. There is no watermark, so
-    late rows are never dropped; the state grows with the distinct chunks. The
-    Parquet file sink commits each micro-batch once through its own log.
+    Only chunks that the snapshot lacks reach the embedder, so repeats and re-crawls
+    arriving later, however late, add nothing. What is stored is looked up in the snapshot
+    itself, in the blocks of the arriving answers; the stream keeps no state but its offsets.
     """
-    ship_package(spark)
-    kept = ops_corpus.keyword_filter(source.select("answer_id", "text"))
-    chunks = ops_corpus.chunk_text(kept, 512, 5120).withColumn("_h", F.sha2(F.col("chunk"), 256))
-    fresh = chunks.dropDuplicates(["answer_id", "chunk_no", "_h"]).drop("_h")
-    embedded = embed_column(fresh, HashingEmbedder(128), "chunk").withColumn(
-        "exec_date", F.lit(as_date(exec_date)).cast("date")
-    )
-    writer = (
-        embedded.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
-        .option("compression", "zstd").outputMode("append")
-    )
+    snapshot = embedded_chunks(spark, sink)
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        kept = ops_corpus.keyword_filter(ops_corpus.distinct_answers(batch))
+        chunks = ops_corpus.chunk_text(kept, 512, 5120).dropDuplicates(IDENTITY)
+        fresh = stale_entries(chunks, snapshot.read(batch_id, kept))
+        embedded = embed_column(fresh, HashingEmbedder(128), "chunk").withColumn("exec_date", F.lit(as_date(exec_date)))
+        snapshot.write(embedded, batch_id)
+
+    writer = source.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
@@ -65,27 +81,77 @@ def stream_embed(spark: SparkSession, root: str) -> DataFrame:
     base = work_dir(spark, "stream_embed")
     q = start_embed_stream(spark, table_stream(spark, root, "answers"), f"{base}/sink", f"{base}/checkpoint")
     run_available(q)
-    return spark.read.parquet(f"{base}/sink").select("answer_id", "chunk_no", "chunk", "embedding", "exec_date")
+    return embedded_chunks(spark, f"{base}/sink").read()
+
+
+def synced_answers(spark: SparkSession, uri: str) -> MergedTable:
+    """What :func:`start_answer_sync_stream` keeps below ``uri``: each answer's current version with its chunks' vectors."""
+    return MergedTable(spark, uri, SYNCED_SCHEMA, lambda rows: latest_versions(rows, also=["vectors"]))
+
+
+def current_pieces() -> F.Column:
+    """The chunks of an answer's text, or null where the text lacks a keyword."""
+    return F.when(contains_all("text", DEFAULT_KEYWORDS), chunk_pieces(truncate("text")))
+
+
+def start_answer_sync_stream(spark: SparkSession, source: DataFrame, uri: str, checkpoint: str, trigger=None):
+    """Keep each answer's chunks those of its current version as answers arrive.
+
+    An answer's text and vectors are one row, so a newer version takes the place of all older chunks,
+    and a deletion is a version without chunks. It stays known as such, so that an older version arriving late
+    doesn't bring the answer back. A re-crawl with the same text keeps its vectors; only changed texts are embedded.
+    """
+    answers = synced_answers(spark, uri)
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        known = answers.read(batch_id, batch).select(
+            "answer_id", version_order().alias("known_order"), F.col("text").alias("known_text"), F.col("vectors").alias("known_vectors"))
+        arrived = latest_versions(batch).withColumn("order", version_order()).join(known, "answer_id", "left")
+        newer = arrived.filter(F.col("known_order").isNull() | (F.col("order") > F.col("known_order")))
+        same = F.col("known_order").isNotNull() & F.col("text").eqNullSafe(F.col("known_text"))
+        texts = newer.select(*ANSWER_COLS, F.when(same, F.col("known_vectors")).alias("kept"), F.when(~same, current_pieces()).alias("pieces"))
+        embedded = embed_lists(texts, HashingEmbedder(128), "pieces", "made")
+        answers.write(embedded.select(*ANSWER_COLS, F.coalesce("made", "kept").alias("vectors")), batch_id)
+
+    writer = source.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def synced_chunks(spark: SparkSession, uri: str) -> DataFrame:
+    """The chunks of all current answers with their vectors."""
+    current = synced_answers(spark, uri).read().filter("vectors IS NOT NULL")
+    pairs = current.select("answer_id", F.posexplode(F.arrays_zip(current_pieces().alias("chunk"), F.col("vectors").alias("embedding"))))
+    return pairs.select("answer_id", F.col("pos").alias("chunk_no"), "col.chunk", "col.embedding")
+
+
+def stream_answer_sync(spark: SparkSession, root: str) -> DataFrame:
+    """The chunks to search, kept true to the forum as answers are posted, edited and deleted."""
+    base = work_dir(spark, "stream_answer_sync")
+    run_available(start_answer_sync_stream(spark, table_stream(spark, root, "answers"), f"{base}/answers", f"{base}/checkpoint"))
+    return synced_chunks(spark, f"{base}/answers")
+
+
+def upserted_entries(spark: SparkSession, uri: str) -> MergedTable:
+    """What :func:`start_index_upsert_stream` keeps below ``uri``: per identity the newest date's entry, then the largest vector."""
+
+    def newest(rows: DataFrame) -> DataFrame:
+        value = F.struct("exec_date", "em")
+        return rows.groupBy(*IDENTITY).agg(F.max(value).alias("newest")).select(*IDENTITY, "newest.*")
+
+    return MergedTable(spark, uri, "answer_id BIGINT, chunk_no INT, chunk STRING, exec_date DATE, em ARRAY<DOUBLE>", newest)
 
 
 def start_index_upsert_stream(spark: SparkSession, source: DataFrame, table_uri: str, checkpoint: str, trigger=None):
     """Merge loadable snapshot rows into the index as they arrive, keeping each entry's newest date.
 
-    The merge is a set operation (the newest ``exec_date`` per identity, then the
-    largest vector), so replaying a batch, or batches arriving out of date order,
-    leaves the same index.
+    A micro-batch writes only what it brings. Which entry is newest depends on the set of rows alone, so replaying a batch,
+    or batches arriving out of date order, leaves the same index.
     """
-    table = VersionedTable(spark, table_uri)
+    entries = upserted_entries(spark, table_uri)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         rows = loadable_rows(batch, INDEX_MODEL, INDEX_DIM)
-        entries = rows.select(*IDENTITY, "exec_date", quantize("embedding").alias("em"))
-        current = table.read()
-        if current is not None:
-            entries = current.select(*IDENTITY, "exec_date", "em").unionByName(entries)
-        key = F.struct(F.col("exec_date"), F.col("em"))
-        best = entries.groupBy(*IDENTITY).agg(F.max_by(F.struct("exec_date", "em"), key).alias("b"))
-        table.write(best.select(*IDENTITY, "b.exec_date", "b.em"))
+        entries.write(entries.merge(rows.select(*IDENTITY, "exec_date", quantize("embedding").alias("em"))), batch_id)
 
     writer = source.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -96,10 +162,7 @@ def stream_index_upsert(spark: SparkSession, root: str) -> DataFrame:
     base = work_dir(spark, "stream_index_upsert")
     q = start_index_upsert_stream(spark, table_stream(spark, root, "chunk_embeddings"), f"{base}/index", f"{base}/checkpoint")
     run_available(q)
-    current = VersionedTable(spark, f"{base}/index").read()
-    if current is None:
-        return spark.createDataFrame([], "answer_id BIGINT, chunk_no INT, chunk STRING, em ARRAY<DOUBLE>")
-    return current.select(*ENTRY_COLS)
+    return upserted_entries(spark, f"{base}/index").read().select(*ENTRY_COLS)
 
 
 def start_question_stream(spark: SparkSession, source: DataFrame, root: str, sink: str, checkpoint: str, trigger=None):
