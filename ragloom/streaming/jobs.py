@@ -11,12 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ragloom.functions.prompts import render_prompt
 from ragloom.functions.text import DEFAULT_KEYWORDS, chunk_pieces, contains_all, truncate
 from ragloom.operators.answers import ANSWER_COLS, latest_versions, version_order
-from ragloom.operators.chat import STOP_WORD
 from ragloom.operators.embed import embed_column, embed_lists, spread
 from ragloom.operators.generate import generate
 from ragloom.functions.vectors import quantize
@@ -33,9 +31,9 @@ from ragloom.plans.index import INDEX_DIM, INDEX_MODEL
 from ragloom.plans.search import HIT_COLS, question_vectors, snapshot_candidates
 from ragloom.sources.shipping import ship_package
 from ragloom.sources.tables import checkpointed, read_table, work_dir
-from ragloom.streaming.chat_state import STATE_SCHEMA, output_schema, session_fold
+from ragloom.streaming.chat_state import SessionAnswers, output_schema
 from ragloom.streaming.merged import MergedTable
-from ragloom.streaming.runner import read_batches, run_available, table_stream, write_batch
+from ragloom.streaming.runner import keyed_state_store, read_batches, run_available, table_stream, write_batch
 
 SNAPSHOT_SCHEMA = "answer_id BIGINT, chunk_no INT, chunk STRING, embedding ARRAY<FLOAT>, exec_date DATE"
 SYNCED_SCHEMA = ("answer_id BIGINT, thread_id BIGINT, text STRING, votes BIGINT, posted_at TIMESTAMP, ingested_at TIMESTAMP, "
@@ -204,16 +202,16 @@ def start_chat_stream(spark: SparkSession, turns: DataFrame, sink: str, checkpoi
     """
     ship_package(spark)
     cols = ["session_id", "turn", "question", "sent_at"] + (["retrieved", "hits"] if with_hits else [])
-    fold = session_fold(DigestGenerator(), with_hits, STOP_WORD)
-    answered = turns.select(*cols).groupBy("session_id").applyInPandasWithState(
-        fold, output_schema(with_hits), STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    answered = turns.select(*cols).groupBy("session_id").transformWithStateInPandas(
+        SessionAnswers(DigestGenerator(), with_hits), output_schema(with_hits), "append", "none"
     )
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, sink, batch_id)
 
     writer = answered.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    with keyed_state_store(spark):
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def answer_whole_table(spark: SparkSession, turns: DataFrame, stored: DataFrame, base: str, with_hits: bool = False) -> DataFrame:
