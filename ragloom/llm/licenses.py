@@ -27,31 +27,67 @@ PHRASES = {
     "mit": ["mit license"],
 }
 
+#: How the BSD and MIT texts end. Without it, or with other wording before it, a text isn't that licence.
+BSD_DISCLAIMER = """this software is provided by {{1-8}} as is and any express or implied warranties including but not limited to
+    the implied warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall {{1-8}} be liable
+    for any direct indirect incidental special exemplary or consequential damages including but not limited to procurement of
+    substitute goods or services loss of use data or profits or business interruption however caused and on any theory of liability
+    whether in contract strict liability or tort including negligence or otherwise arising in any way out of the use of this software
+    even if advised of the possibility of such damage"""
+MIT_DISCLAIMER = """the software is provided as is without warranty of any kind express or implied including but not limited to the
+    warranties of merchantability fitness for a particular purpose and noninfringement in no event shall the authors or copyright
+    holders be liable for any claim damages or other liability whether in an action of contract tort or otherwise arising from out of
+    or in connection with the software or the use or other dealings in the software"""
+BSD_CONDITIONS = """redistribution and use in source and binary forms with or without modification are permitted provided that the
+    following conditions are met [[1]] redistributions of source code must retain the above copyright notice this list of conditions
+    and the following disclaimer [[2]] redistributions in binary form must reproduce the above copyright notice this list of
+    conditions and the following disclaimer in the documentation and or other materials provided with the distribution"""
+
+
+def gnu_notices(license: str, version: str) -> list[str]:
+    """The notice that the GNU licences recommend for source files, and its short form."""
+    return [
+        f"""[[this {{{{1-3}}}} is free software you can redistribute it and or modify it]] under the terms of the {license} as published by
+        the free software foundation either version {version} of the license [[or at your option any later version]]""",
+        f"""[[this {{{{1-3}}}} is free software you can redistribute it and or modify it]] under the terms of the {license} version {version} as
+        published by the free software foundation""",
+        f"""[[this {{{{1-3}}}} is]] licensed under the [[terms of the]] {license} [[as published by the free software foundation]] [[either]]
+        version {version} [[of the license]] [[or at your option any later version]]"""]
+
+
+def creative_commons_notices(code: str, name: str) -> list[str]:
+    """Notices of a Creative Commons licence of version 4.0, by its short code or its full name."""
+    begin = "[[this {{1-3}} is]] licensed under [[a]] [[the]]"
+    return [f"{begin} [[creative commons {name}]] cc {code} 4 0 [[international]] [[license]]",
+            f"{begin} creative commons {name} 4 0 [[international]] [[license]]"]
+
+
 #: Notices and texts that grant a licence, by SPDX identifier; each label may have several templates.
 NOTICES = {
+    "AGPL-3.0": gnu_notices("gnu affero general public license", "3"),
     "Apache-2.0": ["""[[this {{1-3}} is]] licensed under the apache license version 2 0 [[the license you may not use
-        this file except in compliance with the license]]"""],
-    "BSD-3-Clause": ["""redistribution and use in source and binary forms with or without modification are permitted
-        provided that the following conditions are met [[1]] redistributions of source code must retain the above
-        copyright notice this list of conditions and the following disclaimer [[2]] redistributions in binary form must
-        reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation
-        and or other materials provided with the distribution [[3]] neither the name of {{1-12}} nor the names of its
-        contributors may be used to endorse or promote products derived from this software"""],
-    "CC-BY-4.0": ["""[[this {{1-3}} is]] licensed under [[a]] [[the]] [[creative commons attribution]] cc by 4 0
-        [[international]] [[license]]"""],
-    "CC-BY-NC-4.0": ["[[this {{1-3}} is]] licensed under [[a]] [[the]] cc by nc 4 0 [[international]] [[license]]"],
-    "CC-BY-SA-4.0": ["[[this {{1-3}} is]] licensed under [[a]] [[the]] cc by sa 4 0 [[international]] [[license]]"],
-    "GPL-2.0": ["""[[this {{1-3}} is]] licensed under the [[terms of the]] gnu general public license [[as published by
-        the free software foundation]] [[either]] version 2 [[or at your option any later version]]"""],
-    "GPL-3.0": ["""[[this {{1-3}} is]] licensed under the [[terms of the]] gnu general public license [[as published by
-        the free software foundation]] [[either]] version 3 [[or at your option any later version]]"""],
-    "MIT": ["""[[copyright [[c]] {{1-12}}]] permission is hereby granted free of charge to any person obtaining a copy of
+        this file except in compliance with the license]]""",
+        "apache license version 2 0 january 2004 http www apache org licenses terms and conditions for use reproduction and distribution"],
+    "BSD-2-Clause": [f"{BSD_CONDITIONS} {BSD_DISCLAIMER}"],
+    "BSD-3-Clause": [f"""{BSD_CONDITIONS} [[3]] neither the name of {{{{1-12}}}} nor the names of its contributors may be used to endorse or
+        promote products derived from this software without specific prior written permission {BSD_DISCLAIMER}"""],
+    "CC-BY-4.0": creative_commons_notices("by", "attribution"),
+    "CC-BY-NC-4.0": creative_commons_notices("by nc", "attribution noncommercial"),
+    "CC-BY-ND-4.0": creative_commons_notices("by nd", "attribution noderivatives"),
+    "CC-BY-SA-4.0": creative_commons_notices("by sa", "attribution sharealike"),
+    "GPL-2.0": gnu_notices("gnu general public license", "2"),
+    "GPL-3.0": gnu_notices("gnu general public license", "3"),
+    "LGPL-2.1": gnu_notices("gnu lesser general public license", "2 1"),
+    "LGPL-3.0": gnu_notices("gnu lesser general public license", "3"),
+    "MIT": [f"""[[copyright [[c]] {{{{1-12}}}}]] permission is hereby granted free of charge to any person obtaining a copy of
         this software and associated documentation files the software to deal in the software without restriction
         including without limitation the rights to use copy modify merge publish distribute sublicense and or sell
         copies of the software and to permit persons to whom the software is furnished to do so subject to the
         following conditions the above copyright notice and this permission notice [[including the next paragraph]]
-        shall be included in all copies or substantial portions of the software""",
+        shall be included in all copies or substantial portions of the software {MIT_DISCLAIMER}""",
         "[[this {{1-3}} is]] [[licensed]] [[released]] [[distributed]] under the [[terms of the]] mit license"],
+    "MPL-2.0": ["this source code form is subject to the terms of the mozilla public license v 2 0"],
+    "Unlicense": ["this is free and unencumbered software released into the public domain"],
 }
 
 PLACES = "struct<n_words: bigint, places: array<struct<template: string, first: bigint, end: bigint>>>"

@@ -19,8 +19,27 @@ SITE_RULES = {
     "com/de/": "block",
 }
 
-#: Words of hosts and paths that mark unwanted sites, where no site rule fits.
-BLOCKED_WORDS = ["bets", "casino", "escorts", "payday-loans", "pills", "poker", "porn", "spam", "torrents", "viagra", "warez", "xxx"]
+#: Words of hosts and paths that mark unwanted sites in any case of letters, where no site rule fits; a hyphen stands between two words.
+BLOCKED_WORDS = [
+    # gambling
+    "baccarat", "bets", "betting", "blackjack", "bookmaker", "bookmakers", "casino", "casinos", "free-spins", "jackpots", "online-slots",
+    "poker", "roulette", "slot-machine", "slot-machines", "sportsbook", "sportsbooks",
+    # adult content
+    "camgirls", "cam-girls", "escort-service", "escorts", "hentai", "hookup", "hookups", "live-sex", "milf", "nsfw", "nudes", "porn",
+    "porno", "pornography", "sex-cams", "sex-chat", "sex-videos", "webcam-girls", "xxx",
+    # medicines without prescription
+    "buy-pills", "cheap-meds", "cialis", "diet-pills", "levitra", "no-prescription", "online-pharmacy", "pills", "steroids-online",
+    "tramadol", "viagra", "xanax",
+    # loans and quick money
+    "bad-credit", "binary-options", "cash-advance", "earn-money-fast", "get-rich", "instant-loan", "instant-loans", "payday-loan",
+    "payday-loans", "work-from-home",
+    # copied and cracked works
+    "cracked-software", "free-keygen", "full-crack", "keygen", "keygens", "license-crack", "nulled", "serial-keys", "torrent", "torrents",
+    "warez",
+    # forgeries, link farms and traps
+    "buy-backlinks", "buy-followers", "buy-likes", "essay-writing-service", "fake-id", "fake-watches", "free-gift-card", "link-farm",
+    "malware-download", "phishing", "replica-handbags", "replica-watches", "spam",
+]
 
 RULE = "rule string, verdict string, by_site boolean, pattern string, words array<string>"
 
@@ -32,7 +51,7 @@ def site_rule(rule: str, verdict: str) -> tuple:
 
 
 def word_rule(words: str, verdict: str) -> tuple:
-    return words, verdict, False, rf"(^|[^A-Za-z0-9]){re.escape(words)}([^A-Za-z0-9]|$)", re.findall(r"[A-Za-z0-9]+", words)
+    return words, verdict, False, rf"(?i)(^|[^A-Za-z0-9]){re.escape(words)}([^A-Za-z0-9]|$)", re.findall(r"[A-Za-z0-9]+", words)
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -45,11 +64,12 @@ def judged_urls(urls: DataFrame, rules: list[tuple], job: str = "url-rules") ->
     """The best rules for each distinct ``url`` that any rule fits: ``url, site_rule, site_verdict, word_verdict``.
 
     Each rule is indexed by the one of its words that is rarest among all URLs. The words of a URL fetch the rules
-    indexed by them, and only those run their pattern on the URL's host and path. Of site rules the longest wins.
+    indexed by them, as they stand and in lower case, and only those run their pattern on the URL's host and path. Of site rules the longest wins.
     """
     spark = urls.sparkSession
     host, path = host_and_path(F.col("url"))
-    words = F.array_distinct(F.filter(F.split("place", "[^A-Za-z0-9]+"), lambda w: w != ""))
+    small = F.translate("place", string.ascii_uppercase, string.ascii_lowercase)
+    words = F.array_distinct(F.filter(F.split(F.concat_ws("/", "place", small), "[^A-Za-z0-9]+"), lambda w: w != ""))
     tokens = (urls.select("url").filter("url IS NOT NULL").distinct().withColumn("place", F.concat(host, path))
               .select("url", "place", F.explode(words).alias("word")))
     listed = spark.createDataFrame(rules, RULE)

@@ -41,6 +41,34 @@ def test_license_words_and_phrases_match_brute_force(spark, tmp_path):
     assert found[4] == "CC-BY-NC-4.0,cc-by" and found[7] == "MIT" and found[9] == "Apache-2.0,apache" and found[6] == ""
 
 
+GPL_NOTICE = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License
+as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."""
+BSD = " ".join((licenses.BSD_CONDITIONS, licenses.BSD_DISCLAIMER)).replace("{{1-8}}", "the copyright holders and contributors")
+
+
+@pytest.mark.parametrize("text,labels", [
+    (GPL_NOTICE, {"GPL-3.0"}),
+    (GPL_NOTICE.replace("version 3", "version 2"), {"GPL-2.0"}),
+    (GPL_NOTICE.replace("GNU General", "GNU Affero General"), {"AGPL-3.0"}),
+    (GPL_NOTICE.replace("GNU General", "GNU Lesser General").replace("version 3", "version 2.1"), {"LGPL-2.1"}),
+    (GPL_NOTICE.replace("as published by the Free Software Foundation,", "as changed by us,"), set()),
+    (MIT_TEXT, {"MIT"}),
+    (MIT_TEXT.replace(licenses.MIT_DISCLAIMER, "the software shall be used for good not evil " + licenses.MIT_DISCLAIMER), set()),
+    (BSD, {"BSD-2-Clause"}),
+    (BSD.replace("this software is provided", """3. Neither the name of Example Ltd nor the names of its contributors may be used to endorse or promote
+     products derived from this software without specific prior written permission. This software is provided"""), {"BSD-3-Clause"}),
+    (BSD.replace("binary forms", "binary forms for peaceful ends"), set()),
+    ("Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file", {"Apache-2.0"}),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", {"CC-BY-SA-4.0"}),
+    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", {"MPL-2.0"}),
+])
+def test_standard_notices_are_found_and_altered_ones_refused(text, labels):
+    own = [word.encode() for word in words(text)]
+    found = {name for name, templates in licenses.NOTICES.items() for markup in templates
+             if any(licenses.WordAutomaton(markup).longest_match(own, first) for first in range(len(own)))}
+    assert found == labels
+
+
 def test_template_marks():
     template = licenses.WordAutomaton("by [[the [[very]] honourable]] {{1-2}} only")
     for text, end in [("by x only", 3), ("by x y only", 4), ("by x y z only", None), ("by the honourable x only", 5),

@@ -62,7 +62,7 @@ def plain_verdict(url):
         own_host, own_path = rule.split("/", 1)
         if (host == own_host or host.endswith("." + own_host)) and path.startswith("/" + own_path) and (best is None or len(rule) > len(best[0])):
             best = rule, verdict
-    parts = re.split("[^A-Za-z0-9]+", host + path)
+    parts = re.split("[^A-Za-z0-9]+", (host + path).translate({c: c + 32 for c in range(65, 91)}))
     bad = any(tuple(parts[k:k + len(w.split("-"))]) == tuple(w.split("-")) for w in url_rules.BLOCKED_WORDS for k in range(len(parts)))
     return host, path, best and best[0], best[1] if best else "block" if bad else "allow"
 
@@ -71,7 +71,8 @@ def test_url_verdicts_match_plain_rules(spark, tmp_path):
     urls = [None, "", "no scheme/org/", "http://", "http://org", "http://org/", "http://ORG/x", "http://a.Example.org/es/1", "http://example.org/es",
             "http://example.org/en/123?x=/es/", "http://myexample.org/en/1", "http://x.com/fr/1", "http://x.com/de/1", "http://x.com/De/1",
             "http://x.com/#/de/", "http://casino-win.net/a", "http://casinos.net/a", "http://x.net/payday-loans", "http://x.net/payday/x/loans",
-            "a://b://c.org/", "http://x.net/de\n/xxx", "http://spam.org/de/"]
+            "a://b://c.org/", "http://x.net/de\n/xxx", "http://spam.org/de/", "http://x.net/Casino/", "http://x.net/a/PAYDAY-Loans",
+            "http://x.net/\u212aeygen"]
     root = store(spark, tmp_path / "t", pages=pages(spark, [(i, u, None) for i, u in enumerate(urls)] + [(99, "http://org/", None)]))
     rows = by_id(url_rules.page_url_verdicts(spark, root), "page_id")
     assert len(rows) == len(urls) + 1
