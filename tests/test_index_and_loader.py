@@ -60,6 +60,49 @@ def test_lost_batches_raise_after_the_report(spark, tmp_path):
     assert all(r["attempts"] == 3 and not r["loaded"] for r in rows) and len(rows) == 10
 
 
+class FolderSink(Sink):
+    """A store made up for this test: one folder for each load and writer, one file for each batch."""
+
+    def __init__(self, root, refused=()):
+        self.root, self.refused = root, refused
+
+    def begin(self, load_id, writer):
+        self.folder = self.root / load_id / str(writer)
+        self.folder.mkdir(parents=True, exist_ok=True)
+        for old in self.folder.iterdir():
+            old.unlink()
+
+    def send(self, batch, attempt):
+        if batch["answer_id"].isin(self.refused).any():
+            return len(batch)
+        batch[["answer_id"]].to_csv(self.folder / f"{batch['answer_id'].iloc[0]}.csv", index=False)
+        return 0
+
+    def undo(self, load_id):
+        for file in (self.root / load_id).glob("*/*.csv"):
+            file.unlink()
+
+    def ids(self):
+        return sorted(i for file in self.root.glob("*/*/*.csv") for i in pd.read_csv(file)["answer_id"])
+
+
+def test_writers_that_run_again_leave_each_row_once(spark, tmp_path):
+    sink = FolderSink(tmp_path / "store")
+    report = bulk_load(_rows(spark, 1000), sink, pause_s=0.0, batch_size=70, load_id="first")
+    for _ in range(2):  # every action on the report runs all writers again
+        assert sum(r["n_rows"] for r in report.collect()) == 1000
+    assert sink.ids() == list(range(1000))
+
+
+def test_a_failed_load_is_undone_alone(spark, tmp_path):
+    sink = FolderSink(tmp_path / "store")
+    run_bulk_load(_rows(spark, 50), sink, str(tmp_path / "good"), pause_s=0.0, batch_size=7)
+    with pytest.raises(LostBatches):
+        run_bulk_load(_rows(spark, 200), FolderSink(tmp_path / "store", refused=[150]), str(tmp_path / "bad"), pause_s=0.0, batch_size=7)
+    assert sink.ids() == list(range(50))
+    assert spark.read.parquet(str(tmp_path / "bad")).filter("n_failed > 0").count() == 1
+
+
 def test_merge_is_idempotent_and_append_duplicates(spark, tmp_path):
     rows = index_entries(_rows(spark, 5))
     merged = ParquetIndex(spark, str(tmp_path / "m"))
