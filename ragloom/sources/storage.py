@@ -51,6 +51,12 @@ def write_text(spark: SparkSession, uri: str, text: str, overwrite: bool = False
     Returns False when the file already existed and was left alone.
     """
     fs, path = _fs_path(spark, uri)
+    if not overwrite and fs.getUri().getScheme() == "file":
+        # Hadoop's local file system first looks for the file and then creates it, so two runs could both succeed.
+        fs.mkdirs(path.getParent())
+        if not spark.sparkContext._jvm.java.io.File(path.toUri().getPath()).createNewFile():
+            return False
+        overwrite = True
     try:
         out = fs.create(path, bool(overwrite))
     except Exception:

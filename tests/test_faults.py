@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import threading
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
@@ -59,6 +60,14 @@ def test_a_lock_is_renewed_and_only_removed_by_its_holder(spark, tmp_path):
     assert (tmp_path / "run.lock").read_text() == "someone else"
 
 
+def test_only_one_of_many_writers_creates_a_file(spark, tmp_path):
+    with ThreadPoolExecutor(8) as pool:
+        for n in range(50):
+            created = list(pool.map(lambda text: write_text(spark, str(tmp_path / f"{n}" / "mark"), text), "abcdefgh"))
+            assert created.count(True) == 1
+            assert (tmp_path / f"{n}" / "mark").read_text() == "abcdefgh"[created.index(True)]
+
+
 def test_one_run_takes_over_a_dead_lock(spark, tmp_path):
     uri, moment = str(tmp_path / "run.lock"), dt.timedelta(seconds=1)
     write_text(spark, uri, "dead run")
