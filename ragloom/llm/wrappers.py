@@ -2,8 +2,8 @@
 
 Every element of a page has a place: the labels on the way to it, each with its number among the like siblings. A place
 whose text is the same on all pages that have it belongs to the site's template; a place whose text varies is a slot for
-content. The text of a page is its article or main element, or what stands in its slots where it marks none, without
-elements that are marked as menus, adverts and the like.
+content. The text of a page is what stands in its slots, without elements that are marked as menus, adverts and the like.
+Where a page marks article or main elements, only these can be slots, and each is one as a whole.
 
 Places are counted as rows over all pages, so neither the order of pages nor the number of a host's layouts matters.
 """
@@ -46,9 +46,11 @@ LAYOUT_NAMES = frozenset("""area bar block bottom box btn button buttons col col
     inner item items js left link links list main nav outer page panel primary right row secondary section site text thread top
     wrap wrapper""".split())
 
-PLACES = "host string, place bigint, text bigint, article bigint, marked boolean"
+PLACES = "host string, place bigint, text bigint, article bigint, marked boolean, whole boolean"
 #: The place of a page's root, which every page has.
 ROOT = 0
+#: Seed of the places of marked articles, which are counted apart from the places around them.
+ARTICLES = 1
 
 
 def digest(text: bytes, seed: int = 0) -> int:
@@ -120,11 +122,32 @@ def marked_articles(root: Node) -> list[Node]:
     return marked
 
 
+def article_places(marked: list[Node]) -> list[tuple[int, int, list[str]]]:
+    """The place of each marked article, its text's digest and its blocks. Like labels are numbered in page order."""
+    found, met = [], {}
+    for node in marked:
+        name, blocks = label(node), blocks_of([node], outside)
+        met[name] = met.get(name, 0) + 1
+        found.append((digest(f"{name} {met[name]}".encode(), ARTICLES), digest(_joined(blocks)), blocks))
+    return found
+
+
+def _joined(blocks: list[str]) -> bytes:
+    return " ".join(" ".join(blocks).split()).encode("utf-8", "surrogatepass")
+
+
 def main_text(page: str, template: str | None) -> str:
-    """The main text of a page: all of its article or main elements, or the slots of the whole page where it marks none."""
+    """The main text of a page: its article or main elements, or the slots of the whole page where it marks none.
+
+    Marked elements that the template has too, such as a greeting on every page, go unless the page has no others.
+    """
     root = parse(page)
     if marked := marked_articles(root):
-        return "\n\n".join(blocks_of(marked, outside))
+        articles, known = article_places(marked), _loaded(template) if template else ()
+        slots = [blocks for place, text, blocks in articles if f"{place}:{text}" not in known]
+        if not any(slots):
+            slots = [blocks for _, _, blocks in articles]
+        return "\n\n".join(block for blocks in slots for block in blocks)
     constant = template_nodes(root, template) if template else ()
     return "\n\n".join(blocks_of([root], lambda node: id(node) in constant or beside_slots(node)))
 
@@ -155,11 +178,12 @@ def page_places(pages: DataFrame) -> DataFrame:
         for batch in batches:
             for host, page in zip(batch.column("host").to_pylist(), batch.column("html")):
                 root, found = parse(page.as_py() or ""), []
-                text, marked = read_places([root], found), marked_articles(root)
-                if marked:
-                    text = " ".join(" ".join(blocks_of(marked, outside)).split()).encode("utf-8", "surrogatepass")
+                text, articles = read_places([root], found), article_places(marked_articles(root))
+                if articles:
+                    text = _joined([block for _, _, blocks in articles for block in blocks])
                 article = digest(text)
-                rows += [(host, place, text, article, bool(marked)) for place, text, _ in found]
+                rows += [(host, place, text, article, bool(articles), False) for place, text, _ in found]
+                rows += [(host, place, text, article, True, True) for place, text, _ in articles]
                 if len(rows) >= PLACES_AT_ONCE:
                     yield _packed(rows)
                     rows = []
@@ -170,7 +194,7 @@ def page_places(pages: DataFrame) -> DataFrame:
 
 
 def _packed(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = {"host": pa.string(), "place": pa.int64(), "text": pa.int64(), "article": pa.int64(), "marked": pa.bool_()}
+    kinds = {"host": pa.string(), "place": pa.int64(), "text": pa.int64(), "article": pa.int64(), "marked": pa.bool_(), "whole": pa.bool_()}
     return pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(zip(*rows), kinds.values())], names=list(kinds))
 
 
@@ -180,14 +204,18 @@ def induced_templates(pages: DataFrame, job: str) -> DataFrame:
     Articles are first made distinct for each place, then counted by place, where counts of a host with a third of all
     pages combine before they are shuffled.
     """
-    by_article = (page_places(pages).groupBy("host", "place", "article")
+    by_article = (page_places(pages).groupBy("host", "place", "article", "whole")
                   .agg(F.min("text").alias("text"), F.max("text").alias("other"), F.min("marked").alias("marked")))
-    places = by_article.groupBy("host", "place").agg(
+    places = by_article.groupBy("host", "place", "whole").agg(
         F.min("text").alias("text"), F.max("other").alias("other"), F.count("*").alias("articles"), F.count_if(~F.col("marked")).alias("unmarked"))
-    common = saved(places.filter((F.col("articles") >= LEAST_ARTICLES) & (F.col("unmarked") > 0)), f"{job}-places")
-    hosts = common.filter(F.col("place") == ROOT).select("host", F.col("unmarked").alias("in_all"))
+    # Marked articles are compared with the other marked pages, all other places with the unmarked ones.
+    beside = F.when(F.col("whole") | (F.col("place") == ROOT), F.col("articles")).otherwise(F.col("unmarked"))
+    common = saved(places.filter((F.col("articles") >= LEAST_ARTICLES) & (beside > 0)), f"{job}-places")
+    hosts = common.filter(F.col("place") == ROOT).select(
+        "host", F.col("unmarked").alias("in_unmarked"), (F.col("articles") - F.col("unmarked")).alias("in_marked"))
+    in_all = F.when(F.col("whole"), F.col("in_marked")).otherwise(F.col("in_unmarked"))
     constant = (common.filter((F.col("place") != ROOT) & (F.col("text") == F.col("other")) & (F.col("text") != NO_TEXT))
-                .join(hosts, "host").filter(F.col("unmarked") >= LEAST_SHARE * F.col("in_all")))
+                .join(hosts, "host").filter(beside >= LEAST_SHARE * in_all))
     listed = F.array_join(F.sort_array(F.collect_list(F.concat_ws(":", "place", "text"))), ",")
     return saved(constant.groupBy("host").agg(listed.alias("template")), job)
 

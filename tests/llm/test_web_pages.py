@@ -141,6 +141,16 @@ def test_articles_are_never_template(spark):
     assert all(found[200 + k] == f"Weather\n\nStory {k}" for k in range(8)) and found[300] == "Story 9"
 
 
+def test_marked_articles_of_the_template_go(spark):
+    """A greeting marked as an article on every page is template; the only article of a page stays even then."""
+    page = "<article class=hello>Welcome</article><article><h1>Weather</h1><p>Story {}</article>"
+    rows = [(k, "http://a.net/", page.format(k)) for k in range(8)] + [(20, "http://a.net/", "<article class=hello>Welcome</article>")]
+    rows += [(30 + k, "http://copies.net/", page.format(1)) for k in range(8)]
+    found = {r["page_id"]: r["text"] for r in wrappers.extracted(pages(spark, rows).repartition(3)).collect()}
+    assert all(found[k] == f"Weather\n\nStory {k}" for k in range(8)) and found[20] == "Welcome"
+    assert all(found[30 + k] == "Welcome\n\nWeather\n\nStory 1" for k in range(8))
+
+
 def test_places_number_alike_siblings():
     def places(page):
         found = []
