@@ -98,6 +98,26 @@ def test_kernel_sub_blocks_keep_ties_exact():
         assert np.all(np.diff(got.tie.to_numpy())[same] > 0)
 
 
+def test_comparing_blocks_takes_little_memory():
+    """Beside its input a comparison holds a few small matrices, however many vectors are equal."""
+    import tracemalloc
+
+    from ragloom.operators.search import _kernel
+
+    rng = np.random.default_rng(7)
+    vectors = rng.normal(size=(16384, 16)).astype(np.float32)
+    vectors[::3] = vectors[0]
+    corpus = pd.DataFrame({"tie": np.arange(len(vectors)), "cvec": list(vectors)})
+    queries = pd.DataFrame({"qid": np.arange(1024), "k": 10, "qvec": list(vectors[:1024])})
+    tracemalloc.start()
+    try:
+        found = _kernel(["qid"], "tie", "qvec", "cvec", "k", ["qid", "k", "tie", "cosine"])(queries, corpus)
+        assert tracemalloc.get_traced_memory()[1] < 100_000_000
+    finally:
+        tracemalloc.stop()
+    assert found[found.qid == 0].tie.tolist() == list(range(0, 30, 3))
+
+
 def test_block_plan_limits_copies():
     from ragloom.operators.search import plan_blocks
 
