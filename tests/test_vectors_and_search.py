@@ -118,6 +118,16 @@ def test_comparing_blocks_takes_little_memory():
     assert found[found.qid == 0].tie.tolist() == list(range(0, 30, 3))
 
 
+def test_rows_are_repeated_for_few_cells_at_once():
+    from ragloom.operators.search import _ROWS, repeated_rows
+
+    rows, cells = np.repeat(np.arange(30), 1000), np.tile(np.arange(1000), 30)
+    parts = list(repeated_rows(pd.DataFrame({"id": np.arange(30)}), rows, {"cell": cells}))
+    assert max(map(len, parts)) <= _ROWS
+    whole = pd.concat(parts)
+    assert whole.id.tolist() == rows.tolist() and whole.cell.tolist() == cells.tolist()
+
+
 def test_block_plan_limits_copies():
     from ragloom.operators.search import plan_blocks
 
