@@ -118,6 +118,12 @@ def test_comparing_blocks_takes_little_memory():
     assert found[found.qid == 0].tie.tolist() == list(range(0, 30, 3))
 
 
+def test_block_pairs_are_not_merged_into_few_tasks(spark, random_sets, capsys):
+    queries, corpus = random_sets
+    knn_join(queries, corpus, ["qid"], ["id"], "qvec", "cvec", "k", max_block=60).explain()
+    assert capsys.readouterr().out.count("REPARTITION_BY_NUM") == 2
+
+
 def test_rows_are_repeated_for_few_cells_at_once():
     from ragloom.operators.search import _ROWS, repeated_rows
 
