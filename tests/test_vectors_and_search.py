@@ -187,3 +187,10 @@ def test_preview_with_order_repeats(spark):
     df = spark.range(100).repartition(7)
     assert [r["id"] for r in preview(df, 5, ["id"]).collect()] == [0, 1, 2, 3, 4]
     assert preview(df, 5).count() == 5
+
+
+def test_block_pairs_stay_small_for_large_tables():
+    from ragloom.operators.search import plan_blocks
+
+    nq, nc = plan_blocks(1_200_000, 400_000, 12)
+    assert 1_200_000 / nq <= 32_768 and 400_000 / nc <= 32_768
