@@ -194,3 +194,18 @@ def test_block_pairs_stay_small_for_large_tables():
 
     nq, nc = plan_blocks(1_200_000, 400_000, 12)
     assert 1_200_000 / nq <= 32_768 and 400_000 / nc <= 32_768
+
+
+def test_scoring_takes_little_memory_beside_the_vectors():
+    import tracemalloc
+
+    from ragloom.operators.search import _best_rows, _with_units
+
+    draw = np.random.default_rng(5)
+    asked, stored = (_with_units(draw.normal(size=(n, 128)).astype(np.float32)) for n in (256, 8192))
+    tracemalloc.start()
+    try:
+        _best_rows(asked, stored, 200, 4096)
+        assert tracemalloc.get_traced_memory()[1] < 60_000_000
+    finally:
+        tracemalloc.stop()
