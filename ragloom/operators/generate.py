@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -22,13 +22,13 @@ def generate(df: DataFrame, generator: Generator | None = None, prompt_col: str
     generator = generator or DigestGenerator()
     schema = StructType(list(df.schema.fields) + [StructField(out_col, StringType(), True)])
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         generator.open()
         step = max(1, int(generator.batch_size))
-        for pdf in batches:
-            for start in range(0, len(pdf), step):
-                part = pdf.iloc[start:start + step].copy()
-                part[out_col] = checked_answers(generator, part[prompt_col].fillna("").tolist())
-                yield part
+        for batch in batches:
+            # Prompts are long, so only those that are asked at once become Python strings.
+            for part in (batch.slice(at, step) for at in range(0, batch.num_rows, step)):
+                answers = checked_answers(generator, [prompt or "" for prompt in part[prompt_col].to_pylist()])
+                yield part.append_column(out_col, pa.array(answers, pa.string()))
 
-    return spread(df).mapInPandas(run, schema)
+    return spread(df).mapInArrow(run, schema)
