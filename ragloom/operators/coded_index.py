@@ -45,11 +45,16 @@ MOST_PROBES = 1_024
 ROUNDING = 1e-5
 
 
-def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Vectors of one length as the rows of a matrix, scaled to unit length."""
+def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Vectors of one length as the rows of a matrix."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
-    rows = vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1).astype(np.float32)
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+
+
+def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Vectors of one length as the rows of a matrix, scaled to unit length."""
+    rows = matrix(vectors).astype(np.float32)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
@@ -132,12 +137,13 @@ def _open_cells(asks: pa.Table, cells: pa.Table) -> pa.Table:
     return pa.table({"ask": asks["ask"].take(pa.array(ask)), "cell": cells["cell"].take(pa.array(cell))})
 
 
-def _with_cosines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if batch.num_rows:
-            asked, stored = (batch[name].flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1).astype(np.float64) for name in ("qvec", "vector"))
-            lengths = np.sqrt((asked ** 2).sum(axis=1) * (stored ** 2).sum(axis=1))
-            yield batch.append_column("cosine", pa.array((asked * stored).sum(axis=1) / lengths))
+def _cosines(asked: np.ndarray, stored: np.ndarray, ask: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """The exact cosine of each pair of a question and a stored vector, given by their positions."""
+    out = np.empty(len(ask))
+    for at in range(0, len(ask), 8192):
+        a, b = asked[ask[at:at + 8192]].astype(np.float64), stored[row[at:at + 8192]].astype(np.float64)
+        out[at:at + 8192] = (a * b).sum(axis=1) / np.sqrt((a ** 2).sum(axis=1) * (b ** 2).sum(axis=1))
+    return out
 
 
 def top_branch(cell: int) -> int:
@@ -275,43 +281,50 @@ class CodedIndex:
 
         Codes choose as many ``candidates`` (a column, by default twice ``k``) as are then compared exactly. Ties go to the higher
         ids, nulls last. A question may have several vectors, each of which is searched by itself.
+
+        Vectors meet only in the cells. What a cell finds travels on as numbers, exact cosines among them, and ids join the best.
         """
         asked = questions.filter(F.col(k) > 0).select(qid, F.col(k).alias("k"), F.coalesce(candidates or 2 * F.col(k), F.lit(0)).cast("int").alias("wanted"), "qvec")
         asked = checkpointed(asked.withColumn("ask", F.monotonically_increasing_id()))
         near = self.nearest(asked.select("ask", "wanted", "qvec"), probes or self.read("probes").first()["probes"]).drop("place")
         entries = self.entries_of(near)
-        codes = entries.select("cell", "row", F.col(ids[0]).cast("bigint").alias("tie"), "code")
+        codes = entries.select("cell", "row", F.col(ids[0]).cast("bigint").alias("tie"), "code", "vector")
         words = self.spark.sparkContext.broadcast(self._words())
 
         def scan(asks: pa.Table, stored: pa.Table) -> pa.Table:
-            found = {"ask": [], "row": [], "tie": [], "about": []}
+            found = {"ask": [], "row": [], "tie": [], "about": [], "cosine": []}
             if asks.num_rows and stored.num_rows:
                 stored = stored.sort_by([("tie", "descending")])
                 codes = np.frombuffer(b"".join(stored["code"].to_pylist()), np.uint8).reshape(stored.num_rows, -1)
                 units, wanted = unit_rows(asks["qvec"]), asks["wanted"].to_numpy()
+                asked_vectors, vectors = matrix(asks["qvec"]), matrix(stored["vector"])
                 for at in range(0, len(units), 256):
                     about = coded_products(units[at:at + 256], codes, words.value)
                     most = min(int(wanted[at:at + 256].max()), len(codes))
                     best = np.argsort(-about, axis=1, kind="stable")[:, :most]
                     taken = np.arange(most) < wanted[at:at + 256, None]
-                    found["ask"].append(np.repeat(asks["ask"].to_numpy()[at:at + 256], taken.sum(axis=1)))
+                    ask = np.repeat(np.arange(at, at + len(about)), taken.sum(axis=1))
+                    found["ask"].append(asks["ask"].to_numpy()[ask])
+                    found["cosine"].append(_cosines(asked_vectors, vectors, ask, best[taken]))
                     found["row"].append(best[taken])
                     found["about"].append(np.take_along_axis(about, best, axis=1)[taken])
                 rows = pa.array(np.concatenate(found["row"]))
                 return pa.table({"ask": np.concatenate(found["ask"]), "row": stored["row"].take(rows), "tie": stored["tie"].take(rows),
-                                 "about": pa.array(np.concatenate(found["about"]), pa.float32())})
-            return pa.table({name: pa.array([], kind) for name, kind in zip(found, (pa.int64(), pa.int64(), pa.int64(), pa.float32()))})
+                                 "about": pa.array(np.concatenate(found["about"]), pa.float32()), "cosine": np.concatenate(found["cosine"])})
+            return pa.table({name: pa.array([], kind) for name, kind in zip(found, (pa.int64(), pa.int64(), pa.int64(), pa.float32(), pa.float64()))})
 
         asks, stored = group_blocks(near, codes, "cell", "cell", 8192)
         spread = lambda df, own, key, other: (df.withColumn(own, F.pmod(F.xxhash64(key), F.col(f"n_{own}")).cast("int"))
                                               .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"n_{other}").cast("int") - 1))).drop("n_asks", "n_rows"))
         keys = ["cell", "asks", "rows"]
         scanned = (spread(asks, "asks", "ask", "rows").groupBy(*keys).cogroup(spread(stored, "rows", "row", "asks").groupBy(*keys))
-                   .applyInArrow(scan, StructType([StructField("ask", LongType()), StructField("row", LongType()), StructField("tie", LongType()), StructField("about", FloatType())])))
+                   .applyInArrow(scan, StructType([StructField("ask", LongType()), StructField("row", LongType()), StructField("tie", LongType()), StructField("about", FloatType()), StructField("cosine", DoubleType())])))
         best = Window.partitionBy("ask").orderBy(F.desc("about"), F.desc_nulls_last("tie"), "row")
-        chosen = scanned.withColumn("n", F.row_number().over(best)).join(asked, "ask").filter(F.col("n") <= F.col("wanted"))
-        pairs = chosen.select("row", "ask", qid, "k", "qvec").join(entries.select("row", "vector", *ids), "row")
-        exact = pairs.mapInArrow(_with_cosines, StructType([*pairs.schema.fields, StructField("cosine", DoubleType())]))
+        chosen = scanned.withColumn("n", F.row_number().over(best)).join(asked.select("ask", qid, "k", "wanted"), "ask").filter(F.col("n") <= F.col("wanted"))
+        # Equal cosines share a place here, since only their ids can put them in order.
+        place = F.rank().over(Window.partitionBy("ask").orderBy(F.desc("cosine")))
+        nearest = chosen.withColumn("place", place).filter(F.col("place") <= F.col("k")).select("row", "ask", qid, "k", "cosine")
+        exact = nearest.join(entries.select("row", *ids), "row")
         ranked = Window.partitionBy("ask").orderBy(F.desc("cosine"), *[F.desc_nulls_last(i) for i in ids])
         return exact.withColumn("rank", F.row_number().over(ranked)).filter(F.col("rank") <= F.col("k")).select(qid, "rank", *ids, "cosine")
 

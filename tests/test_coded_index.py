@@ -89,3 +89,9 @@ def test_small_tables_are_one_cell(spark, clustered, tmp_path):
     none = CodedIndex(spark, str(tmp_path / "none"))
     none.build(clustered[0].limit(0), IDS, "v")
     assert none.search(clustered[1], "ask_id", IDS).count() == 0
+
+
+def test_vectors_do_not_travel_with_candidates(index, clustered, capsys):
+    index.search(clustered[1], "ask_id", IDS).explain()
+    after_the_cells = capsys.readouterr().out.split("FlatMapCoGroupsInArrow")[0]
+    assert "Exchange" in after_the_cells and "qvec" not in after_the_cells and "vector" not in after_the_cells
