@@ -78,8 +78,10 @@ def csv_records(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"), "value")
     counts = "begun_if_outside bigint, begun_if_inside bigint, open_if_outside bigint, open_if_inside bigint"
     read = lines.mapInArrow(_read_both_ways(sep), f"file string, block bigint, line bigint, value string, {counts}")
-    blocks = read.groupBy("file", "block").agg(
-        F.max_by(F.struct("open_if_outside", "open_if_inside"), "line").alias("end"), F.max("begun_if_outside").alias("if_outside"), F.max("begun_if_inside").alias("if_inside"))
+    # The last line's two states, packed behind its number: a maximum of numbers needs no sorting, however many lines there are.
+    last = F.max(F.col("line") * 4 + F.col("open_if_outside") * 2 + F.col("open_if_inside"))
+    blocks = read.groupBy("file", "block").agg(last.alias("last_line"), F.max("begun_if_outside").alias("if_outside"), F.max("begun_if_inside").alias("if_inside"))
+    blocks = blocks.withColumn("end", F.struct((F.shiftright("last_line", 1) % 2).alias("open_if_outside"), (F.col("last_line") % 2).alias("open_if_inside")))
     in_order = Window.partitionBy("file").orderBy("block")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     # A split ends in a state of its own, or keeps or turns the one it began in. So a split begins in the last such state
@@ -92,7 +94,8 @@ def csv_records(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
     blocks = blocks.select("file", "block", inside.alias("inside"), F.when(inside, F.col("if_inside")).otherwise(F.col("if_outside")).alias("own"))
     blocks = blocks.select("file", "block", "inside", F.coalesce(F.sum("own").over(earlier), F.lit(0)).alias("records_before"))
     begun = F.when(F.col("inside"), F.col("begun_if_inside")).otherwise(F.col("begun_if_outside"))
-    numbered = read.join(blocks, ["file", "block"]).withColumn("record_no", F.col("records_before") + begun - 1)
+    # One row for each split, so lines stay where they are read.
+    numbered = read.join(F.broadcast(blocks), ["file", "block"]).withColumn("record_no", F.col("records_before") + begun - 1)
     parts = F.array_sort(F.collect_list(F.struct("block", "line", "value")))
     records = numbered.groupBy("file", "record_no").agg(F.array_join(parts["value"], "\n").alias("record"))
     return records.withColumn("record", F.regexp_replace("record", r"\r\z", "")).filter("record <> ''")

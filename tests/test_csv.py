@@ -72,3 +72,9 @@ def test_stray_quotes_read_as_by_sparks_own_reader(spark, tmp_path, split_bytes)
         path = str(tmp_path / f"{trial}.csv")
         own = csv_scan(spark, path, "a STRING, b STRING, c STRING").select("a", *[F.nullif(c, F.lit("")) for c in ("b", "c")])
         assert sorted(map(tuple, own.collect()), key=str) == sorted(map(tuple, by_spark(spark, path).collect()), key=str)
+
+
+def test_lines_are_not_sorted_to_find_how_splits_begin(spark, tmp_path, capsys):
+    csv_records(spark, written(tmp_path / "csv", [(1, 2, "a\nb")])).explain()
+    plan = capsys.readouterr().out
+    assert "SortAggregate" not in plan and "SortMergeJoin" not in plan
