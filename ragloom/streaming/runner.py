@@ -42,16 +42,28 @@ def read_batches(spark: SparkSession, sink: str, schema: str) -> DataFrame:
     return spark.read.parquet(sink).drop("batch")
 
 
+# Bytes of rows that a stateful task hands to Python at once: chat turns come with their retrieved text.
+STATE_BATCH_BYTES = 2 << 20
+
+
 @contextmanager
 def keyed_state_store(spark: SparkSession) -> Iterator[None]:
-    """Start streams with the RocksDB state store, which keeps lists and maps per key; the session's setting is put back."""
-    name = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    """Start streams with the RocksDB state store, which keeps lists and maps per key, and small batches of rows.
+
+    A stream keeps the settings it was started with; the session's own are put back.
+    """
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(STATE_BATCH_BYTES),
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def run_available(query: StreamingQuery) -> None:

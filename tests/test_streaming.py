@@ -3,13 +3,16 @@
 import datetime as dt
 import re
 
+import pandas as pd
+from pyspark.sql.streaming import StatefulProcessor
+
 from ragloom.operators.chat import answered_turns, fold_answers
 from ragloom.plans.embedding import snapshot_rows
 from ragloom.operators.answers import latest_versions
 from ragloom.streaming import merged
 from ragloom.streaming.jobs import (embedded_chunks, start_answer_sync_stream, start_chat_stream, start_embed_stream,
                                     start_index_upsert_stream, synced_chunks, upserted_entries)
-from ragloom.streaming.runner import read_batches, run_available, table_stream
+from ragloom.streaming.runner import keyed_state_store, read_batches, run_available, table_stream, write_batch
 
 CHAT = "session_id BIGINT, turn INT, question STRING, reply STRING, sent_at TIMESTAMP"
 
@@ -125,3 +128,31 @@ def test_upserted_entries_keep_the_newest_date_in_any_order(spark, tmp_path, mon
     uri, checkpoint = str(tmp_path / "index"), str(tmp_path / "checkpoint")
     stream_in_parts(spark, tmp_path, "chunk_embeddings", parts, schema, lambda source: start_index_upsert_stream(spark, source, uri, checkpoint))
     assert {(r["answer_id"], r["exec_date"].day, r["em"][0]) for r in upserted_entries(spark, uri).read().collect()} == {(1, 2, 2.0), (2, 3, 4.0), (None, 2, 5.0)}
+
+
+class _RowsPerFrame(StatefulProcessor):
+    """Says how many rows each frame brought."""
+
+    def init(self, handle):
+        pass
+
+    def handleInputRows(self, key, rows, timerValues):
+        yield pd.DataFrame({"rows": [len(frame) for frame in rows]})
+
+    def close(self):
+        pass
+
+
+def test_stateful_tasks_take_long_texts_in_small_batches(spark, tmp_path):
+    """A session's turns with long retrieved texts, made up for the test, don't reach Python all at once."""
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    spark.range(0, 200, 1, 1).selectExpr("1L AS session_id", "repeat('x', 100000) AS retrieved").write.parquet(f"{tmp_path}/turns")
+    turns = spark.readStream.schema("session_id BIGINT, retrieved STRING").parquet(f"{tmp_path}/turns")
+    counted = turns.groupBy("session_id").transformWithStateInPandas(_RowsPerFrame(), "rows BIGINT", "append", "none")
+    writer = counted.writeStream.foreachBatch(lambda batch, batch_id: write_batch(batch, f"{tmp_path}/sink", batch_id))
+    with keyed_state_store(spark):
+        query = writer.option("checkpointLocation", f"{tmp_path}/checkpoint").trigger(availableNow=True).start()
+    run_available(query)
+    frames = [r["rows"] for r in read_batches(spark, f"{tmp_path}/sink", "rows BIGINT").collect()]
+    assert sum(frames) == 200 and max(frames) <= 40
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
