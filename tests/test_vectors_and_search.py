@@ -209,3 +209,20 @@ def test_scoring_takes_little_memory_beside_the_vectors():
         assert tracemalloc.get_traced_memory()[1] < 60_000_000
     finally:
         tracemalloc.stop()
+
+
+def test_hits_of_many_questions_are_not_copied_to_sort_them():
+    import tracemalloc
+
+    from ragloom.operators.search import _kernel
+
+    rng = np.random.default_rng(3)
+    corpus = pd.DataFrame({"tie": np.arange(200), "cvec": list(rng.normal(size=(200, 4)))})
+    queries = pd.DataFrame({"qid": np.arange(10_000), "k": 50, "qvec": list(rng.normal(size=(10_000, 4)))})
+    tracemalloc.start()
+    try:
+        found = _kernel(["qid"], "tie", "qvec", "cvec", "k", ["qid", "k", "tie", "cosine"])(queries, corpus)
+        assert tracemalloc.get_traced_memory()[1] < 56_000_000
+    finally:
+        tracemalloc.stop()
+    assert len(found) == 500_000 and found.qid.is_monotonic_increasing
